@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.operators import bars, cleaning, features, quality
+from marketbars.operators import bars, cleaning, distributions, features, profile, quality
 from marketbars.plans.clean_job import run_clean
 from marketbars.plans.feature_job import run_features
 from marketbars.plans.stages import stage
@@ -20,6 +20,7 @@ from marketbars.sources import tables
 
 SCREEN_SIZE = 50
 TOP_SIZE = 10
+DISPERSED_SIZE = 5
 
 
 # --- typed bars ---------------------------------------------------------------
@@ -166,3 +167,72 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
              clean_n.select(F.lit("clean").alias("stage"), "n_rows"),
              feat_n.select(F.lit("features").alias("stage"), "n_rows")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# --- profiles and distributions -------------------------------------------------
+
+def first_valid_date(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.first_valid_date(latest_bars(spark, folder))
+
+
+def missing_mask(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.missing_mask(latest_bars(spark, folder))
+
+
+def close_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.close_matrix(latest_bars(spark, folder))
+
+
+def completeness_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.completeness_by_date(latest_bars(spark, folder))
+
+
+def symbol_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.symbol_coverage(latest_bars(spark, folder))
+
+
+def close_dispersion(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.close_dispersion(latest_bars(spark, folder))
+
+
+def top_dispersed_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.top_dispersed_symbols(profile.close_dispersion(latest_bars(spark, folder)), DISPERSED_SIZE)
+
+
+def rebase_close(spark: SparkSession, folder: str) -> DataFrame:
+    latest = latest_bars(spark, folder)
+    top = profile.top_dispersed_symbols(profile.close_dispersion(latest), DISPERSED_SIZE)
+    return profile.rebase_close(latest, top, bound=DISPERSED_SIZE)
+
+
+def volume_log_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return distributions.volume_log_histogram(latest_bars(spark, folder))
+
+
+def volume_kde(spark: SparkSession, folder: str) -> DataFrame:
+    return distributions.volume_kde(latest_bars(spark, folder))
+
+
+def volume_median(spark: SparkSession, folder: str) -> DataFrame:
+    volumes = distributions.finite_values(latest_bars(spark, folder), "volume")
+    return distributions.exact_median(volumes, "median_volume")
+
+
+def return_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return distributions.return_histogram(_screened_lazy(spark, folder))
+
+
+def approx_volume_median(spark: SparkSession, folder: str) -> DataFrame:
+    volumes = distributions.finite_values(latest_bars(spark, folder), "volume")
+    return distributions.approx_median(volumes, "median_volume")
+
+
+def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return distributions.approx_quantiles(distributions.finite_values(_features_lazy(spark, folder), "daily_return"))
+
+
+def approx_symbols_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    # The (symbol, day) keys of latest_bars are those of the typed rows with a
+    # valid day, so distinct symbols per month need no de-duplication shuffle.
+    keys = normalize_bars(spark, folder).filter(F.col("trade_date").isNotNull())
+    return distributions.approx_symbols_per_month(keys)
