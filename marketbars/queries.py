@@ -11,16 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.operators import bars, cleaning, distributions, features, profile, quality
+from marketbars.operators import (
+    arrivals, bars, cleaning, distributions, features, listings, merge, payloads, profile, quality,
+)
 from marketbars.plans.clean_job import run_clean
 from marketbars.plans.feature_job import run_features
+from marketbars.plans.ingest_job import run_ingest
 from marketbars.plans.stages import stage
 from marketbars.session import work_dir
 from marketbars.sources import tables
+from marketbars.sources.csv import read_bars_csv, read_csv_inferred, write_bars_csv, write_raw_csv
 
 SCREEN_SIZE = 50
 TOP_SIZE = 10
 DISPERSED_SIZE = 5
+UNIVERSE_SIZE = 200
 
 
 # --- typed bars ---------------------------------------------------------------
@@ -236,3 +241,76 @@ def approx_symbols_per_month(spark: SparkSession, folder: str) -> DataFrame:
     # valid day, so distinct symbols per month need no de-duplication shuffle.
     keys = normalize_bars(spark, folder).filter(F.col("trade_date").isNotNull())
     return distributions.approx_symbols_per_month(keys)
+
+
+# --- saved responses and listings -----------------------------------------------
+
+def decode_bar_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    return payloads.decode_bar_payloads(tables.kline_payloads(spark, folder))
+
+
+def ingest_status(spark: SparkSession, folder: str) -> DataFrame:
+    return payloads.ingest_status(tables.kline_payloads(spark, folder))
+
+
+def payload_failure_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return payloads.payload_failure_summary(tables.kline_payloads(spark, folder))
+
+
+def decode_listing_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    return listings.decode_listing_payloads(tables.listing_pages(spark, folder))
+
+
+def select_universe(spark: SparkSession, folder: str) -> DataFrame:
+    return listings.select_universe(decode_listing_payloads(spark, folder), "pe", False, UNIVERSE_SIZE)
+
+
+def listing_page_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return listings.listing_page_overlap(tables.listing_pages(spark, folder))
+
+
+def latest_listing_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return listings.latest_listing_metrics(tables.listing_pages(spark, folder))
+
+
+def select_history(spark: SparkSession, folder: str) -> DataFrame:
+    universe = listings.current_universe(tables.listing_pages(spark, folder), "pe", False, UNIVERSE_SIZE)
+    return merge.select_history(latest_bars(spark, folder), universe, universe_bound=UNIVERSE_SIZE)
+
+
+def ingest_bars(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_ingest(spark, tables.kline_payloads(spark, folder), tables.listing_pages(spark, folder),
+                     work_dir(spark, "ingest"), "pe", False, UNIVERSE_SIZE)
+    return out.bars
+
+
+def upsert_payload_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return merge.upsert_payload_bars(latest_bars(spark, folder), decode_bar_payloads(spark, folder))
+
+
+def upsert_report(spark: SparkSession, folder: str) -> DataFrame:
+    return merge.upsert_report(latest_bars(spark, folder), decode_bar_payloads(spark, folder))
+
+
+def reconcile_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return merge.reconcile_sources(latest_bars(spark, folder), decode_bar_payloads(spark, folder))
+
+
+def bar_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return arrivals.bar_key_conflicts(normalize_bars(spark, folder))
+
+
+def late_bar_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return arrivals.late_bar_arrivals(normalize_bars(spark, folder))
+
+
+def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{work_dir(spark, 'csv_round_trip')}/bars_csv"
+    write_bars_csv(latest_bars(spark, folder), path)
+    return read_bars_csv(spark, path)
+
+
+def scan_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{work_dir(spark, 'scan_csv_inferred')}/raw_bars_csv"
+    write_raw_csv(tables.raw_bars(spark, folder), path)
+    return read_csv_inferred(spark, path)
