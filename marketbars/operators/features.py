@@ -42,12 +42,16 @@ def moving_average(c: Column, n: int) -> Column:
 
 
 def bar_features(clean: DataFrame, ma_periods=MA_PERIODS, vol_rows: int = VOLATILITY_ROWS,
-                 vma_rows: int = VOLUME_MA_ROWS) -> DataFrame:
-    """Clean bars plus daily_return, vol_20d, ma5, ma20, ma60, ma120 and vma5."""
+                 vma_rows: int = VOLUME_MA_ROWS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Clean bars plus daily_return, vol_20d, ma5, ma20, ma60, ma120 and vma5.
+
+    ``carry`` names extra input columns passed through after the clean columns.
+    """
     with_ret = with_daily_return(clean)
     mas = [moving_average(F.col("close"), n).alias(f"ma{n}") for n in ma_periods]
     return with_ret.select(
         *CLEAN_BAR_COLUMNS,
+        *carry,
         "daily_return",
         rolling_volatility(F.col("daily_return"), vol_rows).alias(f"vol_{vol_rows}d"),
         *mas,

@@ -14,18 +14,24 @@ from pyspark.sql import functions as F
 from marketbars.operators import (
     arrivals, bars, cleaning, distributions, features, listings, merge, payloads, profile, quality,
 )
+from marketbars.plans import full_flow, reports, resume
 from marketbars.plans.clean_job import run_clean
 from marketbars.plans.feature_job import run_features
 from marketbars.plans.ingest_job import run_ingest
 from marketbars.plans.stages import stage
 from marketbars.session import work_dir
 from marketbars.sources import tables
+from marketbars.streaming import incremental
+from marketbars.streaming import jobs as stream_jobs
+from marketbars.streaming import sources as stream_sources
 from marketbars.sources.csv import read_bars_csv, read_csv_inferred, write_bars_csv, write_raw_csv
 
 SCREEN_SIZE = 50
 TOP_SIZE = 10
 DISPERSED_SIZE = 5
 UNIVERSE_SIZE = 200
+# Replaying a whole history steps a year at a time; daily runs step one day.
+REPLAY_PERIOD = "year"
 
 
 # --- typed bars ---------------------------------------------------------------
@@ -314,3 +320,74 @@ def scan_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{work_dir(spark, 'scan_csv_inferred')}/raw_bars_csv"
     write_raw_csv(tables.raw_bars(spark, folder), path)
     return read_csv_inferred(spark, path)
+
+
+# --- whole-flow jobs, reports, merges that resume -------------------------------
+
+def run_full_flow(spark: SparkSession, folder: str) -> DataFrame:
+    out = full_flow.run_full_flow(spark, tables.raw_bars(spark, folder), tables.kline_payloads(spark, folder),
+                                  work_dir(spark, "full_flow"), SCREEN_SIZE)
+    return out.features
+
+
+def raw_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.stack(reports.raw_profile(latest_bars(spark, folder)), reports.RAW_PROFILE_KEYS)
+
+
+def feature_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.stack(reports.feature_report(_screened_lazy(spark, folder)), reports.FEATURE_REPORT_KEYS)
+
+
+def resume_ingest_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    return resume.resume_payload_merge(spark, latest_bars(spark, folder), tables.kline_payloads(spark, folder),
+                                       work_dir(spark, "resume_merge"))
+
+
+def incremental_features(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_dir(spark, "incremental")
+    cleaned = stage(spark, _clean_lazy(spark, folder), f"{out}/clean_bars")
+    return incremental.run_incremental(spark, cleaned, out, period=REPLAY_PERIOD)
+
+
+# --- streams ---------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = work_dir(spark, name)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def stream_latest_bars(spark: SparkSession, folder: str) -> DataFrame:
+    table, ck = _stream_dirs(spark, "stream_latest_bars")
+    return stream_jobs.stream_latest_bars(spark, stream_sources.stream_raw_bars(spark, folder), table, ck)
+
+
+def stream_daily_symbol_counts(spark: SparkSession, folder: str) -> DataFrame:
+    table, ck = _stream_dirs(spark, "stream_daily_symbol_counts")
+    return stream_jobs.stream_daily_symbol_counts(spark, stream_sources.stream_raw_bars(spark, folder), table, ck)
+
+
+def stream_last_bar_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
+    table, ck = _stream_dirs(spark, "stream_last_bar_per_symbol")
+    return stream_jobs.stream_last_bar_per_symbol(spark, stream_sources.stream_raw_bars(spark, folder), table, ck)
+
+
+def stream_missing_counts(spark: SparkSession, folder: str) -> DataFrame:
+    table, ck = _stream_dirs(spark, "stream_missing_counts")
+    return stream_jobs.stream_missing_counts(spark, stream_sources.stream_raw_bars(spark, folder), table, ck)
+
+
+def stream_ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
+    table, ck = _stream_dirs(spark, "stream_ingest_counts")
+    return stream_jobs.stream_ingest_counts(spark, stream_sources.stream_kline_payloads(spark, folder), table, ck)
+
+
+def stream_decode_bar_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_decode_bar_payloads")
+    return stream_jobs.stream_decode_bar_payloads(spark, stream_sources.stream_kline_payloads(spark, folder),
+                                                  out, ck)
+
+
+def stream_upsert_bars(spark: SparkSession, folder: str) -> DataFrame:
+    table, ck = _stream_dirs(spark, "stream_upsert_bars")
+    return stream_jobs.stream_upsert_bars(spark, stream_sources.stream_kline_payloads(spark, folder),
+                                          latest_bars(spark, folder), table, ck)
