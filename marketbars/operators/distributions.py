@@ -144,12 +144,12 @@ def exact_median(values: DataFrame, name: str = "median") -> DataFrame:
     :data:`SELECT_FINAL_ROWS` distinct values, so no task or driver ever holds
     every distinct value. One row; null when there are no values.
     """
+    # The values are read once per round: checkpoint them (one column) first.
+    values = values.select("x").checkpoint(eager=True)
     stats = values.agg(F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     n = stats["n"]
     if n == 0:
         return values.agg(F.avg(F.lit(None).cast("double")).alias(name))
-    if n > SELECT_FINAL_ROWS:
-        values = values.checkpoint(eager=True)
     ranks = sorted({(n + 1) // 2, n // 2 + 1})
     picks = None
     for k in ranks:

@@ -44,6 +44,8 @@ def stack(parts: dict[str, DataFrame], keys: dict[str, list[str]] | None = None)
         key_cols = keys[name] if name in keys else [df.columns[0]]
         key = F.concat_ws("|", *[F.col(c).cast("string") for c in key_cols]) if key_cols else F.lit("")
         values = [c for c in df.columns if c not in key_cols]
+        if not values:
+            values, key = key_cols, F.lit("")
         cells = F.explode(F.array(*[F.struct(F.lit(c).alias("position"), F.col(c).cast("string").alias("value"))
                                     for c in values]))
         part = df.select(F.lit(name).alias("part"), key.alias("key"), cells.alias("cell"))

@@ -331,11 +331,14 @@ def run_full_flow(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.stack(reports.raw_profile(latest_bars(spark, folder)), reports.RAW_PROFILE_KEYS)
+    # Six chart tables read the same bars: stage them once.
+    staged = stage(spark, latest_bars(spark, folder), f"{work_dir(spark, 'raw_profile')}/latest_bars")
+    return reports.stack(reports.raw_profile(staged), reports.RAW_PROFILE_KEYS)
 
 
 def feature_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.stack(reports.feature_report(_screened_lazy(spark, folder)), reports.FEATURE_REPORT_KEYS)
+    staged = stage(spark, _screened_lazy(spark, folder), f"{work_dir(spark, 'feature_report')}/feature_bars")
+    return reports.stack(reports.feature_report(staged), reports.FEATURE_REPORT_KEYS)
 
 
 def resume_ingest_after_stop(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,8 +18,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the session's cores over all of them.
+
+    Parquet splits at row-group boundaries, so a single large row group would
+    parse and decode in one task. Large inputs (many files or row groups) plan
+    at least as many splits as cores and are returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *df.columns)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    return spread(spark.read.parquet(table_path(folder, name)))
 
 
 def raw_bars(spark: SparkSession, folder: str) -> DataFrame:
