@@ -62,5 +62,5 @@ NORMALIZE_BARS_SQL = statement("SELECT * FROM typed", "typed")
 LATEST_BARS_SQL = statement("SELECT * FROM latest", "latest")
 DEDUPE_EXACT_ROWS_SQL = (
     "SELECT DISTINCT Code, Date, " + ", ".join(RAW_NUMS)
-    + ", CAST(fetched_at AS TIMESTAMP) AS fetched_at FROM raw_bars"
+    + ", timezone('UTC', fetched_at) AS fetched_at FROM raw_bars"
 )

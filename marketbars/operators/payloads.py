@@ -105,7 +105,7 @@ def payload_failure_summary(payloads: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB). Responses are checked with json_valid / json_type.
 _PAYLOAD_BLOCKS = {
     "pj": (
-        "SELECT payload_id, request_code, CAST(fetched_at AS TIMESTAMP) AS fetched_at, http_status, body, "
+        "SELECT payload_id, request_code, timezone('UTC', fetched_at) AS fetched_at, http_status, body, "
         "CASE WHEN strpos(body, '{') > 0 AND strpos(reverse(body), '}') > 0 AND length(body) - strpos(reverse(body), '}') + 1 >= strpos(body, '{') "
         "THEN substr(body, strpos(body, '{'), length(body) - strpos(reverse(body), '}') + 2 - strpos(body, '{')) "
         "END AS j FROM kline_payloads"

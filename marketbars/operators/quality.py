@@ -109,7 +109,7 @@ ROW_LOSS_BY_SYMBOL_SQL = statement(
 
 QUARANTINE_BAD_BARS_SQL = (
     "SELECT * FROM (SELECT Code, Date, Open, Close, High, Low, Volume, Turnover, Amplitude, "
-    "Change_Pct, Change_Amt, Turnover_Rate, CAST(fetched_at AS TIMESTAMP) AS fetched_at, "
+    "Change_Pct, Change_Amt, Turnover_Rate, timezone('UTC', fetched_at) AS fetched_at, "
     f"CASE WHEN ({iso_date('Date')}) IS NULL THEN 'bad_date' "
     f"WHEN ({num('Close')}) IS NULL OR ({num('Close')}) <= 0 THEN 'bad_close' "
     f"WHEN ({num('Volume')}) IS NULL OR ({num('Volume')}) < 0 THEN 'bad_volume' END AS reason "

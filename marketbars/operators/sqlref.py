@@ -38,7 +38,7 @@ CLEAN_COLS = ["ts_code", "trade_date", "open", "close", "high", "low", "volume",
 _TYPED_SELECT = ", ".join(
     [f"{code('Code')} AS ts_code", f"{iso_date('Date')} AS trade_date"]
     + [f"{num(r)} AS {n}" for r, n in zip(RAW_NUMS, NUMS)]
-    + ["CAST(fetched_at AS TIMESTAMP) AS fetched_at"]
+    + ["timezone('UTC', fetched_at) AS fetched_at"]
 )
 
 _LATEST_ORDER = ", ".join(["fetched_at DESC"] + [f"{n} DESC NULLS LAST" for n in NUMS])

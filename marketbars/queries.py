@@ -48,12 +48,14 @@ def dedupe_exact_rows(spark: SparkSession, folder: str) -> DataFrame:
     return bars.dedupe_exact_rows(tables.raw_bars(spark, folder))
 
 
-def _clean_lazy(spark: SparkSession, folder: str) -> DataFrame:
+def clean_bars_lazy(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean bars as one lazy plan (no writes): latest bars, report gates, fills."""
     return cleaning.clean(latest_bars(spark, folder))
 
 
-def _features_lazy(spark: SparkSession, folder: str) -> DataFrame:
-    return features.bar_features(_clean_lazy(spark, folder))
+def bar_features_lazy(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature bars of all clean bars, as one lazy plan."""
+    return features.bar_features(clean_bars_lazy(spark, folder))
 
 
 # --- quality -----------------------------------------------------------------
@@ -105,40 +107,40 @@ def clean_bars(spark: SparkSession, folder: str) -> DataFrame:
 # --- features and screening ----------------------------------------------------
 
 def bar_features(spark: SparkSession, folder: str) -> DataFrame:
-    return _features_lazy(spark, folder)
+    return bar_features_lazy(spark, folder)
 
 
 def daily_return(spark: SparkSession, folder: str) -> DataFrame:
-    return features.daily_return(_clean_lazy(spark, folder))
+    return features.daily_return(clean_bars_lazy(spark, folder))
 
 
 def rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
-    returns = features.with_daily_return(_clean_lazy(spark, folder))
+    returns = features.with_daily_return(clean_bars_lazy(spark, folder))
     return features.rolling_volatility_table(returns)
 
 
 def moving_averages(spark: SparkSession, folder: str) -> DataFrame:
-    return features.moving_averages(_clean_lazy(spark, folder))
+    return features.moving_averages(clean_bars_lazy(spark, folder))
 
 
 def volume_moving_average(spark: SparkSession, folder: str) -> DataFrame:
-    return features.volume_moving_average(_clean_lazy(spark, folder))
+    return features.volume_moving_average(clean_bars_lazy(spark, folder))
 
 
 def drop_warmup_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return features.drop_warmup_rows(_features_lazy(spark, folder))
+    return features.drop_warmup_rows(bar_features_lazy(spark, folder))
 
 
 def avg_volatility(spark: SparkSession, folder: str) -> DataFrame:
-    return features.avg_volatility(_features_lazy(spark, folder))
+    return features.avg_volatility(bar_features_lazy(spark, folder))
 
 
 def top_volatile_symbols(spark: SparkSession, folder: str) -> DataFrame:
-    return features.top_volatile_symbols(features.avg_volatility(_features_lazy(spark, folder)), TOP_SIZE)
+    return features.top_volatile_symbols(features.avg_volatility(bar_features_lazy(spark, folder)), TOP_SIZE)
 
 
 def keep_selected_symbols(spark: SparkSession, folder: str) -> DataFrame:
-    feats = _features_lazy(spark, folder)
+    feats = bar_features_lazy(spark, folder)
     top = features.top_volatile_symbols(features.avg_volatility(feats), TOP_SIZE)
     return features.keep_symbols(feats, top, bound=TOP_SIZE)
 
@@ -154,26 +156,27 @@ def clean_bars_staged(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return run_clean(spark, staged, out).clean
 
 
-def _screened_lazy(spark: SparkSession, folder: str) -> DataFrame:
-    return features.screen_most_volatile(_features_lazy(spark, folder), SCREEN_SIZE)
+def screened_bars_lazy(spark: SparkSession, folder: str) -> DataFrame:
+    """Warm feature rows of the most volatile symbols, as one lazy plan."""
+    return features.screen_most_volatile(bar_features_lazy(spark, folder), SCREEN_SIZE)
 
 
 def volatility_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return features.volatility_ranking(_screened_lazy(spark, folder))
+    return features.volatility_ranking(screened_bars_lazy(spark, folder))
 
 
 def symbol_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return features.symbol_trend(_screened_lazy(spark, folder))
+    return features.symbol_trend(screened_bars_lazy(spark, folder))
 
 
 def feature_snapshot_latest(spark: SparkSession, folder: str) -> DataFrame:
-    return features.feature_snapshot_latest(_features_lazy(spark, folder))
+    return features.feature_snapshot_latest(bar_features_lazy(spark, folder))
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     raw = tables.raw_bars(spark, folder).agg(F.count(F.lit(1)).alias("n_rows"))
-    clean_n = _clean_lazy(spark, folder).agg(F.count(F.lit(1)).alias("n_rows"))
-    feat_n = _screened_lazy(spark, folder).agg(F.count(F.lit(1)).alias("n_rows"))
+    clean_n = clean_bars_lazy(spark, folder).agg(F.count(F.lit(1)).alias("n_rows"))
+    feat_n = screened_bars_lazy(spark, folder).agg(F.count(F.lit(1)).alias("n_rows"))
     parts = [raw.select(F.lit("raw").alias("stage"), "n_rows"),
              clean_n.select(F.lit("clean").alias("stage"), "n_rows"),
              feat_n.select(F.lit("features").alias("stage"), "n_rows")]
@@ -230,7 +233,7 @@ def volume_median(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def return_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return distributions.return_histogram(_screened_lazy(spark, folder))
+    return distributions.return_histogram(screened_bars_lazy(spark, folder))
 
 
 def approx_volume_median(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,7 +242,7 @@ def approx_volume_median(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return distributions.approx_quantiles(distributions.finite_values(_features_lazy(spark, folder), "daily_return"))
+    return distributions.approx_quantiles(distributions.finite_values(bar_features_lazy(spark, folder), "daily_return"))
 
 
 def approx_symbols_per_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,7 +340,7 @@ def raw_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_report(spark: SparkSession, folder: str) -> DataFrame:
-    staged = stage(spark, _screened_lazy(spark, folder), f"{work_dir(spark, 'feature_report')}/feature_bars")
+    staged = stage(spark, screened_bars_lazy(spark, folder), f"{work_dir(spark, 'feature_report')}/feature_bars")
     return reports.stack(reports.feature_report(staged), reports.FEATURE_REPORT_KEYS)
 
 
@@ -348,7 +351,7 @@ def resume_ingest_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_features(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "incremental")
-    cleaned = stage(spark, _clean_lazy(spark, folder), f"{out}/clean_bars")
+    cleaned = stage(spark, clean_bars_lazy(spark, folder), f"{out}/clean_bars")
     return incremental.run_incremental(spark, cleaned, out, period=REPLAY_PERIOD)
 
 

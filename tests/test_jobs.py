@@ -102,7 +102,7 @@ def test_resume_after_stop_equals_uninterrupted(spark, odd_dir):
 
 
 def test_incremental_features_equal_full_history(spark, small_dir):
-    clean = queries._clean_lazy(spark, small_dir)
+    clean = queries.clean_bars_lazy(spark, small_dir)
     root = os.path.join(_fresh(), "inc")
     run_incremental(spark, clean, root, period="year", max_steps=3)
     first_rows = spark.read.parquet(os.path.join(root, "features")).toPandas()
