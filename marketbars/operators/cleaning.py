@@ -41,13 +41,22 @@ def filter_valid_bars(bars: DataFrame) -> DataFrame:
     return bars.filter(valid_bar())
 
 
-def _zero_filled(gates: Column, c: str) -> Column:
-    return F.when(gates["zero"], F.coalesce(F.col(c), F.lit(0.0))).otherwise(F.col(c)).alias(c)
+GATES_COL = "gates_"
 
 
-def _forward_filled(gates: Column, c: str) -> Column:
+def _bind_gates(bars: DataFrame, gates: Column) -> DataFrame:
+    """Bind the gate struct to a column once, so the plan holds one scalar subquery."""
+    return bars.select("*", gates.alias(GATES_COL))
+
+
+def _zero_filled(c: str) -> Column:
+    gate = F.col(GATES_COL)["zero"]
+    return F.when(gate, F.coalesce(F.col(c), F.lit(0.0))).otherwise(F.col(c)).alias(c)
+
+
+def _forward_filled(c: str) -> Column:
     carried = F.last(F.col(c), ignorenulls=True).over(running())
-    return F.when(gates[c], carried).otherwise(F.col(c)).alias(c)
+    return F.when(F.col(GATES_COL)[c], carried).otherwise(F.col(c)).alias(c)
 
 
 def gated_zero_fill(bars: DataFrame, report: DataFrame | None = None,
@@ -55,10 +64,8 @@ def gated_zero_fill(bars: DataFrame, report: DataFrame | None = None,
     """Null volume and turnover become 0 when both are at most ``max_pct`` missing."""
     report = missing_report(bars) if report is None else report
     gates = _gates(report, max_pct, FORWARD_FILL_MAX_PCT)
-    cols = [
-        _zero_filled(gates, c) if c in ZERO_FILL_COLUMNS else F.col(c) for c in TYPED_BAR_COLUMNS
-    ]
-    return bars.select(*cols)
+    cols = [_zero_filled(c) if c in ZERO_FILL_COLUMNS else F.col(c) for c in TYPED_BAR_COLUMNS]
+    return _bind_gates(bars, gates).select(*cols)
 
 
 def gated_forward_fill(valid: DataFrame, report: DataFrame,
@@ -69,19 +76,17 @@ def gated_forward_fill(valid: DataFrame, report: DataFrame,
     is no gap limit and leading nulls stay null.
     """
     gates = _gates(report, ZERO_FILL_MAX_PCT, max_pct)
-    cols = [
-        _forward_filled(gates, c) if c in PRICE_COLUMNS else F.col(c) for c in TYPED_BAR_COLUMNS
-    ]
-    return valid.select(*cols)
+    cols = [_forward_filled(c) if c in PRICE_COLUMNS else F.col(c) for c in TYPED_BAR_COLUMNS]
+    return _bind_gates(valid, gates).select(*cols)
 
 
-def _filled_columns(gates: Column, keep: list[str]) -> list[Column]:
+def _filled_columns(keep: list[str]) -> list[Column]:
     out = []
     for c in keep:
         if c in PRICE_COLUMNS:
-            out.append(_forward_filled(gates, c))
+            out.append(_forward_filled(c))
         elif c in ZERO_FILL_COLUMNS:
-            out.append(_zero_filled(gates, c))
+            out.append(_zero_filled(c))
         else:
             out.append(F.col(c))
     return out
@@ -97,7 +102,7 @@ def clean(bars: DataFrame, report: DataFrame | None = None,
     """
     report = missing_report(bars) if report is None else report
     gates = _gates(report, zero_max_pct, price_max_pct)
-    return filter_valid_bars(bars).select(*_filled_columns(gates, CLEAN_BAR_COLUMNS))
+    return _bind_gates(filter_valid_bars(bars), gates).select(*_filled_columns(CLEAN_BAR_COLUMNS))
 
 
 def fill_audit(bars: DataFrame, report: DataFrame | None = None,
@@ -109,25 +114,27 @@ def fill_audit(bars: DataFrame, report: DataFrame | None = None,
     flag of which values were null before filling.
     """
     report = missing_report(bars) if report is None else report
-    flags = gate_flags(report, zero_max_pct, price_max_pct)
-    gates = flags.select(F.struct(*flags.columns)).scalar()
+    gates = _gates(report, zero_max_pct, price_max_pct)
     fill_cols = [*PRICE_COLUMNS, *ZERO_FILL_COLUMNS]
     valid = filter_valid_bars(bars).select(
         "ts_code", "trade_date", *fill_cols,
         *[F.col(c).isNull().alias(f"was_null_{c}") for c in fill_cols],
     )
-    filled = valid.select(*_filled_columns(gates, fill_cols), *[f"was_null_{c}" for c in fill_cols])
-    counts = filled.agg(
+    filled = _bind_gates(valid, gates).select(
+        *_filled_columns(fill_cols), *[f"was_null_{c}" for c in fill_cols], GATES_COL)
+    counts = filled.groupBy(GATES_COL).agg(
         *[F.count_if(F.col(f"was_null_{c}") & F.col(c).isNotNull()).alias(f"filled_{c}") for c in fill_cols],
         *[F.count_if(F.col(c).isNull()).alias(f"still_{c}") for c in fill_cols],
     )
+    pcts = report.select(F.struct(*[f"{c}_missing_percent" for c in fill_cols])).scalar()
+    counts = counts.select("*", pcts.alias("pcts_"))
     thresholds = {c: price_max_pct for c in PRICE_COLUMNS} | {c: zero_max_pct for c in ZERO_FILL_COLUMNS}
     rows = [
         F.struct(
             F.lit(c).alias("column_name"),
-            report.select(F.col(f"{c}_missing_percent")).scalar().alias("missing_percent"),
+            F.col("pcts_")[f"{c}_missing_percent"].alias("missing_percent"),
             F.lit(float(thresholds[c])).alias("threshold"),
-            (gates["zero"] if c in ZERO_FILL_COLUMNS else gates[c]).alias("gate_open"),
+            F.col(GATES_COL)["zero" if c in ZERO_FILL_COLUMNS else c].alias("gate_open"),
             F.col(f"filled_{c}").cast("bigint").alias("n_filled"),
             F.col(f"still_{c}").cast("bigint").alias("n_still_null"),
         )

@@ -48,9 +48,10 @@ def equal_width_histogram(values: DataFrame, bins: int) -> DataFrame:
     in bin 0 when ``hi = lo``. No values give no rows.
     """
     stats_df = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count("x").alias("n"))
-    stats = stats_df.select(F.struct("lo", "hi")).scalar()
-    lo, hi = stats["lo"], stats["hi"]
-    counts = values.groupBy(_bin_of(F.col("x"), lo, hi, bins).alias("bin")).agg(
+    # One scalar subquery, bound to a column once and read by field.
+    with_stats = values.select("x", stats_df.select(F.struct("lo", "hi")).scalar().alias("st_"))
+    lo, hi = F.col("st_.lo"), F.col("st_.hi")
+    counts = with_stats.groupBy(_bin_of(F.col("x"), lo, hi, bins).alias("bin")).agg(
         F.count(F.lit(1)).alias("n_"))
     width = F.when(F.col("hi") == F.col("lo"), F.lit(0.0)).otherwise((F.col("hi") - F.col("lo")) / F.lit(bins))
     all_bins = stats_df.filter(F.col("n") > 0).select(
@@ -88,21 +89,23 @@ def volume_kde(bars: DataFrame, points: int = KDE_POINTS, bins: int = VOLUME_BIN
                      F.stddev_samp("x").alias("sd"))
     stats_df = stats_df.withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     stats = stats_df.select(F.struct("n", "lo", "hi", "h")).scalar()
-    step = (stats["hi"] - stats["lo"]) / F.lit(points - 1)
     weights = x.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
-    terms = weights.select("x", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
-    g = stats["lo"] + F.col("i") * step
-    kernel = F.col("c") * F.exp(F.lit(-0.5) * F.pow((g - F.col("x")) / stats["h"], 2))
-    sums = terms.groupBy("i").agg(F.sum(kernel).alias("k_"))
-    norm = stats["n"] * stats["h"] * F.lit(math.sqrt(2 * math.pi))
-    density = F.col("k_") / norm
-    gated = sums.filter((stats["n"] >= 2) & (stats["h"] > 0))
-    return gated.select(
+    # The statistics are bound to a column once and read by field, so the plan
+    # holds a single scalar subquery.
+    terms = weights.select("x", "c", stats.alias("st_"),
+                           F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
+    n, lo, hi, h = (F.col(f"st_.{f}") for f in ("n", "lo", "hi", "h"))
+    g = lo + F.col("i") * (hi - lo) / F.lit(points - 1)
+    kernel = F.col("c") * F.exp(F.lit(-0.5) * F.pow((g - F.col("x")) / h, 2))
+    sums = (terms.filter((n >= 2) & (h > 0))
+            .groupBy("i", "st_").agg(F.sum(kernel).alias("k_")))
+    density = F.col("k_") / (n * h * F.lit(math.sqrt(2 * math.pi)))
+    return sums.select(
         F.col("i").cast("int").alias("i"),
         g.alias("x_log10"),
         F.pow(F.lit(10.0), g).alias("volume"),
         density.alias("density"),
-        (density * stats["n"] * (stats["hi"] - stats["lo"]) / F.lit(bins)).alias("scaled_count"),
+        (density * n * (hi - lo) / F.lit(bins)).alias("scaled_count"),
     )
 
 
