@@ -36,6 +36,11 @@ def _gates(report: DataFrame, zero_max_pct: float, price_max_pct: float) -> Colu
     return flags.select(F.struct(*flags.columns)).scalar()
 
 
+def project_clean_layout(bars: DataFrame) -> DataFrame:
+    """The published clean layout: amplitude and change_amt last, helper columns dropped."""
+    return bars.select(*CLEAN_BAR_COLUMNS)
+
+
 def filter_valid_bars(bars: DataFrame) -> DataFrame:
     """Bars with close > 0 and volume >= 0; a null close or volume fails."""
     return bars.filter(valid_bar())
@@ -181,3 +186,5 @@ FILL_AUDIT_SQL = statement(
     + " FROM clean) ON COLUMNS(*) INTO NAME column_name VALUE n_null)) k USING (column_name)",
     "report", "gates", "valid", "clean",
 )
+
+PROJECT_OUTPUTS_SQL = statement("SELECT " + ", ".join(CLEAN_BAR_COLUMNS) + " FROM latest", "latest")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.operators.sqlref import statement
+from marketbars.session import reliable_checkpoint
 
 VOLUME_BINS = 60
 RETURN_BINS = 100
@@ -148,7 +149,7 @@ def exact_median(values: DataFrame, name: str = "median") -> DataFrame:
     every distinct value. One row; null when there are no values.
     """
     # The values are read once per round: checkpoint them (one column) first.
-    values = values.select("x").checkpoint(eager=True)
+    values = reliable_checkpoint(values.select("x"))
     stats = values.agg(F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     n = stats["n"]
     if n == 0:

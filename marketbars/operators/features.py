@@ -188,3 +188,4 @@ FEATURE_SNAPSHOT_LATEST_SQL = statement(
     "SELECT ts_code, trade_date, close, daily_return, vol_20d, ma5, ma20, ma60, ma120, vma5 FROM "
     "(SELECT *, row_number() OVER (PARTITION BY ts_code ORDER BY trade_date DESC) AS rn_ FROM feat) "
     "WHERE rn_ = 1", "feat")
+PREV_CLOSE_SQL = statement("SELECT ts_code, trade_date, close, prev_close_ AS prev_close FROM ret", "ret")

@@ -189,3 +189,7 @@ def _history_sql(source: str, uses: list[str]) -> str:
 
 SELECT_HISTORY_SQL = _history_sql("latest", ["latest"])
 INGEST_BARS_SQL = _history_sql("paylatest", ["paylatest"])
+
+UNION_BATCHES_SQL = _merge_sql(
+    "SELECT *, NULL::BIGINT AS payload_id FROM typed UNION ALL SELECT ts_code, trade_date, "
+    + ", ".join(NUMBER_COLUMNS) + ", fetched_at, payload_id FROM dec", "typed", "dec")

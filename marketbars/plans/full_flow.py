@@ -16,6 +16,7 @@ from marketbars.operators.merge import upsert_payload_bars
 from marketbars.operators.payloads import decode_bar_payloads
 from marketbars.plans.clean_job import run_clean
 from marketbars.plans.feature_job import run_features
+from marketbars.plans.ingest_job import run_ingest
 from marketbars.plans.stages import stage
 
 
@@ -35,3 +36,16 @@ def run_full_flow(spark: SparkSession, raw: DataFrame, payloads: DataFrame, out_
     cleaned = run_clean(spark, merged, out_dir)
     feats = run_features(spark, cleaned.clean, f"{out_dir}/feature_bars", n)
     return FlowOutput(merged, cleaned.report, cleaned.clean, feats)
+
+
+def run_ingest_flow(spark: SparkSession, payloads: DataFrame, pages: DataFrame, out_dir: str,
+                    n: int = 50, size: int = 200) -> FlowOutput:
+    """Acquire, then analyse: universe bars from saved responses, clean, features, screen.
+
+    The acquire step writes the universe's bars as a CSV folder, which the rest
+    of the flow reads back with its fixed schema, as a separate clean job would.
+    """
+    ingested = run_ingest(spark, payloads, pages, f"{out_dir}/ingest", size=size)
+    cleaned = run_clean(spark, ingested.bars, out_dir)
+    feats = run_features(spark, cleaned.clean, f"{out_dir}/feature_bars", n)
+    return FlowOutput(ingested.bars, cleaned.report, cleaned.clean, feats)

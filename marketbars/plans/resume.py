@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marketbars.operators.merge import bar_candidates, merge_candidates, payload_candidates
 from marketbars.operators.payloads import decode_bar_payloads
 from marketbars.schema import TYPED_BAR_COLUMNS
+from marketbars.session import reliable_checkpoint
 from marketbars.sources.versioned import VersionedTable
 
 BARS, APPLIED = "bars", "applied"
@@ -41,7 +42,7 @@ def resume_payload_merge(spark: SparkSession, bars: DataFrame, payloads: DataFra
         chunk_ids = pending.select("payload_id").orderBy("payload_id").limit(chunk_payloads)
         if chunk_ids.isEmpty():
             break
-        chunk_ids = chunk_ids.checkpoint(eager=True)
+        chunk_ids = reliable_checkpoint(chunk_ids)
         chunk = payloads.join(F.broadcast(chunk_ids), "payload_id", "left_semi")
         merged = merge_candidates(
             table.read(BARS).unionByName(payload_candidates(decode_bar_payloads(chunk)))).drop("had_bar_")

@@ -24,7 +24,9 @@ from marketbars.sources import tables
 from marketbars.streaming import incremental
 from marketbars.streaming import jobs as stream_jobs
 from marketbars.streaming import sources as stream_sources
-from marketbars.sources.csv import read_bars_csv, read_csv_inferred, write_bars_csv, write_raw_csv
+from marketbars.sources.csv import (
+    read_bars_csv, read_csv_inferred, read_raw_csv, write_bars_csv, write_raw_csv, write_report_csv,
+)
 
 SCREEN_SIZE = 50
 TOP_SIZE = 10
@@ -397,3 +399,43 @@ def stream_upsert_bars(spark: SparkSession, folder: str) -> DataFrame:
     table, ck = _stream_dirs(spark, "stream_upsert_bars")
     return stream_jobs.stream_upsert_bars(spark, stream_sources.stream_kline_payloads(spark, folder),
                                           latest_bars(spark, folder), table, ck)
+
+
+# --- sources, sinks and projections ----------------------------------------------
+
+def scan_csv_strings(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{work_dir(spark, 'scan_csv_strings')}/raw_bars_csv"
+    write_raw_csv(tables.raw_bars(spark, folder), path)
+    return read_raw_csv(spark, path)
+
+
+def sink_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    return stage(spark, latest_bars(spark, folder), f"{work_dir(spark, 'sink_parquet')}/latest_bars")
+
+
+def sink_report_csv(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{work_dir(spark, 'sink_report_csv')}/missing_report_csv"
+    report = quality.missing_report(latest_bars(spark, folder))
+    write_report_csv(report, path)
+    return spark.read.schema(report.schema).option("header", "true").csv(path)
+
+
+def prev_close(spark: SparkSession, folder: str) -> DataFrame:
+    return features.with_daily_return(clean_bars_lazy(spark, folder)).select(
+        "ts_code", "trade_date", "close", "prev_close")
+
+
+def project_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.project_clean_layout(latest_bars(spark, folder))
+
+
+def union_batches(spark: SparkSession, folder: str) -> DataFrame:
+    landed = normalize_bars(spark, folder).withColumn("payload_id", F.lit(None).cast("bigint"))
+    decoded = decode_bar_payloads(spark, folder).select(*landed.columns)
+    return tables.union_batches([landed, decoded])
+
+
+def run_ingest_flow(spark: SparkSession, folder: str) -> DataFrame:
+    out = full_flow.run_ingest_flow(spark, tables.kline_payloads(spark, folder), tables.listing_pages(spark, folder),
+                                    work_dir(spark, "ingest_flow"), SCREEN_SIZE, UNIVERSE_SIZE)
+    return out.features

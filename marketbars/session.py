@@ -31,3 +31,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path for one run of the job ``name``."""
     return f"{checkpoint_root(spark)}/marketbars/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the session's shared checkpoint folder (eager).
+
+    Cuts the lineage with files on shared storage, so a lost executor does not
+    force recomputing everything upstream.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

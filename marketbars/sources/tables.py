@@ -48,3 +48,17 @@ def kline_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def listing_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Saved listing pages, one row per page fetch."""
     return read_table(spark, folder, LISTING_PAGES)
+
+
+def union_batches(frames: list[DataFrame]) -> DataFrame:
+    """UNION ALL of same-shaped batches (per-symbol bar batches, listing pages).
+
+    Empty batches add nothing and duplicates stay. For many batches stored as
+    files, reading their folder in one scan is cheaper than a union.
+    """
+    if not frames:
+        raise ValueError("no batches to union")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -158,3 +158,69 @@ def test_reports_stack_parts(spark, small_dir, name):
     df = getattr(queries, name)(spark, small_dir)
     parts = {r.part for r in df.select("part").distinct().collect()}
     assert len(parts) >= 3
+
+
+def test_raw_csv_scan_keeps_text_and_strips_bom(spark):
+    path = os.path.join(_fresh(), "raw.csv")
+    with open(path, "w", encoding="utf-8-sig") as fh:
+        # Made-up landed bar rows, saved with a byte-order mark as the crawler did.
+        fh.write("Code,Date,Open,Close,High,Low,Volume,Turnover,Amplitude,Change_Pct,Change_Amt,Turnover_Rate\n")
+        fh.write("000012,2024-01-02,10.0,-,,9.9,1200,12600,9.0,5.0,0.5,1.2\n")
+    from marketbars.sources.csv import read_raw_csv
+    df = read_raw_csv(spark, path)
+    assert df.columns[0] == "Code" and dict(df.dtypes)["Volume"] == "string"
+    row = df.first()
+    assert row.Code == "000012" and row.Close == "-" and row.High is None
+
+
+def test_report_csv_is_one_file(spark, small_dir):
+    from marketbars.sources.csv import write_report_csv
+    out = os.path.join(_fresh(), "report")
+    write_report_csv(queries.missing_report(spark, small_dir), out)
+    parts = [f for f in os.listdir(out) if f.endswith(".csv")]
+    assert len(parts) == 1
+    assert spark.read.option("header", "true").csv(out).count() == 1
+
+
+def test_ingest_writes_nothing_without_bars(spark, small_dir):
+    from marketbars.plans.ingest_job import run_ingest
+    out = os.path.join(_fresh(), "ingest")
+    pages = tables.listing_pages(spark, small_dir)
+    res = run_ingest(spark, tables.kline_payloads(spark, small_dir), pages, out, size=0)
+    assert res.bars.count() == 0 and res.bars_path is None
+    assert not os.path.exists(os.path.join(out, "raw_bars_csv"))
+    assert res.status.count() == tables.kline_payloads(spark, small_dir).count()
+
+
+def test_union_batches_keeps_duplicates(spark, small_dir):
+    from marketbars.sources.tables import union_batches
+    raw = tables.raw_bars(spark, small_dir)
+    assert union_batches([raw, raw.limit(0), raw]).count() == 2 * raw.count()
+
+
+def test_scan_csv_strings_round_trips_landed_text(spark, odd_dir):
+    raw = tables.raw_bars(spark, odd_dir)
+    text_cols = raw.columns[:-1]
+    got = queries.scan_csv_strings(spark, odd_dir)
+    assert got.columns == raw.columns
+    def key(row):
+        return tuple((v is None, v or "") for v in row)
+    assert sorted(got.select(*text_cols).collect(), key=key) == sorted(raw.select(*text_cols).collect(), key=key)
+
+
+def test_sinks_and_projections_match_sql(spark, odd_dir, duck_odd):
+    from marketbars.operators import bars, cleaning, features, merge, quality
+    assert_same_rows(queries.sink_parquet(spark, odd_dir), duck_odd.sql(bars.LATEST_BARS_SQL))
+    assert_same_rows(queries.sink_report_csv(spark, odd_dir), duck_odd.sql(quality.MISSING_REPORT_SQL))
+    assert_same_rows(queries.project_outputs(spark, odd_dir), duck_odd.sql(cleaning.PROJECT_OUTPUTS_SQL))
+    assert_same_rows(queries.prev_close(spark, odd_dir), duck_odd.sql(features.PREV_CLOSE_SQL))
+    assert_same_rows(queries.union_batches(spark, odd_dir), duck_odd.sql(merge.UNION_BATCHES_SQL))
+
+
+def test_ingest_flow_equals_its_steps(spark, small_dir):
+    from marketbars.operators.cleaning import clean
+    from marketbars.operators.features import screen_most_volatile
+    got = queries.run_ingest_flow(spark, small_dir)
+    ingested = queries.ingest_bars(spark, small_dir)
+    expect = screen_most_volatile(bar_features(clean(ingested)), 50)
+    assert_same_rows(got, expect.toPandas())
