@@ -189,3 +189,7 @@ FEATURE_SNAPSHOT_LATEST_SQL = statement(
     "(SELECT *, row_number() OVER (PARTITION BY ts_code ORDER BY trade_date DESC) AS rn_ FROM feat) "
     "WHERE rn_ = 1", "feat")
 PREV_CLOSE_SQL = statement("SELECT ts_code, trade_date, close, prev_close_ AS prev_close FROM ret", "ret")
+STAGE_ROW_COUNTS_SQL = statement(
+    "SELECT 'raw' AS stage, (SELECT count(*) FROM raw_bars) AS n_rows UNION ALL "
+    "SELECT 'clean', (SELECT count(*) FROM clean) UNION ALL SELECT 'features', (SELECT count(*) FROM screened)",
+    "clean", "screened")

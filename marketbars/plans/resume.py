@@ -20,7 +20,9 @@ from marketbars.session import reliable_checkpoint
 from marketbars.sources.versioned import VersionedTable
 
 BARS, APPLIED = "bars", "applied"
-CHUNK_PAYLOADS = 10_000
+# Each chunk rewrites the bar table once, so chunks are large: a stop costs at
+# most one chunk of work, and the table is rewritten only a few times per run.
+CHUNK_PAYLOADS = 500_000
 
 
 def resume_payload_merge(spark: SparkSession, bars: DataFrame, payloads: DataFrame, table_root: str,

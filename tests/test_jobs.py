@@ -224,3 +224,13 @@ def test_ingest_flow_equals_its_steps(spark, small_dir):
     ingested = queries.ingest_bars(spark, small_dir)
     expect = screen_most_volatile(bar_features(clean(ingested)), 50)
     assert_same_rows(got, expect.toPandas())
+
+
+@pytest.mark.parametrize("name", ["stream_missing_counts", "stream_daily_symbol_counts",
+                                  "stream_last_bar_per_symbol", "stream_ingest_counts", "stage_row_counts"])
+def test_stream_end_states_match_sql(spark, odd_dir, duck_odd, name):
+    from marketbars.operators import features
+    from marketbars.streaming import jobs as stream_jobs
+    sql = (features.STAGE_ROW_COUNTS_SQL if name == "stage_row_counts"
+           else getattr(stream_jobs, name.upper() + "_SQL"))
+    assert_same_rows(getattr(queries, name)(spark, odd_dir), duck_odd.sql(sql))
