@@ -9,7 +9,6 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.compare import assert_same_rows
 
 
 def data_root() -> str:
