@@ -1,0 +1,49 @@
+"""Parquet tables partitioned by trade month, updated one month at a time.
+
+Bar updates land mostly on recent days, with occasional backfills, so a batch of
+updates touches few months. Merging reads only the touched months (partition
+pruning), and the result replaces only those months (dynamic partition
+overwrite); untouched months are never rewritten.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketbars.session import reliable_checkpoint
+
+MONTH = "month_"
+
+
+def month_of(day: Column) -> Column:
+    """Partition value of a trade date, as text such as ``m202401``."""
+    return F.concat(F.lit("m"), F.date_format(day, "yyyyMM"))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_months(spark: SparkSession, path: str, months: list[str]) -> DataFrame | None:
+    """Rows of the given month partitions, or None when the table does not exist yet."""
+    if not exists(spark, path):
+        return None
+    return spark.read.parquet(path).filter(F.col(MONTH).isin(months))
+
+
+def read_all(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop(MONTH)
+
+
+def replace_months(df: DataFrame, path: str) -> None:
+    """Replace the month partitions present in ``df`` (which must carry ``month_``).
+
+    The rows are checkpointed to shared storage first, so the write never reads
+    the partitions it replaces and a lost executor does not re-run the merge.
+    """
+    staged = reliable_checkpoint(df)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(MONTH).parquet(path))

@@ -234,3 +234,28 @@ def test_stream_end_states_match_sql(spark, odd_dir, duck_odd, name):
     sql = (features.STAGE_ROW_COUNTS_SQL if name == "stage_row_counts"
            else getattr(stream_jobs, name.upper() + "_SQL"))
     assert_same_rows(getattr(queries, name)(spark, odd_dir), duck_odd.sql(sql))
+
+
+def test_stream_rewrites_only_touched_months(spark, small_dir):
+    work = _fresh()
+    raw = tables.raw_bars(spark, small_dir)
+    land = os.path.join(work, "landing")
+    older = raw.filter(~F.col("Date").startswith("2024-12"))
+    _split_into_files(spark, older, land, "raw_bars", 1, "Date")
+    table, ck = os.path.join(work, "table"), os.path.join(work, "ck")
+    jobs.stream_latest_bars(spark, sources.stream_raw_bars(spark, land, 1), table, ck)
+    bars_dir = os.path.join(table, "bars")
+
+    def listing():
+        return {d: sorted(os.listdir(os.path.join(bars_dir, d))) for d in os.listdir(bars_dir)
+                if d.startswith("month_=")}
+
+    before = listing()
+    # Only December 2024 lands next; every other month keeps its files.
+    december = raw.filter(F.col("Date").startswith("2024-12"))
+    december.coalesce(1).write.mode("append").parquet(os.path.join(land, "raw_bars"))
+    out = jobs.stream_latest_bars(spark, sources.stream_raw_bars(spark, land, 1), table, ck)
+    after = listing()
+    changed = {m for m in after if before.get(m) != after[m]}
+    assert changed == {"month_=m202412"}
+    assert_same_rows(out, bar_ops.latest_bars(raw).toPandas())
