@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketbars.operators.features import BROADCAST_KEYS_MAX
 from marketbars.operators.merge import bar_candidates, merge_candidates, payload_candidates
 from marketbars.operators.payloads import decode_bar_payloads
 from marketbars.schema import TYPED_BAR_COLUMNS
@@ -45,7 +46,8 @@ def resume_payload_merge(spark: SparkSession, bars: DataFrame, payloads: DataFra
         if chunk_ids.isEmpty():
             break
         chunk_ids = reliable_checkpoint(chunk_ids)
-        chunk = payloads.join(F.broadcast(chunk_ids), "payload_id", "left_semi")
+        ids = F.broadcast(chunk_ids) if chunk_payloads <= BROADCAST_KEYS_MAX else chunk_ids
+        chunk = payloads.join(ids, "payload_id", "left_semi")
         merged = merge_candidates(
             table.read(BARS).unionByName(payload_candidates(decode_bar_payloads(chunk)))).drop("had_bar_")
         table.commit({BARS: merged, APPLIED: applied.unionByName(chunk_ids)})

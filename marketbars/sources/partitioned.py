@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.session import reliable_checkpoint
+from marketbars.sources import fs
 
 MONTH = "month_"
 
@@ -22,9 +23,7 @@ def month_of(day: Column) -> Column:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return fs.exists(spark, path)
 
 
 def read_months(spark: SparkSession, path: str, months: list[str]) -> DataFrame | None:

@@ -5,14 +5,15 @@ A version is a folder ``<root>/v=<n>/`` holding one Parquet folder per part
 ``_COMMITTED`` marker written after every part. Readers take the highest
 committed version, so a job stopped mid-write leaves the previous version in
 force and is never seen half written. Writers never modify a version; they add
-the next one. File operations go through the Hadoop FileSystem of the path, so
-this works on HDFS, object stores and local disks alike.
+the next one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketbars.sources import fs
+
 MARKER = "_COMMITTED"
 PREFIX = "v="
 
@@ -23,27 +24,18 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._path_cls = jvm.org.apache.hadoop.fs.Path
-        root_path = self._path_cls(self.root)
-        self._fs = root_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def _version_dir(self, n: int) -> str:
         return f"{self.root}/{PREFIX}{n:010d}"
 
+    def _all_version_numbers(self) -> list[int]:
+        return sorted(int(name[len(PREFIX):]) for name in fs.sub_dirs(self.spark, self.root)
+                      if name.startswith(PREFIX))
+
     def versions(self) -> list[int]:
         """Committed version numbers, ascending."""
-        root = self._path_cls(self.root)
-        if not self._fs.exists(root):
-            return []
-        found = []
-        for status in self._fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(PREFIX):
-                marker = self._path_cls(f"{self._version_dir(int(name[len(PREFIX):]))}/{MARKER}")
-                if self._fs.exists(marker):
-                    found.append(int(name[len(PREFIX):]))
-        return sorted(found)
+        return [n for n in self._all_version_numbers()
+                if fs.exists(self.spark, f"{self._version_dir(n)}/{MARKER}")]
 
     def current(self) -> int | None:
         versions = self.versions()
@@ -58,17 +50,10 @@ class VersionedTable:
 
     def commit(self, parts: dict[str, DataFrame]) -> int:
         """Write every part as the next version, then mark it committed."""
-        all_versions = self._all_version_numbers()
-        n = (all_versions[-1] + 1) if all_versions else 1
+        numbers = self._all_version_numbers()
+        n = (numbers[-1] + 1) if numbers else 1
         base = self._version_dir(n)
         for name, df in parts.items():
             df.write.mode("overwrite").parquet(f"{base}/{name}")
-        self._fs.create(self._path_cls(f"{base}/{MARKER}"), True).close()
+        fs.touch(self.spark, f"{base}/{MARKER}")
         return n
-
-    def _all_version_numbers(self) -> list[int]:
-        root = self._path_cls(self.root)
-        if not self._fs.exists(root):
-            return []
-        return sorted(int(s.getPath().getName()[len(PREFIX):]) for s in self._fs.listStatus(root)
-                      if s.isDirectory() and s.getPath().getName().startswith(PREFIX))

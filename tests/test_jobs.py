@@ -259,3 +259,12 @@ def test_stream_rewrites_only_touched_months(spark, small_dir):
     changed = {m for m in after if before.get(m) != after[m]}
     assert changed == {"month_=m202412"}
     assert_same_rows(out, bar_ops.latest_bars(raw).toPandas())
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, odd_dir):
+    work = _fresh()
+    # The landed table as a Parquet folder named like the file, as datasets are stored on clusters.
+    tables.raw_bars(spark, odd_dir).write.parquet(os.path.join(work, "raw_bars.parquet"))
+    out = jobs.stream_missing_counts(spark, sources.stream_raw_bars(spark, work), os.path.join(work, "t"),
+                                     os.path.join(work, "ck"))
+    assert out.first().n_rows == tables.raw_bars(spark, odd_dir).count()
