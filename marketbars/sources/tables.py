@@ -18,31 +18,37 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan with fewer splits than the session's cores over all of them.
 
-    Parquet splits at row-group boundaries, so a single large row group would
-    parse and decode in one task. Large inputs (many files or row groups) plan
-    at least as many splits as cores and are returned unchanged, with no shuffle.
+    Parquet splits at row-group boundaries, so one large row group of heavy
+    rows would parse in a single task. Inputs that plan at least as many splits
+    as cores, as large inputs do, are returned unchanged. ``keys`` should be
+    cheap columns with many distinct values that every reader needs anyway, so
+    column pruning still reaches the scan.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *df.columns)
+        return df.repartition(cores, *keys)
     return df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(folder, name)))
+    return spark.read.parquet(table_path(folder, name))
 
 
 def raw_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed bar rows: every field text, plus ``fetched_at``."""
-    return read_table(spark, folder, RAW_BARS)
+    """Landed bar rows: every field text, plus ``fetched_at``.
+
+    Every use of the landed rows reads their code and date, so those are the
+    keys when a small input is spread over the cores.
+    """
+    return spread(read_table(spark, folder, RAW_BARS), "Code", "Date")
 
 
 def kline_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Saved bar responses, one row per request."""
-    return read_table(spark, folder, KLINE_PAYLOADS)
+    """Saved bar responses, one row per request, spread over all cores when few splits."""
+    return spread(read_table(spark, folder, KLINE_PAYLOADS), "payload_id")
 
 
 def listing_pages(spark: SparkSession, folder: str) -> DataFrame:
