@@ -64,3 +64,4 @@ DEDUPE_EXACT_ROWS_SQL = (
     "SELECT DISTINCT Code, Date, " + ", ".join(RAW_NUMS)
     + ", timezone('UTC', fetched_at) AS fetched_at FROM raw_bars"
 )
+SCAN_PARQUET_SQL = "SELECT * EXCLUDE (fetched_at), timezone('UTC', fetched_at) AS fetched_at FROM raw_bars"

@@ -439,3 +439,16 @@ def run_ingest_flow(spark: SparkSession, folder: str) -> DataFrame:
     out = full_flow.run_ingest_flow(spark, tables.kline_payloads(spark, folder), tables.listing_pages(spark, folder),
                                     work_dir(spark, "ingest_flow"), SCREEN_SIZE, UNIVERSE_SIZE)
     return out.features
+
+
+def scan_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.raw_bars(spark, folder)
+
+
+def sink_bars_csv(spark: SparkSession, folder: str) -> DataFrame:
+    bars_df = latest_bars(spark, folder)
+    path = f"{work_dir(spark, 'sink_bars_csv')}/bars_csv"
+    if bars_df.isEmpty():
+        return spark.createDataFrame([], bars_df.schema)
+    write_bars_csv(bars_df, path)
+    return read_bars_csv(spark, path)

@@ -268,3 +268,9 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, odd_dir):
     out = jobs.stream_missing_counts(spark, sources.stream_raw_bars(spark, work), os.path.join(work, "t"),
                                      os.path.join(work, "ck"))
     assert out.first().n_rows == tables.raw_bars(spark, odd_dir).count()
+
+
+def test_scan_parquet_and_bars_csv_sink_match_sql(spark, odd_dir, duck_odd):
+    from marketbars.operators import bars
+    assert_same_rows(queries.scan_parquet(spark, odd_dir), duck_odd.sql(bars.SCAN_PARQUET_SQL))
+    assert_same_rows(queries.sink_bars_csv(spark, odd_dir), duck_odd.sql(bars.LATEST_BARS_SQL))
