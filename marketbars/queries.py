@@ -64,7 +64,7 @@ def bar_features_lazy(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_report(spark: SparkSession, folder: str) -> DataFrame:
     report = quality.missing_report(latest_bars(spark, folder)).coalesce(1)
-    return stage(spark, report, f"{work_dir(spark, 'missing_report')}/missing_report")
+    return stage(spark, report, f"{work_dir(spark, 'missing_report', folder)}/missing_report")
 
 
 def missing_report_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +77,7 @@ def row_loss_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_bars(spark: SparkSession, folder: str) -> DataFrame:
     rejected = quality.quarantine_bad_bars(tables.raw_bars(spark, folder))
-    return stage(spark, rejected, f"{work_dir(spark, 'quarantine')}/quarantine_bars")
+    return stage(spark, rejected, f"{work_dir(spark, 'quarantine', folder)}/quarantine_bars")
 
 
 # --- cleaning ----------------------------------------------------------------
@@ -101,7 +101,7 @@ def fill_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_bars(spark: SparkSession, folder: str) -> DataFrame:
-    out = work_dir(spark, "clean")
+    out = work_dir(spark, "clean", folder)
     staged = stage(spark, latest_bars(spark, folder), f"{out}/latest_bars")
     return run_clean(spark, staged, out).clean
 
@@ -148,7 +148,7 @@ def keep_selected_symbols(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_features(spark: SparkSession, folder: str) -> DataFrame:
-    out = work_dir(spark, "features")
+    out = work_dir(spark, "features", folder)
     cleaned = clean_bars_staged(spark, folder, out)
     return run_features(spark, cleaned, f"{out}/feature_bars", SCREEN_SIZE)
 
@@ -291,7 +291,7 @@ def select_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_bars(spark: SparkSession, folder: str) -> DataFrame:
     out = run_ingest(spark, tables.kline_payloads(spark, folder), tables.listing_pages(spark, folder),
-                     work_dir(spark, "ingest"), "pe", False, UNIVERSE_SIZE)
+                     work_dir(spark, "ingest", folder), "pe", False, UNIVERSE_SIZE)
     return out.bars
 
 
@@ -316,13 +316,13 @@ def late_bar_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    path = f"{work_dir(spark, 'csv_round_trip')}/bars_csv"
+    path = f"{work_dir(spark, 'csv_round_trip', folder)}/bars_csv"
     write_bars_csv(latest_bars(spark, folder), path)
     return read_bars_csv(spark, path)
 
 
 def scan_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    path = f"{work_dir(spark, 'scan_csv_inferred')}/raw_bars_csv"
+    path = f"{work_dir(spark, 'scan_csv_inferred', folder)}/raw_bars_csv"
     write_raw_csv(tables.raw_bars(spark, folder), path)
     return read_csv_inferred(spark, path)
 
@@ -331,72 +331,72 @@ def scan_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_full_flow(spark: SparkSession, folder: str) -> DataFrame:
     out = full_flow.run_full_flow(spark, tables.raw_bars(spark, folder), tables.kline_payloads(spark, folder),
-                                  work_dir(spark, "full_flow"), SCREEN_SIZE)
+                                  work_dir(spark, "full_flow", folder), SCREEN_SIZE)
     return out.features
 
 
 def raw_profile(spark: SparkSession, folder: str) -> DataFrame:
     # Six chart tables read the same bars: stage them once.
-    staged = stage(spark, latest_bars(spark, folder), f"{work_dir(spark, 'raw_profile')}/latest_bars")
+    staged = stage(spark, latest_bars(spark, folder), f"{work_dir(spark, 'raw_profile', folder)}/latest_bars")
     return reports.stack(reports.raw_profile(staged), reports.RAW_PROFILE_KEYS)
 
 
 def feature_report(spark: SparkSession, folder: str) -> DataFrame:
-    staged = stage(spark, screened_bars_lazy(spark, folder), f"{work_dir(spark, 'feature_report')}/feature_bars")
+    staged = stage(spark, screened_bars_lazy(spark, folder), f"{work_dir(spark, 'feature_report', folder)}/feature_bars")
     return reports.stack(reports.feature_report(staged), reports.FEATURE_REPORT_KEYS)
 
 
 def resume_ingest_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return resume.resume_payload_merge(spark, latest_bars(spark, folder), tables.kline_payloads(spark, folder),
-                                       work_dir(spark, "resume_merge"))
+                                       work_dir(spark, "resume_merge", folder))
 
 
 def incremental_features(spark: SparkSession, folder: str) -> DataFrame:
-    out = work_dir(spark, "incremental")
+    out = work_dir(spark, "incremental", folder)
     cleaned = stage(spark, clean_bars_lazy(spark, folder), f"{out}/clean_bars")
     return incremental.run_incremental(spark, cleaned, out, period=REPLAY_PERIOD)
 
 
 # --- streams ---------------------------------------------------------------------
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = work_dir(spark, name)
+def _stream_dirs(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
+    base = work_dir(spark, name, folder)
     return f"{base}/table", f"{base}/checkpoint"
 
 
 def stream_latest_bars(spark: SparkSession, folder: str) -> DataFrame:
-    table, ck = _stream_dirs(spark, "stream_latest_bars")
+    table, ck = _stream_dirs(spark, "stream_latest_bars", folder)
     return stream_jobs.stream_latest_bars(spark, stream_sources.stream_raw_bars(spark, folder), table, ck)
 
 
 def stream_daily_symbol_counts(spark: SparkSession, folder: str) -> DataFrame:
-    table, ck = _stream_dirs(spark, "stream_daily_symbol_counts")
+    table, ck = _stream_dirs(spark, "stream_daily_symbol_counts", folder)
     return stream_jobs.stream_daily_symbol_counts(spark, stream_sources.stream_raw_bars(spark, folder), table, ck)
 
 
 def stream_last_bar_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
-    table, ck = _stream_dirs(spark, "stream_last_bar_per_symbol")
+    table, ck = _stream_dirs(spark, "stream_last_bar_per_symbol", folder)
     return stream_jobs.stream_last_bar_per_symbol(spark, stream_sources.stream_raw_bars(spark, folder), table, ck)
 
 
 def stream_missing_counts(spark: SparkSession, folder: str) -> DataFrame:
-    table, ck = _stream_dirs(spark, "stream_missing_counts")
+    table, ck = _stream_dirs(spark, "stream_missing_counts", folder)
     return stream_jobs.stream_missing_counts(spark, stream_sources.stream_raw_bars(spark, folder), table, ck)
 
 
 def stream_ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
-    table, ck = _stream_dirs(spark, "stream_ingest_counts")
+    table, ck = _stream_dirs(spark, "stream_ingest_counts", folder)
     return stream_jobs.stream_ingest_counts(spark, stream_sources.stream_kline_payloads(spark, folder), table, ck)
 
 
 def stream_decode_bar_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    out, ck = _stream_dirs(spark, "stream_decode_bar_payloads")
+    out, ck = _stream_dirs(spark, "stream_decode_bar_payloads", folder)
     return stream_jobs.stream_decode_bar_payloads(spark, stream_sources.stream_kline_payloads(spark, folder),
                                                   out, ck)
 
 
 def stream_upsert_bars(spark: SparkSession, folder: str) -> DataFrame:
-    table, ck = _stream_dirs(spark, "stream_upsert_bars")
+    table, ck = _stream_dirs(spark, "stream_upsert_bars", folder)
     return stream_jobs.stream_upsert_bars(spark, stream_sources.stream_kline_payloads(spark, folder),
                                           latest_bars(spark, folder), table, ck)
 
@@ -404,17 +404,17 @@ def stream_upsert_bars(spark: SparkSession, folder: str) -> DataFrame:
 # --- sources, sinks and projections ----------------------------------------------
 
 def scan_csv_strings(spark: SparkSession, folder: str) -> DataFrame:
-    path = f"{work_dir(spark, 'scan_csv_strings')}/raw_bars_csv"
+    path = f"{work_dir(spark, 'scan_csv_strings', folder)}/raw_bars_csv"
     write_raw_csv(tables.raw_bars(spark, folder), path)
     return read_raw_csv(spark, path)
 
 
 def sink_parquet(spark: SparkSession, folder: str) -> DataFrame:
-    return stage(spark, latest_bars(spark, folder), f"{work_dir(spark, 'sink_parquet')}/latest_bars")
+    return stage(spark, latest_bars(spark, folder), f"{work_dir(spark, 'sink_parquet', folder)}/latest_bars")
 
 
 def sink_report_csv(spark: SparkSession, folder: str) -> DataFrame:
-    path = f"{work_dir(spark, 'sink_report_csv')}/missing_report_csv"
+    path = f"{work_dir(spark, 'sink_report_csv', folder)}/missing_report_csv"
     report = quality.missing_report(latest_bars(spark, folder))
     write_report_csv(report, path)
     return spark.read.schema(report.schema).option("header", "true").csv(path)
@@ -437,7 +437,7 @@ def union_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_ingest_flow(spark: SparkSession, folder: str) -> DataFrame:
     out = full_flow.run_ingest_flow(spark, tables.kline_payloads(spark, folder), tables.listing_pages(spark, folder),
-                                    work_dir(spark, "ingest_flow"), SCREEN_SIZE, UNIVERSE_SIZE)
+                                    work_dir(spark, "ingest_flow", folder), SCREEN_SIZE, UNIVERSE_SIZE)
     return out.features
 
 
@@ -447,7 +447,7 @@ def scan_parquet(spark: SparkSession, folder: str) -> DataFrame:
 
 def sink_bars_csv(spark: SparkSession, folder: str) -> DataFrame:
     bars_df = latest_bars(spark, folder)
-    path = f"{work_dir(spark, 'sink_bars_csv')}/bars_csv"
+    path = f"{work_dir(spark, 'sink_bars_csv', folder)}/bars_csv"
     if bars_df.isEmpty():
         return spark.createDataFrame([], bars_df.schema)
     write_bars_csv(bars_df, path)

@@ -9,6 +9,7 @@ case in local test sessions.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -28,9 +29,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder path for one run of the job ``name``."""
-    return f"{checkpoint_root(spark)}/marketbars/{name}-{uuid.uuid4().hex[:12]}"
+def work_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Output folder of the job ``name``.
+
+    With ``source`` (the input the job reads) the folder is the same on every
+    run over that input, so a rerun replaces the previous outputs and streams
+    resume from their checkpoints; without it the folder is new for each run.
+    """
+    if source is None:
+        return f"{checkpoint_root(spark)}/marketbars/{name}-{uuid.uuid4().hex[:12]}"
+    from marketbars import __version__
+
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/marketbars/{__version__}/{name}/{digest}"
 
 
 def reliable_checkpoint(df):

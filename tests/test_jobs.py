@@ -274,3 +274,17 @@ def test_scan_parquet_and_bars_csv_sink_match_sql(spark, odd_dir, duck_odd):
     from marketbars.operators import bars
     assert_same_rows(queries.scan_parquet(spark, odd_dir), duck_odd.sql(bars.SCAN_PARQUET_SQL))
     assert_same_rows(queries.sink_bars_csv(spark, odd_dir), duck_odd.sql(bars.LATEST_BARS_SQL))
+
+
+def test_reruns_replace_outputs_in_a_stable_folder(spark, small_dir):
+    from marketbars.session import work_dir
+    assert work_dir(spark, "clean", small_dir) == work_dir(spark, "clean", small_dir + "/")
+    assert work_dir(spark, "clean") != work_dir(spark, "clean")
+    first = queries.clean_bars(spark, small_dir).count()
+    out = work_dir(spark, "clean", small_dir)
+    files_before = sorted(os.listdir(os.path.join(out, "clean_bars")))
+    assert queries.clean_bars(spark, small_dir).count() == first
+    files_after = sorted(os.listdir(os.path.join(out, "clean_bars")))
+    assert len(files_after) == len(files_before)
+    assert queries.stream_missing_counts(spark, small_dir).collect() == \
+        queries.stream_missing_counts(spark, small_dir).collect()
