@@ -1,10 +1,11 @@
 """Typing and de-duplication of landed bar rows.
 
 ``normalize_bars`` types every landed row; ``latest_bars`` keeps one row per
-(symbol, day), the version with the greatest ``fetched_at``. The latter is a
-hash aggregate with partial (map-side) aggregation, so a symbol polled all day
-long collapses to a few rows per task before the shuffle instead of sending
-every poll to one reducer.
+(symbol, day), the version with the greatest ``fetched_at``. The latter is an
+aggregate with a partial (map-side) step, so a symbol polled all day long
+collapses to one row per key and task before the shuffle instead of sending
+every poll to one reducer. Its buffer is a struct, so Spark runs it as a
+sort-based aggregate (each task sorts its own split; no global sort).
 """
 
 from __future__ import annotations
