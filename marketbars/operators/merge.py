@@ -1,7 +1,8 @@
 """Merging bar sources: upsert of decoded responses, reconciliation, history cuts.
 
-Every merge is one hash aggregate keyed by (ts_code, trade_date) whose value is
-the ``max`` of a struct led by the precedence fields. ``max`` is associative and
+Every merge is one aggregate keyed by (ts_code, trade_date) whose value is the
+``max`` of a struct led by the precedence fields (planned sort-based, with a
+partial step in every map task). ``max`` is associative and
 commutative, so Spark combines candidates map-side, and the result does not
 depend on the order in which batches or responses are merged, which is also
 what makes re-applying a batch after a failure harmless.
