@@ -97,7 +97,8 @@ def volume_kde(bars: DataFrame, points: int = KDE_POINTS, bins: int = VOLUME_BIN
                            F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
     n, lo, hi, h = (F.col(f"st_.{f}") for f in ("n", "lo", "hi", "h"))
     g = lo + F.col("i") * (hi - lo) / F.lit(points - 1)
-    kernel = F.col("c") * F.exp(F.lit(-0.5) * F.pow((g - F.col("x")) / h, 2))
+    z = (g - F.col("x")) / h
+    kernel = F.col("c") * F.exp(F.lit(-0.5) * z * z)
     sums = (terms.filter((n >= 2) & (h > 0))
             .groupBy("i", "st_").agg(F.sum(kernel).alias("k_")))
     density = F.col("k_") / (n * h * F.lit(math.sqrt(2 * math.pi)))
