@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -39,14 +40,20 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is in ``kept``, with all their columns.
+    """Rows of ``docs`` whose ``doc_id`` is in ``kept``, with all their columns. Null ids equal each other."""
+    return _by_id(docs, kept, "left_semi")
 
-    Null ids count as equal to each other. Column names of ``docs`` cannot
-    clash: the row travels as one value.
-    """
+
+def drop_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` is not in ``dropped``, with all their columns. Null ids equal each other."""
+    return _by_id(docs, dropped, "left_anti")
+
+
+def _by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """The row travels as one value, so its column names cannot clash with others."""
     rows = docs.select(F.coalesce("doc_id", F.lit(MISSING_ID)).alias("id"), F.struct(*_all(docs)).alias("row"))
-    ids = kept.select(F.coalesce("doc_id", F.lit(MISSING_ID)).alias("id")).distinct()
-    return rows.join(ids, "id", "left_semi").select("row.*")
+    ids = listed.select(F.coalesce("doc_id", F.lit(MISSING_ID)).alias("id")).distinct()
+    return rows.join(ids, "id", how).select("row.*")
 
 
 def first_of_each(docs: DataFrame, kept: DataFrame, digest: Column) -> DataFrame:
@@ -69,3 +76,13 @@ def _all(docs: DataFrame) -> list[Column]:
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
+
+
+def free_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results are staged.
+
+    Spark deletes them when the JVM collects the objects behind a finished
+    query, which a driver with little to do may put off for half an hour.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
