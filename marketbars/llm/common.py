@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import string
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -84,5 +85,7 @@ def free_finished_shuffles(spark: SparkSession) -> None:
     Spark deletes them when the JVM collects the objects behind a finished
     query, which a driver with little to do may put off for half an hour.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):  # the first collection only lets go of what Python still held
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(1)

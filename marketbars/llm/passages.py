@@ -11,8 +11,8 @@ they always meet.
    hash of all the bytes they cover. Suffixes with the same sampled gram lie in
    one bucket, and buckets are sorted one at a time. A run whose bytes all occur
    in an earlier document is covered whole.
-2. Where grams agree and the bytes around them do not, at the ends of shared
-   passages, the run's strings are compared one by one in the same way.
+2. Where grams agree with the bytes on one side of them only, at the ends of
+   shared passages, the run's strings are compared one by one in the same way.
 
 Before the shuffle each task keeps only the earliest of equal runs, so a passage
 in very many documents reaches its bucket once for each task. Buckets hold
@@ -37,13 +37,18 @@ from marketbars.llm.common import MISSING_ID, free_finished_shuffles, staged, wh
 LENGTH = 50
 GRAM = 16
 BUCKET_BYTES = 24_000_000
-_SLICE = 1 << 20
-_RUNS_AT_ONCE = 1_000_000
+BUCKET_STRINGS = 1_500_000
+_SLICE = 1 << 19
+_RUNS_AT_ONCE = 400_000
 _TAG = 0xFFFFFF  # bits of the text's checksum that tell apart rows with the same id
 _M = np.uint64(0x9E3779B97F4A7C15)
 _AT = np.uint64((1 << 24) - 1)
 
-_FIELDS = [("key", "<u8"), ("rest", "<u8"), ("doc", "<i8"), ("tag", "<u4"), ("start", "<i8"), ("span", "u1")]
+# The lowest bits of a run's hash: 12 for the SIDE bytes before its gram, 12 for those after it; 0 where the run ends sooner.
+SIDE = (LENGTH - GRAM) // 2
+_BESIDE = 0xFFFFFF
+
+_FIELDS = [("key", "<u8"), ("rest", "<u8"), ("doc", "<i8"), ("tag", "<u4"), ("start", "<i8"), ("span", "u1"), ("gram_at", "u1")]
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -90,10 +95,10 @@ def _strings(batch: list[tuple[int, int, int, bytes]]) -> tuple[np.ndarray, np.n
     return gram, string, starts, own[starts]
 
 
-def _table(batch: list, own: np.ndarray, starts: np.ndarray, key: np.ndarray, rest, span) -> np.ndarray:
+def _table(batch: list, own: np.ndarray, starts: np.ndarray, key: np.ndarray, rest, span, gram_at) -> np.ndarray:
     sizes = np.array([len(b[3]) for b in batch])
     out = np.empty(len(own), dtype=_FIELDS)
-    out["key"], out["rest"], out["span"] = key, rest, span
+    out["key"], out["rest"], out["span"], out["gram_at"] = key, rest, span, gram_at
     out["doc"] = np.array([b[0] for b in batch], dtype=np.int64)[own]
     out["tag"] = np.array([b[1] for b in batch], dtype=np.uint32)[own]
     out["start"] = starts - (np.cumsum(sizes) - sizes)[own] + np.array([b[2] for b in batch], dtype=np.int64)[own]
@@ -111,14 +116,19 @@ def _runs(batch: list[tuple[int, int, int, bytes]]) -> np.ndarray:
     chosen = (np.minimum(least[: len(least) - more], least[more:])[starts] & _AT).astype(np.int64)
     new = np.flatnonzero(np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (own[1:] != own[:-1])]))
     last = np.concatenate([new[1:], [len(starts)]]) - 1
-    span = last - new
-    rest = _mix(string[starts[new]] * _M + string[starts[last]] + span.astype(np.uint64))
-    return _table(batch, own[new], starts[new], gram[chosen[new]], rest, span)
+    span, chosen = last - new, chosen[new]
+    rest = _mix(string[starts[new]] * _M + string[starts[last]] + span.astype(np.uint64)) & ~np.uint64(_BESIDE)
+    before, after = chosen - SIDE, chosen + GRAM
+    for shift, at, known in ((12, before, before >= starts[new]), (0, after, after + SIDE <= starts[last] + LENGTH)):
+        at = np.where(known, at, 0)
+        side = _mix(gram[at] * _M + gram[at + SIDE - GRAM]) % np.uint64(4095) + np.uint64(1)
+        rest |= np.where(known, side, np.uint64(0)) << np.uint64(shift)
+    return _table(batch, own[new], starts[new], gram[chosen], rest, span, chosen - starts[new])
 
 
 def _each_string(batch: list[tuple[int, int, int, bytes]]) -> np.ndarray:
     _, string, starts, own = _strings(batch)
-    return _table(batch, own, starts, string[starts], 0, 0)
+    return _table(batch, own, starts, string[starts], 0, 0, 0)
 
 
 def _sorted(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +167,7 @@ def _deal(batches: Iterator[np.ndarray], buckets: int) -> Iterator[pa.RecordBatc
         runs, group = _sorted(np.concatenate(held))
         later = runs["doc"] > _earliest(runs, group)
         bucket = np.where(later, -1, (runs["key"] % np.uint64(buckets)).astype(np.int64))
-        order = np.argsort(bucket, kind="stable")
+        order = np.lexsort((runs["start"], runs["doc"], bucket))  # neighbours of one text compress well
         bucket, runs = bucket[order], runs[order]
         cuts = np.flatnonzero(np.diff(bucket, prepend=-2))
         return pa.RecordBatch.from_arrays(
@@ -182,6 +192,22 @@ def _found(runs: np.ndarray, whole: np.ndarray) -> pa.Table:
                      "span": runs["span"].astype(np.int32), "whole": whole})
 
 
+def _meets_another(runs: np.ndarray, shift: np.uint64) -> np.ndarray:
+    """Whether another document has the same gram with the same bytes on one side.
+
+    Strings that are equal around a gram agree on SIDE bytes before or after it.
+    """
+    side = runs["rest"] >> shift & np.uint64(0xFFF)
+    key = _mix(runs["key"] + side * _M)
+    order = np.argsort(key, kind="stable")
+    first = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]))
+    doc, size = runs["doc"][order], np.diff(np.append(first, len(runs)))
+    several = np.minimum.reduceat(doc, first) < np.maximum.reduceat(doc, first)
+    out = np.empty(len(runs), dtype=bool)
+    out[order] = np.repeat(several, size)
+    return out & (side > 0)
+
+
 def _settle(table: pa.Table) -> pa.Table:
     """Of one bucket: runs covered by an earlier document, and those that may be in part."""
     runs = np.concatenate([_unpacked(d) for d in table.column("data").to_pylist()])
@@ -189,12 +215,13 @@ def _settle(table: pa.Table) -> pa.Table:
         return _found(runs, np.ones(len(runs), dtype=bool))
     runs, group = _sorted(runs)
     whole = runs["doc"] > _earliest(runs, group)
-    gram = np.concatenate([[0], np.cumsum(runs["key"][1:] != runs["key"][:-1])])
-    first = np.searchsorted(gram, gram)
-    last = np.searchsorted(gram, gram, side="right") - 1
-    several = group[first] != group[last]
-    low, high = (f.reduceat(runs["doc"], np.unique(first))[gram] for f in (np.minimum, np.maximum))
-    kept = whole | (several & (low < high))
+    before, after = (~whole & _meets_another(runs, np.uint64(shift)) for shift in (12, 0))
+    # Only strings that reach SIDE bytes past the gram on an equal side can be equal.
+    middle = np.maximum(runs["gram_at"].astype(np.int64) - SIDE, 0)
+    low, high = np.where(after & ~before, middle, 0), np.where(before & ~after, middle, runs["span"])
+    runs["start"] += low
+    runs["span"] = high - low
+    kept = whole | before | after
     return _found(runs[kept], whole[kept])
 
 
@@ -249,10 +276,12 @@ def repeated_places(docs: DataFrame) -> DataFrame:
                         batch, size = [], 0
             if batch:
                 yield batch
-        yield from _deal(map(_each_string, parts()), buckets)
+        yield from _deal(map(_each_string, parts()), string_buckets)
 
     runs = _compared(_keyed(docs).mapInArrow(sample, _BUCKETED), "repeated-runs")
     free_finished_shuffles(spark)
+    strings = runs.filter("NOT whole").agg(F.sum(F.col("span") + 1)).first()[0] or 0
+    string_buckets = 1 + strings // BUCKET_STRINGS
     partly = _with_places(docs, runs.filter("NOT whole"), "inner")
     strings = _compared(partly.mapInArrow(ends, _BUCKETED), "repeated-strings")
     free_finished_shuffles(spark)
