@@ -5,6 +5,7 @@ from marketbars.functions.parsing import (
     pad_code,
     parse_decimal,
     parse_iso_date,
+    parse_json_object,
 )
 from marketbars.functions.numeric import round_half_even, utc_date, null_if_nan
 
@@ -13,6 +14,7 @@ __all__ = [
     "pad_code",
     "parse_decimal",
     "parse_iso_date",
+    "parse_json_object",
     "round_half_even",
     "utc_date",
     "null_if_nan",

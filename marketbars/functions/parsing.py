@@ -46,6 +46,18 @@ def pad_code(c) -> Column:
     return F.when(F.length(t) < CODE_WIDTH, F.lpad(t, CODE_WIDTH, "0")).otherwise(t)
 
 
+def parse_json_object(c) -> Column:
+    """The JSON object in a response (JSONP unwrapped) as VARIANT; null unless the text is one value.
+
+    Spark's parser stops after the first value and ignores what follows. Put
+    into an array before a last element, any further text breaks the array or
+    takes that element's place.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), json_object_text(c), F.lit(',"end"]')))
+    last = F.try_variant_get(whole, "$[1]", "string")
+    return F.when(last == "end", F.try_variant_get(whole, "$[0]", "variant"))
+
+
 def json_object_text(c) -> Column:
     """Text from the first ``{`` to the last ``}`` (unwraps JSONP); null if none."""
     text = F.regexp_extract(_col(c), r"(?s)(\{.*\})", 1)

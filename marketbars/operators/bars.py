@@ -22,13 +22,14 @@ def normalize_bars(raw: DataFrame) -> DataFrame:
     """Type every landed row: padded code, parsed date and numbers, bad text as null.
 
     One output row per input row, repeats included; columns other than the
-    thirteen landed ones are dropped.
+    thirteen landed ones are dropped. A crawler's own file has no ``fetched_at``;
+    it is null then.
     """
     return raw.select(
         pad_code("Code").alias("ts_code"),
         parse_iso_date("Date").alias("trade_date"),
         *[parse_decimal(src).alias(dst) for src, dst in NUMBER_FIELDS.items()],
-        F.col("fetched_at"),
+        F.col("fetched_at") if "fetched_at" in raw.columns else F.lit(None).cast("timestamp").alias("fetched_at"),
     )
 
 

@@ -116,7 +116,7 @@ def fill_audit(bars: DataFrame, report: DataFrame | None = None,
     """Per fillable column: missing rate, threshold, gate and the fill outcome.
 
     Counts come from one aggregate over the cleaned rows, which still carry a
-    flag of which values were null before filling.
+    flag of which values were null before filling. Without valid bars they are 0.
     """
     report = missing_report(bars) if report is None else report
     gates = _gates(report, zero_max_pct, price_max_pct)
@@ -126,13 +126,13 @@ def fill_audit(bars: DataFrame, report: DataFrame | None = None,
         *[F.col(c).isNull().alias(f"was_null_{c}") for c in fill_cols],
     )
     filled = _bind_gates(valid, gates).select(
-        *_filled_columns(fill_cols), *[f"was_null_{c}" for c in fill_cols], GATES_COL)
-    counts = filled.groupBy(GATES_COL).agg(
+        *_filled_columns(fill_cols), *[f"was_null_{c}" for c in fill_cols])
+    counts = filled.agg(
         *[F.count_if(F.col(f"was_null_{c}") & F.col(c).isNotNull()).alias(f"filled_{c}") for c in fill_cols],
         *[F.count_if(F.col(c).isNull()).alias(f"still_{c}") for c in fill_cols],
     )
     pcts = report.select(F.struct(*[f"{c}_missing_percent" for c in fill_cols])).scalar()
-    counts = counts.select("*", pcts.alias("pcts_"))
+    counts = _bind_gates(counts, gates).select("*", pcts.alias("pcts_"))
     thresholds = {c: price_max_pct for c in PRICE_COLUMNS} | {c: zero_max_pct for c in ZERO_FILL_COLUMNS}
     rows = [
         F.struct(

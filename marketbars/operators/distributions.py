@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.operators.sqlref import statement
@@ -21,10 +21,8 @@ RETURN_BINS = 100
 KDE_POINTS = 200
 APPROX_ACCURACY = 10_000
 RETURN_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
-# Buckets per narrowing round of the exact order statistic, and the number of
-# rows in range below which the last round ranks exact values.
+# Buckets per narrowing round of the exact order statistic.
 SELECT_BUCKETS = 4096
-SELECT_FINAL_ROWS = 200_000
 
 
 def log_volume(bars: DataFrame) -> DataFrame:
@@ -111,43 +109,35 @@ def volume_kde(bars: DataFrame, points: int = KDE_POINTS, bins: int = VOLUME_BIN
     )
 
 
-def _narrow_to_rank(values: DataFrame, k: int, lo: float, hi: float) -> tuple[Column, int]:
-    """Predicate selecting a value range that holds the ``k``-th smallest ``x``.
+def _value_at_rank(values: DataFrame, k: int, lo: float, hi: float) -> tuple[float, int]:
+    """The ``k``-th smallest ``x`` and the number of rows up to and including its repeats.
 
     Each round counts the rows of the current range in :data:`SELECT_BUCKETS`
-    equal buckets (a small map-side-combined aggregate; only the bucket counts,
-    minima and maxima reach the driver), keeps the bucket holding rank ``k`` and
-    continues with that bucket's exact min and max. It stops once the range holds
-    at most :data:`SELECT_FINAL_ROWS` rows or a single value. Returns the predicate
-    and the number of rows below the range.
+    equal buckets (a map-side-combined aggregate; only the bucket counts, minima
+    and maxima reach the driver) and goes on with the bucket holding rank ``k``,
+    until that range is a single value. The smallest and largest value never
+    share a bucket, so every round narrows the range.
     """
-    predicate = F.lit(True)
-    below = 0
-    for _ in range(16):
-        if lo == hi:
-            return predicate & (F.col("x") == F.lit(lo)), below
-        bucket = _bin_of(F.col("x"), F.lit(lo), F.lit(hi), SELECT_BUCKETS)
-        hist = (values.filter(predicate).groupBy(bucket.alias("b"))
+    below, count = 0, None
+    while lo != hi or count is None:
+        inside = values.filter(F.col("x").between(lo, hi))
+        hist = (inside.groupBy(_bin_of(F.col("x"), F.lit(lo), F.lit(hi), SELECT_BUCKETS).alias("b"))
                 .agg(F.count(F.lit(1)).alias("c"), F.min("x").alias("lo"), F.max("x").alias("hi"))
                 .orderBy("b").collect())
-        if sum(r["c"] for r in hist) <= SELECT_FINAL_ROWS:
-            return predicate, below
         for r in hist:
             if below + r["c"] >= k:
-                predicate = predicate & (bucket == F.lit(r["b"]))
-                lo, hi = r["lo"], r["hi"]
+                lo, hi, count = r["lo"], r["hi"], r["c"]
                 break
             below += r["c"]
-    return predicate, below
+    return lo, below + count
 
 
 def exact_median(values: DataFrame, name: str = "median") -> DataFrame:
     """Exact median of ``x``: the middle value, or the mean of the two middle values.
 
-    The two middle ranks are located by range narrowing (see
-    :func:`_narrow_to_rank`), then ranked exactly among at most
-    :data:`SELECT_FINAL_ROWS` distinct values, so no task or driver ever holds
-    every distinct value. One row; null when there are no values.
+    The lower middle value is found by narrowing (:func:`_value_at_rank`); the
+    upper one is the same value or the next larger one. No task or driver ever
+    holds all values. One row; null when there are no values.
     """
     # The values are read once per round: checkpoint them (one column) first.
     values = reliable_checkpoint(values.select("x"))
@@ -155,16 +145,9 @@ def exact_median(values: DataFrame, name: str = "median") -> DataFrame:
     n = stats["n"]
     if n == 0:
         return values.agg(F.avg(F.lit(None).cast("double")).alias(name))
-    ranks = sorted({(n + 1) // 2, n // 2 + 1})
-    picks = None
-    for k in ranks:
-        predicate, below = _narrow_to_rank(values, k, stats["lo"], stats["hi"])
-        counts = values.filter(predicate).groupBy("x").agg(F.count(F.lit(1)).alias("c"))
-        upto = F.sum("c").over(Window.orderBy("x").rowsBetween(Window.unboundedPreceding, 0)) + F.lit(below)
-        ranked = counts.select("x", upto.alias("upto"), F.col("c"))
-        pick = ranked.filter((F.col("upto") - F.col("c") < k) & (F.col("upto") >= k)).select("x")
-        picks = pick if picks is None else picks.unionAll(pick)
-    return picks.agg(F.avg("x").alias(name))
+    low, upto = _value_at_rank(values, (n + 1) // 2, stats["lo"], stats["hi"])
+    high = F.lit(low) if upto >= n // 2 + 1 else F.min(F.when(F.col("x") > low, F.col("x")))
+    return values.agg(((F.lit(low) + high) / 2).alias(name))
 
 
 def approx_median(values: DataFrame, name: str = "median", accuracy: int = APPROX_ACCURACY) -> DataFrame:

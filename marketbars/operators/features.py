@@ -18,8 +18,6 @@ from marketbars.schema import CLEAN_BAR_COLUMNS, FEATURE_COLUMNS, bar_window, tr
 MA_PERIODS = (5, 20, 60, 120)
 VOLATILITY_ROWS = 20
 VOLUME_MA_ROWS = 5
-# Beyond this many selected symbols the key list is joined by shuffle, not broadcast.
-BROADCAST_KEYS_MAX = 100_000
 
 
 def with_daily_return(bars: DataFrame) -> DataFrame:
@@ -117,12 +115,11 @@ def top_volatile_symbols(scores: DataFrame, n: int = 10) -> DataFrame:
 def keep_symbols(bars: DataFrame, symbols: DataFrame, bound: int | None = None) -> DataFrame:
     """Every row of ``bars`` whose ts_code is in ``symbols`` (a left semi join).
 
-    The key list is broadcast only when its size is known to be at most
-    :data:`BROADCAST_KEYS_MAX` (``bound`` is the number of keys it can hold);
-    otherwise Spark's adaptive planner picks the join from measured sizes.
+    A top-N list, which holds at most ``bound`` keys, is broadcast; for other
+    lists Spark's adaptive planner picks the join from measured sizes.
     """
     keys = symbols.select("ts_code")
-    if bound is not None and bound <= BROADCAST_KEYS_MAX:
+    if bound is not None:
         keys = F.broadcast(keys)
     return bars.join(keys, "ts_code", "left_semi")
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions import json_object_text, parse_decimal, parse_iso_date
+from marketbars.functions import parse_decimal, parse_iso_date, parse_json_object
 from marketbars.operators.sqlref import statement
 from marketbars.schema import NUMBER_COLUMNS
 
@@ -30,7 +30,10 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     string ``code`` or array ``klines``), 'empty' (no lines) and 'bad_width'
     (the widest line does not have exactly 11 comma-separated fields).
     """
-    doc = F.try_parse_json(json_object_text(F.col("body")))
+    # A column of its own, read by every check below: the text is parsed once.
+    payloads = payloads.select("payload_id", "request_code", "fetched_at", "http_status", "body",
+                               parse_json_object(F.col("body")).alias("doc_"))
+    doc = F.col("doc_")
     data = F.try_variant_get(doc, "$.data", "variant")
     code_v = F.try_variant_get(doc, "$.data.code", "variant")
     klines = F.try_variant_get(doc, "$.data.klines", "array<string>")

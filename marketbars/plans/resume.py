@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.operators.features import BROADCAST_KEYS_MAX
 from marketbars.operators.merge import bar_candidates, merge_candidates, payload_candidates
 from marketbars.operators.payloads import decode_bar_payloads
 from marketbars.schema import TYPED_BAR_COLUMNS
@@ -30,14 +29,18 @@ def resume_payload_merge(spark: SparkSession, bars: DataFrame, payloads: DataFra
                          chunk_payloads: int = CHUNK_PAYLOADS, max_chunks: int | None = None) -> DataFrame:
     """Apply every response not yet applied to the bar table at ``table_root``.
 
-    ``bars`` seeds the table on the first run only. ``max_chunks`` stops after
+    ``bars`` is merged on every run, so bars that landed since the last one
+    enter the table; merging the same bars again changes nothing. ``max_chunks`` stops after
     that many chunks (as a stop would); calling again resumes. Returns the
     merged table with its ``source`` column.
     """
     table = VersionedTable(spark, table_root)
+    landed = bar_candidates(bars)
     if table.current() is None:
-        seed = merge_candidates(bar_candidates(bars)).drop("had_bar_")
-        table.commit({BARS: seed, APPLIED: payloads.select("payload_id").limit(0)})
+        table.commit({BARS: merge_candidates(landed).drop("had_bar_"), APPLIED: payloads.select("payload_id").limit(0)})
+    else:
+        merged = merge_candidates(table.read(BARS).unionByName(landed)).drop("had_bar_")
+        table.commit({BARS: merged, APPLIED: table.read(APPLIED)})
     done = 0
     while max_chunks is None or done < max_chunks:
         applied = table.read(APPLIED)
@@ -46,8 +49,7 @@ def resume_payload_merge(spark: SparkSession, bars: DataFrame, payloads: DataFra
         if chunk_ids.isEmpty():
             break
         chunk_ids = reliable_checkpoint(chunk_ids)
-        ids = F.broadcast(chunk_ids) if chunk_payloads <= BROADCAST_KEYS_MAX else chunk_ids
-        chunk = payloads.join(ids, "payload_id", "left_semi")
+        chunk = payloads.join(chunk_ids, "payload_id", "left_semi")
         merged = merge_candidates(
             table.read(BARS).unionByName(payload_candidates(decode_bar_payloads(chunk)))).drop("had_bar_")
         table.commit({BARS: merged, APPLIED: applied.unionByName(chunk_ids)})

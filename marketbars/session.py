@@ -3,8 +3,7 @@
 Jobs that write intermediate or output tables put them under the folder the
 cluster names in ``spark.checkpoint.dir`` (shared storage such as HDFS or an
 object store), so any executor can read them and lost executors do not lose
-them. A folder is only created here when the session names none, which is the
-case in local test sessions.
+them. A folder is only created here when a local session names none.
 """
 
 from __future__ import annotations
@@ -22,8 +21,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set locally if unset."""
     root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="marketbars-ckpt-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all machines of the cluster share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketbars-ckpt-"))
+        root = spark.sparkContext.getCheckpointDir()
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

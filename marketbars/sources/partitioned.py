@@ -1,9 +1,10 @@
-"""Parquet tables partitioned by trade month, updated one month at a time.
+"""Bar tables partitioned by trade month, updated one month at a time.
 
 Bar updates land mostly on recent days, with occasional backfills, so a batch of
-updates touches few months. Merging reads only the touched months (partition
-pruning), and the result replaces only those months (dynamic partition
-overwrite); untouched months are never rewritten.
+updates touches few months. Merging reads only those months and writes them to a
+new numbered folder, which counts once its marker is there; the newest folder
+that holds a month has its rows. No file is ever replaced, so a job that stops
+at any point leaves the table as it was before the batch.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.session import reliable_checkpoint
 from marketbars.sources import fs
+from marketbars.sources.versioned import VersionedTable
 
 MONTH = "month_"
 
@@ -22,27 +23,32 @@ def month_of(day: Column) -> Column:
     return F.concat(F.lit("m"), F.date_format(day, "yyyyMM"))
 
 
+def _month_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """For each month the folder with its current rows."""
+    table, current = VersionedTable(spark, path), {}
+    for version in table.versions():
+        folder = table.version_dir(version)
+        current |= {name.partition("=")[2]: f"{folder}/{name}" for name in fs.sub_dirs(spark, folder) if name.startswith(f"{MONTH}=")}
+    return current
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    return fs.exists(spark, path)
+    """Whether the table holds any month."""
+    return bool(_month_folders(spark, path))
 
 
-def read_months(spark: SparkSession, path: str, months: list[str]) -> DataFrame | None:
-    """Rows of the given month partitions, or None when the table does not exist yet."""
-    if not exists(spark, path):
-        return None
-    return spark.read.parquet(path).filter(F.col(MONTH).isin(months))
+def read_months(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame | None:
+    """Rows of the given months (default: all), or None when the table holds none of them."""
+    current = _month_folders(spark, path)
+    folders = [folder for month, folder in current.items() if months is None or month in months]
+    return spark.read.parquet(*folders) if folders else None
 
 
 def read_all(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(MONTH)
+    return read_months(spark, path)
 
 
 def replace_months(df: DataFrame, path: str) -> None:
-    """Replace the month partitions present in ``df`` (which must carry ``month_``).
-
-    The rows are checkpointed to shared storage first, so the write never reads
-    the partitions it replaces and a lost executor does not re-run the merge.
-    """
-    staged = reliable_checkpoint(df)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH).parquet(path))
+    """Replace the months present in ``df`` (which must carry ``month_``)."""
+    table = VersionedTable(df.sparkSession, path)
+    table.write_next(lambda folder: df.write.mode("overwrite").partitionBy(MONTH).parquet(folder))

@@ -10,6 +10,8 @@ the next one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.sources import fs
@@ -25,7 +27,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _version_dir(self, n: int) -> str:
+    def version_dir(self, n: int) -> str:
         return f"{self.root}/{PREFIX}{n:010d}"
 
     def _all_version_numbers(self) -> list[int]:
@@ -35,7 +37,7 @@ class VersionedTable:
     def versions(self) -> list[int]:
         """Committed version numbers, ascending."""
         return [n for n in self._all_version_numbers()
-                if fs.exists(self.spark, f"{self._version_dir(n)}/{MARKER}")]
+                if fs.exists(self.spark, f"{self.version_dir(n)}/{MARKER}")]
 
     def current(self) -> int | None:
         versions = self.versions()
@@ -46,14 +48,21 @@ class VersionedTable:
         version = self.current() if version is None else version
         if version is None:
             return None
-        return self.spark.read.parquet(f"{self._version_dir(version)}/{part}")
+        return self.spark.read.parquet(f"{self.version_dir(version)}/{part}")
 
     def commit(self, parts: dict[str, DataFrame]) -> int:
         """Write every part as the next version, then mark it committed."""
+        def write(base: str) -> None:
+            for name, df in parts.items():
+                df.write.mode("overwrite").parquet(f"{base}/{name}")
+
+        return self.write_next(write)
+
+    def write_next(self, write: Callable[[str], None]) -> int:
+        """Let ``write`` fill the next version's folder, then mark it committed."""
         numbers = self._all_version_numbers()
         n = (numbers[-1] + 1) if numbers else 1
-        base = self._version_dir(n)
-        for name, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{base}/{name}")
+        base = self.version_dir(n)
+        write(base)
         fs.touch(self.spark, f"{base}/{MARKER}")
         return n

@@ -4,12 +4,15 @@ The longest lookback of any feature is 120 rows (ma120), so a symbol's last
 120 bars are all the state a step needs. A step unions that state with the new
 bars, computes the features with the same window operator as the full-history
 job, keeps only the new rows and carries the last 120 bars forward. New rows
-therefore equal what the full history would give, history is never recomputed,
-and rows written by earlier steps are never touched.
+therefore equal what the full history would give, history is not recomputed, and
+rows written by earlier steps are not touched.
 """
 
 from __future__ import annotations
 
+import uuid
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,29 +49,42 @@ def step_key(period: str):
     return F.date_format("trade_date", "yyyy")
 
 
+def _digest(bars: DataFrame) -> tuple[int, int]:
+    """Number of rows and sum of their hashes: equal for equal rows in any order, and additive."""
+    row = bars.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*CLEAN_BAR_COLUMNS).cast("decimal(38,0)"))).first()
+    return row[0], int(row[1] or 0)
+
+
 def run_incremental(spark: SparkSession, clean: DataFrame, out_root: str, period: str = "day",
                     max_steps: int | None = None) -> DataFrame:
-    """Feed ``clean`` through :func:`advance` in ascending steps of ``period``.
+    """Feed the days of ``clean`` not yet processed through :func:`advance`, in steps of ``period``.
 
-    Step rows are written to ``<out_root>/features/step=<key>``; the state and
-    the last finished step are committed together after each step, so a rerun
-    continues after the last committed step. Returns all feature rows written.
+    The state, the last processed day and a digest of all processed bars are
+    committed together after each step, so a rerun continues after the last
+    committed day. When bars up to that day were added or revised since, their
+    features and later ones may change: the table is then built anew beside the
+    old one. Returns all feature rows.
     """
     table = VersionedTable(spark, f"{out_root}/state")
-    keyed = clean.withColumn("step_", step_key(period))
-    steps = [r[0] for r in keyed.select("step_").distinct().orderBy("step_").collect()]
     progress = table.read(PROGRESS)
-    last = progress.first()[0] if progress is not None else None
-    done = 0
-    for key in steps:
-        if last is not None and key <= last:
-            continue
-        if max_steps is not None and done >= max_steps:
-            break
-        rows, next_state = advance(table.read(STATE), keyed.filter(F.col("step_") == key))
-        rows.write.mode("overwrite").parquet(f"{out_root}/features/step={key}")
-        table.commit({STATE: next_state, PROGRESS: spark.range(1).select(F.lit(key).alias("last_step"))})
-        done += 1
-    if not steps and table.current() is None:
-        return spark.createDataFrame([], bar_features(clean).schema)
-    return spark.read.parquet(f"{out_root}/features").select(*FEATURE_BAR_COLUMNS)
+    at = progress.first() if progress is not None else None
+    if at is not None and _digest(clean.filter(F.col("trade_date") <= at["last_day"])) != (at["n_rows"], int(at["digest"])):
+        at = None
+    run = at["run"] if at else uuid.uuid4().hex[:12]
+    step, n_rows, digest = (at["step"], at["n_rows"], int(at["digest"])) if at else (0, 0, 0)
+    state = table.read(STATE) if at else None
+    todo = (clean if at is None else clean.filter(F.col("trade_date") > at["last_day"])).withColumn("step_", step_key(period))
+    steps = todo.groupBy("step_").agg(F.max("trade_date").alias("last_day")).orderBy("step_").collect()
+    for key, last_day in steps[:max_steps]:
+        new_bars = todo.filter(F.col("step_") == key)
+        rows, next_state = advance(state, new_bars)
+        rows.write.mode("overwrite").parquet(f"{out_root}/features/{run}/step={step}")
+        added = _digest(new_bars)
+        step, n_rows, digest = step + 1, n_rows + added[0], digest + added[1]
+        done = spark.createDataFrame([(run, step, last_day, n_rows, Decimal(digest))],
+                                     "run string, step int, last_day date, n_rows bigint, digest decimal(38,0)")
+        table.commit({STATE: next_state, PROGRESS: done})
+        state = table.read(STATE)
+    if not step:
+        return spark.createDataFrame([], bar_features(clean).schema).select(*FEATURE_BAR_COLUMNS)
+    return spark.read.parquet(*[f"{out_root}/features/{run}/step={i}" for i in range(step)]).select(*FEATURE_BAR_COLUMNS)

@@ -45,8 +45,7 @@ def test_histogram_edge_cases(spark):
 def test_exact_median_small_and_narrowed(spark, monkeypatch):
     vals = spark.createDataFrame([(1.0,), (2.0,), (None,), (4.0,), (9.0,)], "x double").filter("x is not null")
     assert distributions.exact_median(vals).first()[0] == 3.0
-    # Force the narrowing rounds with a tiny final size, against NumPy.
-    monkeypatch.setattr(distributions, "SELECT_FINAL_ROWS", 50)
+    # Few buckets make for many narrowing rounds; compared with NumPy.
     monkeypatch.setattr(distributions, "SELECT_BUCKETS", 8)
     rng = np.random.default_rng(7)
     data = np.concatenate([rng.integers(-5, 3000, 1500), np.full(400, 17), [1e9, -1e9]]).astype(float)
