@@ -24,10 +24,10 @@ from marketbars.llm.training import labelled_texts
 from marketbars.llm.wordhash import mixed, text_batches
 
 SAMPLE = 3_000
-SIZES = (4, 5)
+SIZES = (4, 8)
 BITS = 20
 LEAST_RATIO = 1.0
-LEAST_TEXTS = 5
+LEAST_TEXTS = 3
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 
