@@ -107,14 +107,16 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int)
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             coded = [encode_ranks(shared.value[_plain_ids(i, n)])
-                     for n, i in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+                     for n, i in zip(batch.column("n_tokens").to_pylist(), batch.column("ids").to_pylist())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([c for c, _ in coded], pa.binary()), pa.array([d for _, d in coded], pa.binary())],
-                ["doc_id", "n_tokens", "control", "data"])
+                [*(batch.column(c) for c in ("doc_id", "place", "n_tokens")),
+                 pa.array([c for c, _ in coded], pa.binary()), pa.array([d for _, d in coded], pa.binary())],
+                ["doc_id", "place", "n_tokens", "control", "data"])
 
-    (encoded.mapInArrow(code, "doc_id long, n_tokens long, control binary, data binary")
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # Sorting by range reads its input twice, so the coding comes after it.
+    (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .withColumn("place", F.monotonically_increasing_id())
+     .mapInArrow(code, "doc_id long, place long, n_tokens long, control binary, data binary")
      .write.option("compression", "zstd").parquet(f"{path}/documents"))
 
 
