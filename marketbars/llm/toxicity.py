@@ -24,10 +24,11 @@ from marketbars.llm.training import labelled_texts
 from marketbars.llm.wordhash import mixed, text_batches
 
 SAMPLE = 3_000
-SIZES = (4, 8)
+SIZES = (5, 7)
 BITS = 20
-LEAST_RATIO = 1.0
+LEAST_RATIO = 1.5
 LEAST_TEXTS = 3
+_BLOCK = 1 << 19
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 
@@ -78,14 +79,16 @@ def fit(texts: list[str | None], toxic: np.ndarray, steps: int = 80, penalty: fl
     toxic = np.asarray(toxic, dtype=float)
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel(np.zeros(1 << BITS), -np.inf)
-    found = [(row + first, number) for first, part in text_batches(texts) for row, number in [_features(part)]]
-    row, number = (np.concatenate(x) for x in zip(*found))
-    with_toxic = np.bincount(number, toxic[row], minlength=1 << BITS)
-    count = np.bincount(number, minlength=1 << BITS)
+    # N-grams are taken from the texts twice, so that only those that count are ever held for all texts.
+    with_toxic, count = np.zeros(1 << BITS), np.zeros(1 << BITS, dtype=np.int64)
+    for first, part in text_batches(texts, _BLOCK):
+        row, number = _features(part)
+        with_toxic += np.bincount(number, toxic[first + row], minlength=1 << BITS)
+        count += np.bincount(number, minlength=1 << BITS)
     ratio = np.log((with_toxic + 1) / (toxic.sum() + 2)) - np.log((count - with_toxic + 1) / ((1 - toxic).sum() + 2))
     ratio[(np.abs(ratio) < LEAST_RATIO) | (count < LEAST_TEXTS)] = 0
-    keep = ratio[number] != 0
-    row, number = row[keep], number[keep]
+    found = [(row + first, number) for first, part in text_batches(texts, _BLOCK) for row, number in [_features(part, ratio != 0)]]
+    row, number = (np.concatenate(x) for x in zip(*found))
     used, column = np.unique(number, return_inverse=True)
     value = ratio[used]
 
