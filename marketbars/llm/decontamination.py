@@ -1,10 +1,10 @@
 """Training documents that contain benchmark items, also edited or paraphrased.
 
-Seeds are word n-grams of the items that are rare in the corpus: those found in
-at most ``COMMON`` of the documents, and always the rarer half of each item's,
-so that an item copied everywhere keeps its seeds. A document that shares a seed
-is aligned with the item around the seed (Smith-Waterman over words), which
-bridges changed, added and dropped words.
+Seeds are all word n-grams of the items, however common. A document that shares
+a seed is aligned with the item around every shared seed (Smith-Waterman over
+words), which bridges changed, added and dropped words. Where too few of the
+item's words stand near the seeds to reach the least score, the alignment is
+spared; this is what keeps common seeds cheap.
 
 Each pass over the documents compares them with a block of items of fixed size,
 so what every task holds is bounded. Null and empty texts, and items without
@@ -26,7 +26,6 @@ from marketbars.llm.common import drop_documents
 from marketbars.llm.wordhash import ngram_hashes, text_batches, word_hashes
 
 SEED_WORDS = 5
-COMMON = 0.001
 ITEMS_AT_ONCE = 20_000
 #: Least alignment score, as a share of what the whole item would score against itself.
 LEAST_SCORE = 0.5
@@ -46,15 +45,6 @@ class _Items:
         self.grams = np.sort(np.array(grams, dtype=kinds), order=["hash", "item", "at"])
         self.sizes = np.unique(self.grams["n"]).tolist()
 
-    def keep_rare(self, counts: dict[int, int], documents: int) -> None:
-        count = np.array([counts.get(h, 0) for h in self.grams["hash"].tolist()], dtype=np.int64)
-        order = np.lexsort((count, self.grams["item"]))
-        item = self.grams["item"][order]
-        nth = np.arange(len(item)) - np.searchsorted(item, item)
-        half = np.empty(len(item), dtype=bool)
-        half[order] = 2 * nth < np.bincount(item, minlength=1)[item]
-        self.grams = self.grams[half | (count <= COMMON * documents)]
-
 
 def _found(items: _Items, words: np.ndarray, n: int) -> np.ndarray:
     """Positions in ``words`` where an n-gram of the items starts."""
@@ -85,30 +75,6 @@ def align(region: np.ndarray, item: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _count_seeds(docs: DataFrame, items: _Items) -> tuple[dict[int, int], int]:
-    """In how many documents each n-gram of the items stands, and the number of documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, rows = {}, 0
-        for batch in batches:
-            rows += len(batch)
-            for _, words, bounds in _text_words(batch):
-                for n in shared.value.sizes:
-                    at = _found(shared.value, words, n)
-                    row = np.searchsorted(bounds, at, side="right") - 1
-                    inside = at + n <= bounds[row + 1]
-                    pairs = np.unique(np.stack([row[inside].astype(np.uint64), ngram_hashes(words, n)[at[inside]]]), axis=1)
-                    for h in pairs[1].tolist():
-                        found[h] = found.get(h, 0) + 1
-        hashes = np.array([*found, 0], dtype=np.uint64).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array([*found.values(), rows], pa.int64())], ["hash", "n"])
-
-    total = docs.select("text").mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    counts = {r["hash"] % 2**64: r["n"] for r in total.collect()}  # the block's n-grams at most
-    return counts, counts.pop(0, 0)
-
-
 _HITS = "doc_id long, item_id long, score double, first_word long, n_words long"
 
 
@@ -137,17 +103,30 @@ def _matches(docs: DataFrame, items: _Items, least_score: float) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, _HITS)
 
 
+def _stretches(bounds, row, at, seed, sizes) -> Iterator[tuple[int, int, int, int]]:
+    """Row, item and bounds of every stretch of text where copies of an item around its seeds can lie."""
+    item, start = seed["item"], at - seed["at"]
+    size = sizes[item]
+    low, high = np.maximum(bounds[row], start - size // 2), np.minimum(bounds[row + 1], start + 2 * size)
+    order = np.lexsort((low, item, row))
+    row, item, low, high = row[order], item[order], low[order], high[order]
+    # Each row and item gets positions of its own, past those of the pair before it.
+    shift = np.cumsum((np.diff(row, prepend=row[:1]) != 0) | (np.diff(item, prepend=item[:1]) != 0)) * (bounds[-1] + 1)
+    reach = np.maximum.accumulate(high + shift)
+    first = np.flatnonzero(np.concatenate([[True], (low + shift)[1:] > reach[:-1]])[: len(row)])
+    last = np.append(first[1:], len(row))[: len(first)] - 1
+    return zip(row[first].tolist(), item[first].tolist(), low[first].tolist(), (reach - shift)[last].tolist())
+
+
 def _aligned(words, bounds, row, at, seed, items, least_score, ids, first) -> list[tuple]:
     """Align each document and item once for every stretch of the text where their seeds lie."""
     best: dict[tuple[int, int], tuple] = {}
-    done: dict[tuple[int, int], int] = {}
-    for r, p, item, q in sorted(zip(row.tolist(), at.tolist(), seed["item"].tolist(), seed["at"].tolist())):
-        size = len(items.words[item])
-        if p < done.get((r, item), 0):
+    for r, item, low, high in _stretches(bounds, row, at, seed, np.array([len(w) for w in items.words])):
+        region, sought = words[low:high], items.words[item]
+        size = len(sought)
+        if np.isin(sought, region).sum() / size < least_score:  # the score if all these words were in order
             continue
-        low, high = max(bounds[r], p - q - size // 2), min(bounds[r + 1], p - q + 2 * size)
-        done[r, item] = p - q + size  # the next seeds of the same copy
-        score, end = align(words[low:high], items.words[item])
+        score, end = align(region, sought)
         share = score / (MATCH * size)
         if share >= least_score and share > best.get((r, item), (0,))[0]:
             start = max(low, low + end - size)
@@ -164,9 +143,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEA
     rows = benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator()
     blocks = []
     while block := [tuple(r) for r in islice(rows, ITEMS_AT_ONCE)]:
-        items = _Items(block)
-        items.keep_rare(*_count_seeds(docs, items))
-        blocks.append(_matches(docs, items, least_score))
+        blocks.append(_matches(docs, _Items(block), least_score))
     if not blocks:
         return docs.sparkSession.createDataFrame([], _HITS)
     return reduce(DataFrame.unionByName, blocks)

@@ -183,6 +183,16 @@ def test_edited_benchmark_items_are_found(spark, empty):
     assert decontamination.contaminated(empty, benchmark).count() == decontamination.contaminated(made, benchmark.limit(0)).count() == 0
 
 
+def test_edited_item_is_found_when_most_of_its_seeds_are_gone(spark):
+    item = [f"term{i}" for i in range(20)]
+    edited = [*item[:5], "changed", *item[6:12], "changed", *item[13:]]
+    far = f"{' '.join(item[:5])} {'filler ' * 100}"  # a seed alone, far from the copy
+    rows = [(i, t, None, None, None, None) for i, t in enumerate([" ".join(edited)] * 3 + [far + " ".join(edited), far])]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: (r.score, r.first_word) for r in decontamination.contaminated(spark.createDataFrame(rows, SCHEMA), benchmark).collect()}
+    assert got == {0: (0.85, 0), 1: (0.85, 0), 2: (0.85, 0), 3: (0.85, 105)}
+
+
 def test_classifiers_on_held_out_labels(small_dir):
     folder = small_dir.replace("sf0.001", "sf0.1")
     rows = duckdb.sql(f"SELECT doc_id, text, quality, toxic FROM '{folder}/documents.parquet' JOIN '{folder}/labels.parquet' USING (doc_id)"
