@@ -1,12 +1,12 @@
-"""Runs of lines that repeat earlier ones, found by winnowing.
+"""Runs of lines that stand earlier in the corpus, however few lines they have.
 
-Over the hashes of a document's lines slides a window of ``RUN`` lines; the line
-with the smallest hash in a window is selected as fingerprint. Equal windows
-select equal lines, so any repeated run of ``RUN`` lines is certain to share a
-fingerprint, and most lines are never shuffled. Positions with the same
-fingerprint are joined, the match is extended to the lines before and after it,
-and of equal runs all but the earliest are deleted. A line of ``LONG`` words or
-more is a run by itself.
+A run is as many lines in a row as agree with an earlier place. It is deleted
+when it has ``LEAST_WORDS`` words or more; shorter ones, such as a lone brace or
+"Yes.", repeat by chance. A run needs no pairing of places to be found: it has
+enough words exactly if its lines are covered by repeated windows that have just
+enough, and those are at most ``LEAST_WORDS`` lines long. So every line is hashed
+by itself, or with its neighbours where it is too short, and of equal windows all
+but the earliest are deleted.
 
 Earlier means a smaller ``doc_id``, or the same document further up. Blank lines
 are skipped when runs are compared and always stay. Null texts count as empty,
@@ -16,6 +16,7 @@ document: they have equal results.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,42 +27,49 @@ from pyspark.sql import functions as F
 
 from marketbars.llm.common import MISSING_ID, staged, whole_text
 
-RUN = 3
-LONG = 50
+LEAST_WORDS = 3
+
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words: each character counts as one.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
 
 
 def _lines(text: str) -> list[str]:
     return [line for line in text.split("\n") if line.strip()]
 
 
+def _n_words(line: str) -> int:
+    """The number of words, counted up to ``LEAST_WORDS``."""
+    n = len(line.split(None, LEAST_WORDS)[:LEAST_WORDS])
+    return n if n == LEAST_WORDS or line.isascii() else min(max(n, len(_UNSPACED.findall(line))), LEAST_WORDS)
+
+
 def _mixed(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     return h ^ (h >> np.uint64(29))
 
 
-def _select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each selected line with the runs around it that selected it."""
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of lines that have just enough words: without their first or last line they have too few."""
     for batch in batches:
         texts = [_lines(t.as_py()) for t in batch.column("text")]
         sizes = np.array([len(t) for t in texts], dtype=np.int64)
         lines = np.array([xxhash.xxh64_intdigest(line) for t in texts for line in t], dtype=np.uint64)
+        words = np.concatenate([[0], np.cumsum([_n_words(line) for t in texts for line in t], dtype=np.int64)])
         row = np.repeat(np.arange(len(texts)), sizes)
         number = np.arange(len(lines)) - (np.cumsum(sizes) - sizes)[row]
-        n = max(len(lines) - RUN + 1, 0)
-        window = np.stack([lines[i: i + n] for i in range(RUN)])
-        whole = np.flatnonzero(number[:n] + RUN <= sizes[row[:n]])
-        run = np.zeros(n, dtype=np.uint64)
-        for part in window:
-            run = _mixed(run + part)
-        chosen = (np.arange(n) + window.argmin(axis=0))[whole]
-        long = np.flatnonzero([len(line) >= 2 * LONG - 1 and len(line.split()) >= LONG for t in texts for line in t]).astype(np.int64)
-        start = np.concatenate([whole, long])
+        run, found = np.zeros(len(lines), dtype=np.uint64), []
+        for size in range(1, min(LEAST_WORDS, len(lines)) + 1):
+            n = len(lines) - size + 1
+            run = _mixed(run[:n] + lines[size - 1:])
+            low, high = words[:n], words[size:]
+            least = (high - low >= LEAST_WORDS) & ((high - words[1: n + 1] < LEAST_WORDS) | (words[size - 1: -1] - low < LEAST_WORDS))
+            at = np.flatnonzero(least & (number[:n] + size <= sizes[row[:n]]))
+            found.append((at, run[at], np.full(len(at), size)))
+        start, run, size = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 3
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc").take(pa.array(row[start])), batch.column("hash").take(pa.array(row[start])),
-             pa.array(lines[np.concatenate([chosen, long])].view(np.int64)),
-             pa.array(np.concatenate([run[whole], _mixed(lines[long])]).view(np.int64)),
-             pa.array(number[start].astype(np.int32)), pa.array(np.repeat([RUN, 1], [len(whole), len(long)]).astype(np.int32))],
-            ["doc", "hash", "line", "run", "start", "size"])
+             pa.array(run.view(np.int64)), pa.array(number[start].astype(np.int32)), pa.array(size.astype(np.int32))],
+            ["doc", "hash", "run", "start", "size"])
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -71,12 +79,12 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """Runs of lines that stand earlier too: ``doc``, ``hash`` of its text, ``start`` and ``size`` in lines."""
-    runs = staged(_keyed(docs).mapInArrow(_select, "doc long, hash long, line long, run long, start int, size int"), "line-runs")
+    """Lines that stand earlier too: ``doc``, ``hash`` of its text, ``start`` and ``size`` in lines. Places may overlap."""
+    runs = staged(_keyed(docs).mapInArrow(_windows, "doc long, hash long, run long, start int, size int"), "line-runs")
     place = F.struct("doc", "hash", "start")
-    earliest = runs.groupBy("line", "run").agg(F.min(place).alias("low"), F.max(place).alias("high")).filter("low < high")
-    return (runs.join(earliest, ["line", "run"]).filter(place > F.col("low"))
-            .select("doc", "hash", "start", "size").distinct())
+    # Staged, so that Spark can split the join where one line is very common.
+    earliest = staged(runs.groupBy("run").agg(F.min(place).alias("low"), F.max(place).alias("high")).filter("low < high").drop("high"), "first-lines")
+    return runs.join(earliest, "run").filter(place > F.col("low")).select("doc", "hash", "start", "size").distinct()
 
 
 def _without(text: str, starts: list[int] | None, sizes: list[int] | None) -> tuple[int, int, str]:

@@ -167,6 +167,32 @@ def test_repeated_lines_go(spark, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_repeated_runs_of_any_number_of_lines_go(spark):
+    half = " ".join(["half"] * 30)
+    texts = [f"{half}\n{half} more\nend", f"new\n{half}\n{half} more\nother", "two whole\nlines here", "two whole\nlines here",
+             "first of all\nown text", "before\nfirst of all\nafter", "yes\nno way", "yes\nso\nno way", "版权所有\n甲", "乙\n版权所有"]
+    rows = [(i, t, None, None, None, None) for i, t in enumerate(texts)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == dict(enumerate(texts)) | {0: f"{half}\n{half} more\nend", 1: "new\nother", 3: "", 5: "before\nafter", 9: "乙"}
+
+
+def test_repeated_lines_equal_brute_force(spark):
+    rng = random.Random(8)
+    texts = [[rng.choice(["a", "b", "c d", "e", "f g h"]) for _ in range(rng.randint(0, 9))] for _ in range(60)]
+    want = {}
+    for i, lines in enumerate(texts):
+        gone = set()
+        for end in range(1, len(lines) + 1):
+            for start in range(end):
+                run = tuple(lines[start:end])
+                places = [(k, s) for k in range(i + 1) for s in range(len(texts[k]) - len(run) + 1) if (k, s) < (i, start)]
+                if len(" ".join(run).split()) >= 3 and any(tuple(texts[k][s: s + len(run)]) == run for k, s in places):
+                    gone |= set(range(start, end))
+        want[i] = "\n".join(line for n, line in enumerate(lines) if n not in gone)
+    rows = [(i, "\n".join(lines), None, None, None, None) for i, lines in enumerate(texts)]
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()} == want
+
+
 def test_edited_benchmark_items_are_found(spark, empty):
     rng = random.Random(5)
     names = [f"term{i}" for i in range(3000)]
