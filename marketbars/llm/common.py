@@ -41,20 +41,24 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is in ``kept``, with all their columns. Null ids equal each other."""
-    return _by_id(docs, kept, "left_semi")
+    """Rows of ``docs`` whose ``doc_id`` is in ``kept``, with all their columns. Null ids equal each other.
 
+    The row travels as one value, so its column names cannot clash with others.
+    """
+    rows = docs.select(F.coalesce("doc_id", F.lit(MISSING_ID)).alias("id"), F.struct(*_all(docs)).alias("row"))
+    ids = kept.select(F.coalesce("doc_id", F.lit(MISSING_ID)).alias("id")).distinct()
+    return rows.join(ids, "id", "left_semi").select("row.*")
 
-def drop_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is not in ``dropped``, with all their columns. Null ids equal each other."""
-    return _by_id(docs, dropped, "left_anti")
 
+def drop_documents(docs: DataFrame, dropped: DataFrame, digest: Column) -> DataFrame:
+    """Rows of ``docs`` whose (doc_id, digest) pair is not in ``dropped``, with all their columns.
 
-def _by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    """The row travels as one value, so its column names cannot clash with others."""
-    rows = docs.select(F.coalesce("doc_id", F.lit(MISSING_ID)).alias("id"), F.struct(*_all(docs)).alias("row"))
-    ids = listed.select(F.coalesce("doc_id", F.lit(MISSING_ID)).alias("id")).distinct()
-    return rows.join(ids, "id", how).select("row.*")
+    The digest tells apart texts that share an id or have none.
+    """
+    rows = docs.select(F.coalesce("doc_id", F.lit(MISSING_ID)).alias("id"), digest.alias("digest"),
+                       F.struct(*_all(docs)).alias("row"))
+    ids = dropped.select(F.coalesce("doc_id", F.lit(MISSING_ID)).alias("id"), "digest").distinct()
+    return rows.join(ids, ["id", "digest"], "left_anti").select("row.*")
 
 
 def first_of_each(docs: DataFrame, kept: DataFrame, digest: Column) -> DataFrame:

@@ -19,7 +19,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm.common import drop_documents
@@ -75,7 +75,11 @@ def align(region: np.ndarray, item: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-_HITS = "doc_id long, item_id long, score double, first_word long, n_words long"
+def _digest() -> Column:
+    return F.xxhash64("text")
+
+
+_HITS = "doc_id long, digest long, item_id long, score double, first_word long, n_words long"
 
 
 def _matches(docs: DataFrame, items: _Items, least_score: float) -> DataFrame:
@@ -84,7 +88,7 @@ def _matches(docs: DataFrame, items: _Items, least_score: float) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
         for batch in batches:
-            ids, out = batch.column("doc_id").to_pylist(), []
+            ids, out = list(zip(batch.column("doc_id").to_pylist(), batch.column("digest").to_pylist())), []
             for first, words, bounds in _text_words(batch):
                 for n in items.sizes:
                     at = _found(items, words, n)
@@ -95,12 +99,12 @@ def _matches(docs: DataFrame, items: _Items, least_score: float) -> DataFrame:
                     row = np.searchsorted(bounds, at[which], side="right") - 1
                     good = (seed["n"] == n) & (at[which] + n <= bounds[row + 1])
                     out += _aligned(words, bounds, row[good], at[which][good], seed[good], items, least_score, ids, first)
-            columns = list(zip(*out)) or [[]] * 5
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
+            columns = list(zip(*out)) or [[]] * 6
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["doc_id", "item_id", "score", "first_word", "n_words"])
+                                             ["doc_id", "digest", "item_id", "score", "first_word", "n_words"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, _HITS)
+    return docs.select(F.col("doc_id").cast("long"), "text", _digest().alias("digest")).mapInArrow(search, _HITS)
 
 
 def _stretches(bounds, row, at, seed, sizes) -> Iterator[tuple[int, int, int, int]]:
@@ -131,7 +135,7 @@ def _aligned(words, bounds, row, at, seed, items, least_score, ids, first) -> li
         if share >= least_score and share > best.get((r, item), (0,))[0]:
             start = max(low, low + end - size)
             best[r, item] = share, int(start - bounds[r]), int(low + end - start)
-    return [(ids[first + r], None if items.ids[item] < 0 else int(items.ids[item]), *found) for (r, item), found in best.items()]
+    return [(*ids[first + r], None if items.ids[item] < 0 else int(items.ids[item]), *found) for (r, item), found in best.items()]
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
@@ -140,6 +144,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEA
     Returns ``doc_id``, ``item_id``, ``score`` (share of the item's own score,
     up to 1) and where it stands: ``first_word`` and ``n_words``.
     """
+    return _contaminated(docs, benchmark, least_score).drop("digest")
+
+
+def _contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float) -> DataFrame:
+    """The pairs with the digest of the document's text."""
     rows = benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator()
     blocks = []
     while block := [tuple(r) for r in islice(rows, ITEMS_AT_ONCE)]:
@@ -151,4 +160,4 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEA
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, with all their columns."""
-    return drop_documents(docs, contaminated(docs, benchmark))
+    return drop_documents(docs, _contaminated(docs, benchmark, LEAST_SCORE), _digest())

@@ -219,6 +219,14 @@ def test_edited_item_is_found_when_most_of_its_seeds_are_gone(spark):
     assert got == {0: (0.85, 0), 1: (0.85, 0), 2: (0.85, 0), 3: (0.85, 105)}
 
 
+def test_clean_documents_stay_beside_a_contaminated_one_with_their_id(spark):
+    item = " ".join(f"term{i}" for i in range(20))
+    rows = [(i, t, None, None, None, None) for i in (None, 4) for t in (item, "a clean text", None)]
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = decontamination.clean_documents(spark.createDataFrame(rows, SCHEMA), benchmark).collect()
+    assert {(r.doc_id, r.text) for r in got} == {(None, "a clean text"), (None, None), (4, "a clean text"), (4, None)}
+
+
 def test_classifiers_on_held_out_labels(small_dir):
     folder = small_dir.replace("sf0.001", "sf0.1")
     rows = duckdb.sql(f"SELECT doc_id, text, quality, toxic FROM '{folder}/documents.parquet' JOIN '{folder}/labels.parquet' USING (doc_id)"
