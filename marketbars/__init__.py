@@ -12,4 +12,4 @@ __all__ = ["functions", "sources", "operators", "plans", "streaming"]
 
 # Part of every stable output folder: bump it when a job's logic or state
 # layout changes, so streams never resume from checkpoints of older logic.
-__version__ = "0.1.0"
+__version__ = "0.2.0"
