@@ -6,7 +6,9 @@ and never leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Plain decimal text: optional sign, digits, optional point and fraction,
@@ -28,10 +30,16 @@ def parse_decimal(c) -> Column:
     """Trimmed plain-decimal text as a double; null for anything else.
 
     The pattern check comes first, so text Spark would otherwise accept
-    (``NaN``, ``1d``, ``Infinity``) is null and no NaN reaches the tables.
+    (``NaN``, ``1d``, ``Infinity``) is null. So is a number too large for a
+    double (``1e999``): no NaN and no infinity reaches the tables.
     """
     t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    return F.when(t.rlike(DECIMAL_PATTERN), finite(t.try_cast("double")))
+
+
+def finite(number: Column) -> Column:
+    """The number; null if it is infinite or NaN."""
+    return F.when(F.abs(number) < F.lit(math.inf), number)
 
 
 def parse_iso_date(c) -> Column:
@@ -46,16 +54,26 @@ def pad_code(c) -> Column:
     return F.when(F.length(t) < CODE_WIDTH, F.lpad(t, CODE_WIDTH, "0")).otherwise(t)
 
 
-def parse_json_object(c) -> Column:
-    """The JSON object in a response (JSONP unwrapped) as VARIANT; null unless the text is one value.
+def with_json_object(rows: DataFrame, body: str, name: str) -> DataFrame:
+    """``rows`` with ``name``, the JSON object in the response ``body`` (JSONP unwrapped) as VARIANT.
+
+    Null unless the text is one value. Spark's parser stops after the first
+    value and ignores what follows. Put into an array before a last element, any
+    further text breaks the array or takes that element's place.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), json_object_text(body), F.lit(',"end"]')))
+    last = F.try_variant_get(F.col(name), "$[1]", "string")
+    return bound(bound(rows, whole, name), F.when(last == "end", F.try_variant_get(F.col(name), "$[0]", "variant")), name)
+
+
+def bound(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """``rows`` with ``value`` as the column ``name``, worked out once for each row.
 
-    Spark's parser stops after the first value and ignores what follows. Put
-    into an array before a last element, any further text breaks the array or
-    takes that element's place.
+    Spark copies the expression of a plain column into every place that reads it,
+    so a costly one would run again for each. It does not copy what a generator
+    makes, and here that is an array with the value alone.
     """
-    whole = F.try_parse_json(F.concat(F.lit("["), json_object_text(c), F.lit(',"end"]')))
-    last = F.try_variant_get(whole, "$[1]", "string")
-    return F.when(last == "end", F.try_variant_get(whole, "$[0]", "variant"))
+    return rows.select(*[c for c in rows.columns if c != name], F.explode(F.array(value)).alias(name))
 
 
 def json_object_text(c) -> Column:

@@ -35,21 +35,22 @@ def bar_key_conflicts(typed: DataFrame) -> DataFrame:
 def prior_max_by_fetch(per_fetch: DataFrame) -> DataFrame:
     """For each (ts_code, fetched_at), the greatest ``fmax`` over strictly earlier fetches.
 
-    A two-level prefix maximum: fetches are bucketed by UTC day; a window over
-    each symbol's day buckets gives the maximum of earlier days (at most one row
-    per calendar day), and a window over each (symbol, day) gives the maximum of
-    earlier fetches that day. Neither window holds all fetches of a symbol.
+    A two-level prefix maximum: fetches are bucketed by hour; a window over
+    each symbol's hours gives the maximum of earlier hours (at most one row per
+    hour), and a window over each (symbol, hour) gives the maximum of earlier
+    fetches in it. Neither window holds all fetches of a symbol, and one that is
+    polled all day spreads over the hours.
     """
-    f = per_fetch.withColumn("day_", utc_date(F.col("fetched_at")))
-    per_day = f.groupBy("ts_code", "day_").agg(F.max("fmax").alias("dmax_"))
-    earlier_days = Window.partitionBy("ts_code").orderBy("day_").rowsBetween(Window.unboundedPreceding, -1)
-    per_day = per_day.select("ts_code", "day_", F.max("dmax_").over(earlier_days).alias("before_day_"))
-    earlier_same_day = (Window.partitionBy("ts_code", "day_").orderBy("fetched_at")
-                        .rowsBetween(Window.unboundedPreceding, -1))
-    within = f.select("ts_code", "day_", "fetched_at", F.max("fmax").over(earlier_same_day).alias("before_fetch_"))
-    joined = within.join(per_day, ["ts_code", "day_"])
+    f = per_fetch.withColumn("hour_", F.floor(F.unix_seconds("fetched_at") / F.lit(3600)))
+    per_hour = f.groupBy("ts_code", "hour_").agg(F.max("fmax").alias("hmax_"))
+    earlier_hours = Window.partitionBy("ts_code").orderBy("hour_").rowsBetween(Window.unboundedPreceding, -1)
+    per_hour = per_hour.select("ts_code", "hour_", F.max("hmax_").over(earlier_hours).alias("before_hour_"))
+    earlier_same_hour = (Window.partitionBy("ts_code", "hour_").orderBy("fetched_at")
+                         .rowsBetween(Window.unboundedPreceding, -1))
+    within = f.select("ts_code", "hour_", "fetched_at", F.max("fmax").over(earlier_same_hour).alias("before_fetch_"))
+    joined = within.join(per_hour, ["ts_code", "hour_"])
     return joined.select("ts_code", "fetched_at",
-                         F.greatest("before_day_", "before_fetch_").alias("prior_max"))
+                         F.greatest("before_hour_", "before_fetch_").alias("prior_max"))
 
 
 def late_bar_arrivals(typed: DataFrame) -> DataFrame:

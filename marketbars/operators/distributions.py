@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.functions import finite
 from marketbars.operators.sqlref import statement
 from marketbars.session import reliable_checkpoint
 
@@ -31,8 +32,8 @@ def log_volume(bars: DataFrame) -> DataFrame:
 
 
 def finite_values(df: DataFrame, c: str) -> DataFrame:
-    """Column ``x`` = the non-null, non-NaN values of ``c``."""
-    return df.filter(F.col(c).isNotNull() & ~F.isnan(F.col(c))).select(F.col(c).alias("x"))
+    """Column ``x`` = the values of ``c`` that are neither null nor NaN nor infinite."""
+    return df.select(finite(F.col(c)).alias("x")).filter(F.col("x").isNotNull())
 
 
 def _bin_of(x: Column, lo: Column, hi: Column, bins: int) -> Column:
@@ -78,8 +79,7 @@ def volume_kde(bars: DataFrame, points: int = KDE_POINTS, bins: int = VOLUME_BIN
     """Gaussian KDE of log10 volume on ``points`` grid points from min to max.
 
     Scott's bandwidth ``h = stddev_samp(x) * n^(-1/5)``. Values are first counted
-    per distinct value; each distinct value then emits one weighted kernel term per
-    grid point, and the terms are summed per grid index (a 200-key aggregate).
+    per distinct value, and each is then weighted by its count.
     ``scaled_count`` rescales the density to counts of a ``bins``-bin histogram.
     No rows when fewer than two values or ``h = 0``.
     """
@@ -89,16 +89,14 @@ def volume_kde(bars: DataFrame, points: int = KDE_POINTS, bins: int = VOLUME_BIN
     stats_df = stats_df.withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     stats = stats_df.select(F.struct("n", "lo", "hi", "h")).scalar()
     weights = x.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
-    # The statistics are bound to a column once and read by field, so the plan
-    # holds a single scalar subquery.
-    terms = weights.select("x", "c", stats.alias("st_"),
-                           F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
+    # Each task adds its values up at every grid point and passes on one row.
     n, lo, hi, h = (F.col(f"st_.{f}") for f in ("n", "lo", "hi", "h"))
-    g = lo + F.col("i") * (hi - lo) / F.lit(points - 1)
-    z = (g - F.col("x")) / h
-    kernel = F.col("c") * F.exp(F.lit(-0.5) * z * z)
-    sums = (terms.filter((n >= 2) & (h > 0))
-            .groupBy("i", "st_").agg(F.sum(kernel).alias("k_")))
+    step, usable = (hi - lo) / F.lit(points - 1), (n >= 2) & (h > 0)
+    z = [(lo + F.lit(i) * step - F.col("x")) / h for i in range(points)]
+    summed = weights.select("x", "c", stats.alias("st_")).filter(usable).agg(
+        F.first("st_").alias("st_"), F.array(*[F.sum(F.col("c") * F.exp(F.lit(-0.5) * d * d)) for d in z]).alias("sums_"))
+    sums = summed.filter(F.col("st_").isNotNull()).select("st_", F.posexplode("sums_").alias("i", "k_"))
+    g = lo + F.col("i") * step
     density = F.col("k_") / (n * h * F.lit(math.sqrt(2 * math.pi)))
     return sums.select(
         F.col("i").cast("int").alias("i"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions import parse_decimal, parse_iso_date, parse_json_object
+from marketbars.functions import bound, parse_decimal, parse_iso_date, with_json_object
 from marketbars.operators.sqlref import statement
 from marketbars.schema import NUMBER_COLUMNS
 
@@ -30,31 +30,26 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     string ``code`` or array ``klines``), 'empty' (no lines) and 'bad_width'
     (the widest line does not have exactly 11 comma-separated fields).
     """
-    # A column of its own, read by every check below: the text is parsed once.
-    payloads = payloads.select("payload_id", "request_code", "fetched_at", "http_status", "body",
-                               parse_json_object(F.col("body")).alias("doc_"))
-    doc = F.col("doc_")
-    data = F.try_variant_get(doc, "$.data", "variant")
-    code_v = F.try_variant_get(doc, "$.data.code", "variant")
-    klines = F.try_variant_get(doc, "$.data.klines", "array<string>")
+    parsed = with_json_object(
+        payloads.select("payload_id", "request_code", "fetched_at", "http_status", "body"), "body", "doc_")
+    code_v = F.try_variant_get(F.col("doc_"), "$.data.code", "variant")
+    has_code = code_v.isNotNull() & (F.schema_of_variant(code_v) == F.lit("STRING"))
+    parsed = bound(parsed, F.struct(
+        F.when(has_code, F.try_variant_get(F.col("doc_"), "$.data.code", "string")).alias("code"),
+        F.try_variant_get(F.col("doc_"), "$.data.klines", "array<string>").alias("klines")), "data_")
+    code, klines = F.col("data_.code"), F.col("data_.klines")
     width = F.array_max(F.transform(klines, lambda line: F.size(F.split(line, ","))))
-    has_data = data.isNotNull() & ~F.is_variant_null(data)
-    code_ok = code_v.isNotNull() & (F.schema_of_variant(code_v) == F.lit("STRING"))
     reason = (
         F.when(F.col("http_status") != 200, F.lit("http_error"))
         .when(F.col("body").isNull(), F.lit("no_body"))
-        .when(doc.isNull(), F.lit("bad_json"))
-        .when(~has_data | ~code_ok | klines.isNull(), F.lit("no_data"))
+        .when(F.col("doc_").isNull(), F.lit("bad_json"))
+        .when(code.isNull() | klines.isNull(), F.lit("no_data"))
         .when(F.size(klines) == 0, F.lit("empty"))
         .when(F.coalesce(width != KLINE_FIELDS, F.lit(True)), F.lit("bad_width"))
         .otherwise(F.lit("ok"))
     )
-    return payloads.select(
-        "payload_id", "request_code", "fetched_at", "http_status",
-        reason.alias("reason"),
-        F.try_variant_get(doc, "$.data.code", "string").alias("code"),
-        klines.alias("klines"),
-    )
+    return parsed.select("payload_id", "request_code", "fetched_at", "http_status",
+                         reason.alias("reason"), code.alias("code"), klines.alias("klines"))
 
 
 def _field(fields: Column, i: int) -> Column:
@@ -62,14 +57,18 @@ def _field(fields: Column, i: int) -> Column:
 
 
 def decode_bar_payloads(payloads: DataFrame) -> DataFrame:
-    """One typed bar row per line of every accepted response.
+    """One typed bar row per line of every accepted response (see :func:`decode_parsed`)."""
+    return decode_parsed(parse_payloads(payloads))
+
+
+def decode_parsed(parsed: DataFrame) -> DataFrame:
+    """One typed bar row per line of every accepted response of :func:`parse_payloads`.
 
     Missing trailing fields are null; numbers are plain decimal text, anything
     else null. ``ts_code`` is the response's ``data.code`` as given; ``line_no``
     counts lines from 1.
     """
-    parsed = parse_payloads(payloads).filter(F.col("reason") == "ok")
-    lines = parsed.select(
+    lines = parsed.filter(F.col("reason") == "ok").select(
         "payload_id", "request_code", "fetched_at", F.col("code").alias("ts_code"),
         F.posexplode("klines").alias("pos_", "line_"),
     )
@@ -84,16 +83,20 @@ def decode_bar_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def ingest_status(payloads: DataFrame) -> DataFrame:
-    """Per response: bars it yields (0 when rejected) and 'done' or 'failed'.
+    """Per response: bars it yields and 'done' or 'failed' (see :func:`status_of_parsed`)."""
+    return status_of_parsed(parse_payloads(payloads))
+
+
+def status_of_parsed(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per response of :func:`parse_payloads`: bars it yields (0 when rejected) and 'done' or 'failed', then ``carry``.
 
     The count is the number of lines of an accepted response, read from the
     parsed array, so no decoded rows are materialized or joined back.
     """
-    parsed = parse_payloads(payloads)
     n = F.when(F.col("reason") == "ok", F.size("klines")).otherwise(F.lit(0)).cast("bigint")
     return parsed.select(
         "payload_id", "request_code", n.alias("n_rows"),
-        F.when(n > 0, F.lit("done")).otherwise(F.lit("failed")).alias("status"),
+        F.when(n > 0, F.lit("done")).otherwise(F.lit("failed")).alias("status"), *carry,
     )
 
 
@@ -128,7 +131,7 @@ _PAYLOAD_BLOCKS = {
         "CASE WHEN regexp_full_match(trim(f[1]), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(trim(f[1]), '%Y-%m-%d') AS DATE) END AS trade_date, "
         + ", ".join(
             f"CASE WHEN regexp_full_match(trim(f[{i + 2}]), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
-            f"THEN CAST(trim(f[{i + 2}]) AS DOUBLE) END AS {c}" for i, c in enumerate(NUMBER_COLUMNS))
+            f"THEN TRY_CAST(trim(f[{i + 2}]) AS DOUBLE) END AS {c}" for i, c in enumerate(NUMBER_COLUMNS))
         + " FROM (SELECT *, string_split(l, ',') AS f FROM (SELECT *, unnest(arr) AS l, "
         "unnest(range(1, len(arr) + 1)) AS k FROM (SELECT *, CAST(json_extract(j, '$.data.klines') AS VARCHAR[]) "
         "AS arr FROM pr WHERE reason = 'ok'))) o"

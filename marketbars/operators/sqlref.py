@@ -14,7 +14,7 @@ DATE_RE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 def num(field: str) -> str:
     """A raw text field parsed as a plain decimal double, else NULL."""
     return (f"CASE WHEN regexp_full_match(trim({field}), '{DECIMAL_RE}') "
-            f"THEN CAST(trim({field}) AS DOUBLE) END")
+            f"THEN TRY_CAST(trim({field}) AS DOUBLE) END")
 
 
 def iso_date(field: str) -> str:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.operators import (
-    arrivals, bars, cleaning, distributions, features, listings, merge, payloads, profile, quality,
+    arrivals, asof, backtests, bars, cleaning, comovement, crawl_plan, distributions, features, listings, merge,
+    payloads, profile, quality, resample, trading_calendar,
 )
 from marketbars.plans import full_flow, reports, resume
 from marketbars.plans.clean_job import run_clean
@@ -142,7 +143,7 @@ def top_volatile_symbols(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_selected_symbols(spark: SparkSession, folder: str) -> DataFrame:
-    feats = bar_features_lazy(spark, folder)
+    feats = feature_bars_once(spark, folder, "keep_selected_symbols")
     top = features.top_volatile_symbols(features.avg_volatility(feats), TOP_SIZE)
     return features.keep_symbols(feats, top, bound=TOP_SIZE)
 
@@ -158,17 +159,24 @@ def clean_bars_staged(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return run_clean(spark, staged, out).clean
 
 
-def screened_bars_lazy(spark: SparkSession, folder: str) -> DataFrame:
-    """Warm feature rows of the most volatile symbols, as one lazy plan."""
-    return features.screen_most_volatile(bar_features_lazy(spark, folder), SCREEN_SIZE)
+def feature_bars_once(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Feature bars written once under the job ``name``, for queries that read them several times."""
+    out = work_dir(spark, name, folder)
+    latest = stage(spark, latest_bars(spark, folder), f"{out}/latest_bars")
+    return stage(spark, features.bar_features(cleaning.clean(latest)), f"{out}/all_feature_bars")
+
+
+def screened_bars_once(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Warm feature rows of the most volatile symbols; the landed bars are read once."""
+    return features.screen_most_volatile(feature_bars_once(spark, folder, name), SCREEN_SIZE)
 
 
 def volatility_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return features.volatility_ranking(screened_bars_lazy(spark, folder))
+    return features.volatility_ranking(screened_bars_once(spark, folder, "volatility_ranking"))
 
 
 def symbol_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return features.symbol_trend(screened_bars_lazy(spark, folder))
+    return features.symbol_trend(screened_bars_once(spark, folder, "symbol_trend"))
 
 
 def feature_snapshot_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,13 +184,11 @@ def feature_snapshot_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    raw = tables.raw_bars(spark, folder).agg(F.count(F.lit(1)).alias("n_rows"))
-    clean_n = clean_bars_lazy(spark, folder).agg(F.count(F.lit(1)).alias("n_rows"))
-    feat_n = screened_bars_lazy(spark, folder).agg(F.count(F.lit(1)).alias("n_rows"))
-    parts = [raw.select(F.lit("raw").alias("stage"), "n_rows"),
-             clean_n.select(F.lit("clean").alias("stage"), "n_rows"),
-             feat_n.select(F.lit("features").alias("stage"), "n_rows")]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    feats = feature_bars_once(spark, folder, "stage_row_counts")  # one row per clean bar
+    stages = {"raw": tables.raw_bars(spark, folder), "clean": feats,
+              "features": features.screen_most_volatile(feats, SCREEN_SIZE)}
+    return tables.union_batches([rows.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("stage"), "n_rows")
+                                 for name, rows in stages.items()])
 
 
 # --- profiles and distributions -------------------------------------------------
@@ -235,7 +241,7 @@ def volume_median(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def return_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return distributions.return_histogram(screened_bars_lazy(spark, folder))
+    return distributions.return_histogram(screened_bars_once(spark, folder, "return_histogram"))
 
 
 def approx_volume_median(spark: SparkSession, folder: str) -> DataFrame:
@@ -342,7 +348,8 @@ def raw_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_report(spark: SparkSession, folder: str) -> DataFrame:
-    staged = stage(spark, screened_bars_lazy(spark, folder), f"{work_dir(spark, 'feature_report', folder)}/feature_bars")
+    staged = stage(spark, screened_bars_once(spark, folder, "feature_report"),
+                   f"{work_dir(spark, 'feature_report', folder)}/feature_bars")
     return reports.stack(reports.feature_report(staged), reports.FEATURE_REPORT_KEYS)
 
 
@@ -452,3 +459,55 @@ def sink_bars_csv(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], bars_df.schema)
     write_bars_csv(bars_df, path)
     return read_bars_csv(spark, path)
+
+
+# --- the trading calendar, listings beside bars, backtests -----------------------
+
+def _merged_bars_once(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Bars merged with all responses, written once under the job ``name``."""
+    return stage(spark, upsert_payload_bars(spark, folder), f"{work_dir(spark, name, folder)}/merged_bars")
+
+
+def listing_features_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listed symbol's valuation next to its volatility and averages as known on the listing day."""
+    return asof.listing_features_asof(decode_listing_payloads(spark, folder), bar_features_lazy(spark, folder))
+
+
+def suspension_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of halted days, to tell suspensions from missing data."""
+    return trading_calendar.suspension_runs(tables.eod_bars(spark, folder), latest_bars(spark, folder))
+
+
+def price_basis_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which the merged price history doesn't join up."""
+    return trading_calendar.price_basis_breaks(_merged_bars_once(spark, folder, "price_basis_breaks"))
+
+
+def plan_next_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Work list for the next crawl."""
+    out = work_dir(spark, "plan_next_fetch", folder)
+    parsed = stage(spark, payloads.parse_payloads(tables.kline_payloads(spark, folder)), f"{out}/parsed_responses")
+    merged = merge.upsert_payload_bars(latest_bars(spark, folder), payloads.decode_parsed(parsed))
+    return crawl_plan.plan_next_fetch(
+        decode_listing_payloads(spark, folder), stage(spark, merged, f"{out}/merged_bars"), parsed)
+
+
+def listing_rank_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each symbol's rank moved within a listing run."""
+    pages = tables.union_batches([tables.listing_pages(spark, folder), tables.listing_polls(spark, folder)])
+    return listings.listing_rank_drift(pages)
+
+
+def weekly_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean daily bars as weekly bars."""
+    return resample.weekly_bars(clean_bars_lazy(spark, folder))
+
+
+def backtest_volatility_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """The following month's return of the symbols most volatile so far, month by month."""
+    return backtests.backtest_volatility_screen(bar_features_lazy(spark, folder), SCREEN_SIZE)
+
+
+def return_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of daily returns between every two screened symbols."""
+    return comovement.return_correlation(screened_bars_once(spark, folder, "return_correlation"), SCREEN_SIZE)

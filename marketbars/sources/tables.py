@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 RAW_BARS = "raw_bars"
 KLINE_PAYLOADS = "kline_payloads"
 LISTING_PAGES = "listing_pages"
+LISTING_POLLS = "listing_polls"
+EOD_BARS = "eod_bars"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -37,6 +39,16 @@ def listing_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, LISTING_PAGES)
 
 
+def listing_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing pages fetched several times during a session, in the layout of ``listing_pages``."""
+    return read_table(spark, folder, LISTING_POLLS)
+
+
+def eod_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed end-of-day bars of the second source, suspended days included."""
+    return read_table(spark, folder, EOD_BARS)
+
+
 def union_batches(frames: list[DataFrame]) -> DataFrame:
     """UNION ALL of same-shaped batches (per-symbol bar batches, listing pages).
 

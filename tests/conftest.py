@@ -51,7 +51,7 @@ def odd_dir() -> str:
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in ("raw_bars", "kline_payloads", "listing_pages"):
+    for name in ("raw_bars", "kline_payloads", "listing_pages", "listing_polls", "eod_bars"):
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

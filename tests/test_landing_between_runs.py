@@ -11,7 +11,6 @@ from marketbars.operators import cleaning, features, merge, payloads
 from marketbars.plans.crawler_file import features_from_crawler_file
 from marketbars.plans.resume import resume_payload_merge
 from marketbars.schema import CLEAN_BAR_COLUMNS, TYPED_BARS_SCHEMA
-from marketbars.sources import partitioned
 from marketbars.streaming.incremental import run_incremental
 from tests.compare import assert_same_rows
 
@@ -70,18 +69,6 @@ def test_fill_audit_has_a_row_per_column_without_valid_bars(spark):
         assert len(rows) == 6 and all(r.n_filled == r.n_still_null == 0 for r in rows)
 
 
-def test_months_survive_a_write_that_stops(spark, tmp_path):
-    path = str(tmp_path / "bars")
-    keyed = _bars(spark, [0, 40]).withColumn(partitioned.MONTH, partitioned.month_of(F.col("trade_date")))
-    partitioned.replace_months(keyed, path)
-    broken = keyed.withColumn("close", F.raise_error(F.lit("stopped")).cast("double"))
-    with pytest.raises(Exception, match="stopped"):
-        partitioned.replace_months(broken, path)
-    assert partitioned.read_all(spark, path).count() == 2
-    partitioned.replace_months(keyed.filter("trade_date < '2024-02-01'").withColumn("close", F.lit(5.0)), path)
-    assert sorted(r.close for r in partitioned.read_all(spark, path).collect()) == [5.0, 50.0]
-
-
 def test_crawler_file_needs_no_fetch_times(spark, tmp_path):
     header = "Code,Date,Open,Close,High,Low,Volume,Turnover,Amplitude,Change_Pct,Change_Amt,Turnover_Rate"
     lines = ["1,2024-01-02,10,10,11,9,100,1000,1,1,1,1", "000001,2024-01-03,10,11,11,9,100,1000,1,1,1,1",

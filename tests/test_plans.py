@@ -7,6 +7,7 @@ import re
 import pytest
 
 from marketbars import queries
+from marketbars.sources import tables
 
 LAZY_QUERIES = [
     "normalize_bars", "latest_bars", "dedupe_exact_rows", "missing_report_by_symbol", "row_loss_by_symbol",
@@ -20,12 +21,28 @@ LAZY_QUERIES = [
     "payload_failure_summary", "decode_listing_payloads", "select_universe", "listing_page_overlap",
     "latest_listing_metrics", "select_history", "upsert_payload_bars", "upsert_report", "reconcile_sources",
     "bar_key_conflicts", "late_bar_arrivals", "prev_close", "project_outputs", "union_batches",
+    "listing_features_asof", "suspension_runs", "listing_rank_drift", "weekly_bars", "backtest_volatility_screen",
+    "return_correlation", "price_basis_breaks", "plan_next_fetch",
 ]
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
+# Queries that need the landed bars several times: they write them once and go on from there.
+STAGED_QUERIES = ["keep_selected_symbols", "volatility_ranking", "symbol_trend", "return_histogram", "feature_report",
+                  "return_correlation", "price_basis_breaks", "plan_next_fetch", "raw_profile"]
+
+
+@pytest.mark.parametrize("name", STAGED_QUERIES)
+def test_landed_bars_are_scanned_once(spark, small_dir, name, monkeypatch):
+    reads = []
+    read_table = tables.read_table
+    monkeypatch.setattr(tables, "read_table", lambda s, folder, table: reads.append(table) or read_table(s, folder, table))
+    result = getattr(queries, name)(spark, small_dir)
+    assert reads.count("raw_bars") == 1 and reads.count("kline_payloads") <= 1
+    assert "raw_bars.parquet" not in result._jdf.queryExecution().executedPlan().toString()
+
 
 @pytest.mark.parametrize("name", LAZY_QUERIES)
 def test_no_pairs_and_no_python(spark, small_dir, name):
@@ -43,6 +60,6 @@ def test_late_arrivals_never_window_a_whole_symbol_of_raw_rows(spark, small_dir)
     plan = _plan(queries.late_bar_arrivals(spark, small_dir))
     specs = re.findall(r"Window \[.*?\], \[([^\]]*)\]", plan)
     assert specs, "expected window operators"
-    # Windows over raw fetches are keyed by (symbol, fetch day); the per-symbol
-    # window runs over one row per fetch day only.
-    assert any("day_" in s for s in specs)
+    # Windows over raw fetches are keyed by (symbol, fetch hour); the per-symbol
+    # window runs over one row per hour only.
+    assert any("hour_" in s for s in specs)
