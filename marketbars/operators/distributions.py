@@ -20,6 +20,7 @@ from marketbars.session import reliable_checkpoint
 VOLUME_BINS = 60
 RETURN_BINS = 100
 KDE_POINTS = 200
+KDE_SUMS = 20
 APPROX_ACCURACY = 10_000
 RETURN_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 # Buckets per narrowing round of the exact order statistic.
@@ -89,13 +90,18 @@ def volume_kde(bars: DataFrame, points: int = KDE_POINTS, bins: int = VOLUME_BIN
     stats_df = stats_df.withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     stats = stats_df.select(F.struct("n", "lo", "hi", "h")).scalar()
     weights = x.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
-    # Each task adds its values up at every grid point and passes on one row.
+    # Each task adds its values up at all grid points. A value is repeated for every
+    # ``KDE_SUMS`` of them, as many sums as Spark still compiles into fast code.
     n, lo, hi, h = (F.col(f"st_.{f}") for f in ("n", "lo", "hi", "h"))
-    step, usable = (hi - lo) / F.lit(points - 1), (n >= 2) & (h > 0)
-    z = [(lo + F.lit(i) * step - F.col("x")) / h for i in range(points)]
-    summed = weights.select("x", "c", stats.alias("st_")).filter(usable).agg(
-        F.first("st_").alias("st_"), F.array(*[F.sum(F.col("c") * F.exp(F.lit(-0.5) * d * d)) for d in z]).alias("sums_"))
-    sums = summed.filter(F.col("st_").isNotNull()).select("st_", F.posexplode("sums_").alias("i", "k_"))
+    step = (hi - lo) / F.lit(points - 1)
+    spread = weights.select("x", "c", stats.alias("st_"), F.explode(F.sequence(
+        F.lit(0), F.lit(points - 1), F.lit(KDE_SUMS))).alias("first_"))
+    from_x = (lo + F.col("first_") * step - F.col("x")) / h
+    kernels = spread.filter((n >= 2) & (h > 0)).select("st_", "first_", "c", from_x.alias("z_"), (step / h).alias("dz_"))
+    z = [F.col("z_") + F.lit(i) * F.col("dz_") for i in range(KDE_SUMS)]
+    summed = kernels.groupBy("first_", "st_").agg(*[F.sum(F.col("c") * F.exp(F.lit(-0.5) * d * d)).alias(f"s{i}") for i, d in enumerate(z)])
+    sums = (summed.select("st_", "first_", F.posexplode(F.array(*[f"s{i}" for i in range(KDE_SUMS)])).alias("i", "k_"))
+            .withColumn("i", F.col("first_") + F.col("i")).filter(F.col("i") < points))
     g = lo + F.col("i") * step
     density = F.col("k_") / (n * h * F.lit(math.sqrt(2 * math.pi)))
     return sums.select(
