@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.llm import (
-    decontamination, exact_dedup, licenses, line_dedup, packing, passages, quality, simhash, token_files, toxicity,
+    collocations, decontamination, exact_dedup, licenses, line_dedup, minhash, packing, passages, quality, simhash,
+    token_files, toxicity,
 )
 from marketbars.llm.common import documents
 from marketbars.llm.tokens import read_definition
@@ -81,6 +82,16 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return line_dedup.remove_repeated_lines(documents(spark, folder))
 
 
+def near_duplicate_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of texts that share most of their word shingles."""
+    return minhash.near_duplicates(documents(spark, folder))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together far more often than by chance."""
+    return collocations.collocations(documents(spark, folder))
+
+
 def benchmark(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
 

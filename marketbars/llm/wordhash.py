@@ -12,6 +12,8 @@ _M = np.uint64(0x9E3779B97F4A7C15)
 # Digits, ASCII letters (A-Z as a-z) and every byte of a non-ASCII character; other bytes part words.
 _FOLDED = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 _IN_WORD = np.array([48 <= b <= 57 or 97 <= b <= 122 or b >= 128 for b in range(256)])
+# For words that are parted by ASCII white space only.
+NOT_SPACE = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -27,10 +29,10 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word in order, and the number of words of each text."""
+def word_hashes(texts: list[bytes], in_word: np.ndarray = _IN_WORD) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word in order, and the number of words of each text. ``in_word`` says which bytes make up words."""
     data = _FOLDED[np.frombuffer(b"\n".join(texts) + b"\n", dtype=np.uint8)]
-    inside = _IN_WORD[data]
+    inside = in_word[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
     up, down = _powers(1 << max(len(data) - 1, 1).bit_length())
