@@ -13,9 +13,10 @@ their full sets, so no link is wrong.
 Files can be large, since a group of near copies shares many. Not all pairs of a
 file are looked at: first every set in it is compared with its first one. Where
 sets of a file are still unconnected after that, those apart from the first one are
-compared with all others by their signatures, in groups of bounded size, and
-confirmed on full sets from the nearest on, until none is left. Pairs that are
-connected already add nothing to the result and are passed over.
+compared with all others, in groups of bounded size: by their signatures, and where
+these are near, on their full sets. A pair that shares several files is looked at in
+one of them. Pairs that are connected already add nothing to the result and are
+passed over, and a set needs only one link to another component.
 
 Sets that overlap by exactly four fifths share no file about once in 200,000 pairs,
 others less often. Null and blank texts have no words and link with nothing. Null
@@ -29,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm.common import staged
@@ -41,9 +42,9 @@ CHUNKS = 9
 VALUES = 5
 # Sets that overlap by LEAST_SHARED differ in more values than this once in a million pairs.
 FARTHEST = 23
-# Sets to confirm for each one in the first round; each later round takes sixteen times as many.
-NEAREST = 4
+# Sets that ask and are asked in one group, and the shingles that those on either side may hold.
 _ASKING, _ASKED = 256, 4096
+_SHINGLES = 1 << 20
 
 _SEEDS = mixed(np.arange(1, CHUNKS * VALUES + 1, dtype=np.uint64) << np.uint64(20))
 
@@ -122,38 +123,74 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.filter(F.when(possible, shared * 100 >= (sizes[0] + sizes[1] - shared) * LEAST_SHARED)).select("a", "b").distinct()
 
 
-def _nearest(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """For each asking set the ``limit`` nearest sets of other components, and whether there are more."""
+def _rivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each group that are near a member of another component, ``asks`` or not.
+
+    A pair counts only in the first file that its signatures share.
+    """
     for batch in batches:
         out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool))]
-        for members in batch.column("members"):
+        for group, file, members in zip(batch.column("group").to_pylist(), batch.column("file").to_pylist(), batch.column("members")):
             rows = members.values
-            node, group = rows.field("node").to_numpy(), rows.field("component").to_numpy()
+            node, component = rows.field("node").to_numpy(), rows.field("component").to_numpy()
             asks = rows.field("asks").to_numpy(zero_copy_only=False)
-            prints = np.frombuffer(b"".join(rows.field("signature").to_pylist()), np.uint16).reshape(len(rows), -1)
+            prints = np.frombuffer(b"".join(rows.field("signature").to_pylist()), np.uint16).reshape(-1, CHUNKS, VALUES)
+            asked, asking = np.flatnonzero(~asks), np.flatnonzero(asks)
+            wanted = np.zeros(len(rows), dtype=bool)
+            chunk, left_out = divmod(file, VALUES)
+            for i in asking:
+                others = asked[component[asked] != component[i]]
+                apart = (prints[others] != prints[i]).sum(axis=2)
+                near = (apart.sum(axis=1) <= FARTHEST) & ~(apart[:, :chunk] <= 1).any(axis=1)
+                if left_out:  # equal chunks share all files of the chunk
+                    near &= apart[:, chunk] == 1
+                wanted[others[near]] = True
+                wanted[i] = near.any()
+            out.append((np.full(wanted.sum(), group), node[wanted], asks[wanted]))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["group", "node", "asks"])
+
+
+def _group_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links ``a`` and ``b`` of each group: one from every asking member to each other component it links with."""
+    for batch in batches:
+        left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for members in batch.column("members"):
+            rows = members.values
+            node, component = rows.field("node").to_numpy(), rows.field("component").to_numpy()
+            asks, sets = rows.field("asks").to_numpy(zero_copy_only=False), rows.field("shingles")
+            flat, ends = sets.values.to_numpy().view(np.uint64), sets.offsets.to_numpy()
+            sizes = np.diff(ends)
             asked = np.flatnonzero(~asks)
-            for i in np.flatnonzero(asks):
-                apart = (prints[asked] != prints[i]).sum(axis=1)
-                apart[group[asked] == group[i]] = FARTHEST + 1
-                near = np.flatnonzero(apart <= FARTHEST)
-                chosen = asked[near[np.argsort(apart[near], kind="stable")[:limit]]]
-                out.append((np.full(len(chosen), node[i]), node[chosen], np.full(len(chosen), len(near) > limit)))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["a", "b", "more"])
-
-
-def _unconnected(members: DataFrame, roots: DataFrame, prints: DataFrame, limit: int) -> DataFrame:
-    """Near pairs ``a`` and ``b`` of sets that share a file but no component yet, and ``more``.
+            values, starts = np.concatenate([flat[ends[k]: ends[k + 1]] for k in asked] or [flat[:0]]), np.cumsum(sizes[asked]) - sizes[asked]
+            for i in np.flatnonzero(asks) if len(asked) else ():
+                own = flat[ends[i]: ends[i + 1]]
+                found = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
+                shared = np.add.reduceat(found, starts, dtype=np.int64)
+                close = shared * 100 >= (sizes[i] + sizes[asked] - shared) * LEAST_SHARED
+                linked = asked[close & (component[asked] != component[i])]
+                _, one = np.unique(component[linked], return_index=True)
+                left.append(np.full(len(one), node[i]))
+                right.append(node[linked[one]])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"])
+
+
+def _missing_links(members: DataFrame, roots: DataFrame, same: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``a`` and ``b`` between sets that share a file but no component of ``roots``.
 
     ``members`` has ``file``, ``value``, ``node`` and ``first``, the file's first node.
     """
     for name, of in (("component", "node"), ("main", "first")):
         members = (members.join(roots.select(F.col("node").alias(of), F.col("root").alias(name)), of, "left")
                    .withColumn(name, F.coalesce(name, of)))
-    members = staged(members.withColumn("apart", F.col("component") != F.col("main")), "file-components")
-    mixed_files = (members.groupBy("file", "value").agg(F.count_if("apart").alias("n_apart"), F.count("*").alias("n"))
-                   .filter("n_apart > 0 AND n > 2"))
-    split = (members.join(mixed_files, ["file", "value"]).join(prints, "node")
-             .withColumns({"asking": F.ceil(F.col("n_apart") / _ASKING).cast("int"), "asked": F.ceil(F.col("n") / _ASKED).cast("int")}))
+    members = staged(members.withColumn("apart", F.col("component") != F.col("main")).join(same.select("node", "n_shingles"), "node"), "file-components")
+
+    def chunks(of: Column, rows: int) -> Column:
+        return F.greatest(F.ceil(F.count_if(of) / rows), F.ceil(F.sum(F.when(of, F.col("n_shingles"))) / _SHINGLES)).cast("int")
+
+    unsettled = (members.groupBy("file", "value")
+                 .agg(chunks(F.col("apart"), _ASKING).alias("asking"), chunks(F.lit(True), _ASKED).alias("asked"), F.count("*").alias("n"))
+                 .filter("asking > 0 AND n > 2"))
+    split = members.join(unsettled, ["file", "value"]).join(same.select("node", "signature"), "node")
 
     def dealt(asks: bool) -> DataFrame:
         """Rows with the groups they meet in: an own chunk, and every chunk of the other side."""
@@ -163,8 +200,12 @@ def _unconnected(members: DataFrame, roots: DataFrame, prints: DataFrame, limit:
         }).select("file", "value", "asking", "asked", F.struct("node", "component", F.lit(asks).alias("asks"), "signature").alias("member"))
 
     groups = dealt(True).unionByName(dealt(False)).groupBy("file", "value", "asking", "asked").agg(F.collect_list("member").alias("members"))
-    return (groups.select("members").mapInArrow(lambda batches: _nearest(batches, limit), "a long, b long, more boolean")
-            .groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).agg(F.max("more").alias("more")))
+    rivals = staged(groups.select(F.xxhash64("file", "value", "asking", "asked").alias("group"), "file", "members")
+                    .mapInArrow(_rivals, "group long, node long, asks boolean"), "rival-sets")
+    full = (rivals.join(sets, "node").join(roots.select("node", "root"), "node", "left")
+            .select("group", F.struct("node", F.coalesce("root", "node").alias("component"), "asks", "shingles").alias("member")))
+    return (full.groupBy("group").agg(F.collect_list("member").alias("members")).select("members")
+            .mapInArrow(_group_links, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -172,7 +213,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = staged(rows.mapInArrow(_sketch, "doc_id long, n_shingles long, digest binary, signature binary"), "set-sketches")
     same = staged(sketches.filter("doc_id IS NOT NULL AND digest IS NOT NULL").groupBy("digest")
-                  .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")), "distinct-sets")
+                  .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")), "distinct-sets")
     filed = staged(same.select("node", "signature").mapInArrow(_file, "file short, value long, node long"), "filed-signatures")
     shared = (filed.groupBy("file", "value").agg(F.min("node").alias("first"), F.max("node").alias("last"))
               .filter("first < last").drop("last"))
@@ -181,16 +222,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                   .mapInArrow(_full_sets, "node long, shingles array<long>"), "full-sets")
 
     pairs = members.filter("node > first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
-    links, limit = staged(_confirmed(pairs, sets), "links"), NEAREST
-    while True:
-        roots = components(links)
-        near = staged(_unconnected(members, roots, same.select("node", "signature"), limit), "unconnected-pairs")
-        found = staged(_confirmed(near.select("a", "b"), sets), "more-links")
-        links = links.unionByName(found)
-        if near.filter("more").isEmpty():
-            break
-        limit *= 16
-    roots = components(links) if not found.isEmpty() else roots
+    links = staged(_confirmed(pairs, sets), "links")
+    missing = staged(_missing_links(members, components(links), same, sets), "missing-links")
+    roots = components(links.unionByName(missing))
     classes = (same.join(roots, "node", "left")
                .select("digest", F.coalesce("root", "node").alias("component_id")))
     return (sketches.drop("signature").join(classes, "digest", "left")

@@ -61,10 +61,10 @@ def test_equals_comparing_every_pair(spark, rows):
     assert sorted(tuple(-1 if v is None else v for v in r) for r in got) == brute_force(rows)
 
 
-def test_rounds_and_chunks_lose_no_link(spark, rows, monkeypatch):
+def test_small_groups_lose_no_link(spark, rows, monkeypatch):
     monkeypatch.setattr(minhash, "_ASKING", 3)
     monkeypatch.setattr(minhash, "_ASKED", 5)
-    monkeypatch.setattr(minhash, "NEAREST", 1)
+    monkeypatch.setattr(minhash, "_SHINGLES", 500)
     few = sorted(rows, key=lambda r: r[0] or 0)[:200]
     got = minhash.near_duplicates(spark.createDataFrame(few, SCHEMA)).collect()
     assert sorted(tuple(-1 if v is None else v for v in r) for r in got) == brute_force(few)
