@@ -54,18 +54,29 @@ def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 def _encoded(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids``: the text's ids and the end id, two bytes each where they fit."""
+    """``doc_id``, ``n_tokens`` and ``ids``: the text's ids and the end id, two bytes each where they fit.
+
+    The ids are counted on the way. Each task adds a row with null ``n_tokens``
+    whose ``ids`` hold how often it met each id, in eight bytes each.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(definition)  # one vocabulary file
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text = encoder(shared.value).encode
+        encode_text, total = encoder(shared.value).encode, np.zeros(1, dtype="<i8")
         for batch in batches:
-            ids = [np.frombuffer(encode_text(t.as_py()) + end, dtype="<u4") for t in batch.column(1)]
-            narrow = [i.astype("<u2") if i.max() < 2**16 else i for i in ids]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(len, ids), pa.int64()), pa.array([i.tobytes() for i in narrow], pa.binary())],
-                ["doc_id", "n_tokens", "ids"])
+            for at in range(0, len(batch), _ROWS):
+                part = batch.slice(at, _ROWS)
+                ids = [np.frombuffer(encode_text(t.as_py()) + end, dtype="<u4") for t in part.column(1)]
+                count = np.bincount(np.concatenate(ids), minlength=len(total))
+                count[: len(total)] += total
+                total = count
+                narrow = [i.astype("<u2") if i.max() < 2**16 else i for i in ids]
+                yield _row(part.column(0), pa.array(map(len, ids), pa.int64()), narrow)
+        yield _row(pa.array([None], pa.int64()), pa.array([None], pa.int64()), [total])
+
+    def _row(doc_id: pa.Array, n_tokens: pa.Array, ids: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([doc_id, n_tokens, pa.array([i.tobytes() for i in ids], pa.binary())], ["doc_id", "n_tokens", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
 
@@ -75,18 +86,16 @@ def _plain_ids(ids: bytes, n: int) -> np.ndarray:
 
 
 def _count_ids(encoded: DataFrame) -> DataFrame:
-    """``id`` and ``count`` over the whole corpus, summed inside each task first."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1, dtype=np.int64)
+    """``id`` and ``count`` over the whole corpus, from the counts that each task left."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for n, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                part = np.bincount(_plain_ids(ids, n), minlength=len(total))
-                part[: len(total)] += total
-                total = part
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "count"])
+            for counts in batch.column(0).to_pylist():
+                total = np.frombuffer(counts, dtype="<i8")
+                used = np.flatnonzero(total)
+                yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "count"])
 
-    return encoded.select("n_tokens", "ids").mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
+    return (encoded.filter("n_tokens IS NULL").select("ids").mapInArrow(spread, "id long, count long")
+            .groupBy("id").agg(F.sum("count").alias("count")))
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int) -> None:
@@ -114,7 +123,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int)
                 ["doc_id", "place", "n_tokens", "control", "data"])
 
     # Sorting by range reads its input twice, so the coding comes after it.
-    (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    (encoded.filter("n_tokens IS NOT NULL").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .withColumn("place", F.monotonically_increasing_id())
      .mapInArrow(code, "doc_id long, place long, n_tokens long, control binary, data binary")
      .write.option("compression", "zstd").parquet(f"{path}/documents"))
