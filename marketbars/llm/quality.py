@@ -33,6 +33,7 @@ GOOD = 0.3
 REPEATED_WEIGHT = 3
 FEW = 20
 _BLOCK = 1 << 20
+_ROWS = 512  # a text takes 48 kB while it is described, however short it is
 
 
 def trigram_counts(texts: list[bytes]) -> np.ndarray:
@@ -69,7 +70,7 @@ class QualityModel:
         self.labels = np.asarray(labels, dtype=np.float32)
         if not len(texts):
             return
-        parts = [part for _, part in text_batches(texts, _BLOCK)]
+        parts = [part for _, part in text_batches(texts, _BLOCK, _ROWS)]
         counts = np.concatenate([trigram_counts(part) for part in parts])
         self.weights = np.log((1 + len(texts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
         terms = self._terms(counts, np.concatenate([repeated_share(part) for part in parts]))
@@ -88,7 +89,7 @@ class QualityModel:
             return np.full(len(texts), 0.5)
         out = np.zeros(len(texts))
         nearest = min(NEIGHBOURS, len(self.labels))
-        for first, part in text_batches(texts, _BLOCK):
+        for first, part in text_batches(texts, _BLOCK, _ROWS):
             counts = trigram_counts(part)
             close = _unit(self._terms(counts, repeated_share(part)) @ self.axes) @ self.vectors.T
             top = np.argpartition(-close, nearest - 1, axis=1)[:, :nearest]

@@ -51,13 +51,13 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return total
 
 
-def text_batches(texts: list[str | None], size: int = 1 << 21) -> list[tuple[int, list[bytes]]]:
-    """Texts in a row of about ``size`` bytes together, each with the number of its first."""
+def text_batches(texts: list[str | None], size: int = 1 << 21, rows: int = 1 << 14) -> list[tuple[int, list[bytes]]]:
+    """Texts in a row of about ``size`` bytes together, at most ``rows`` of them, each with the number of its first."""
     out, held, first, total = [], [], 0, 0
     for i, text in enumerate(texts):
         held.append((text or "").encode())
         total += len(held[-1])
-        if total >= size or i == len(texts) - 1:
+        if total >= size or len(held) == rows or i == len(texts) - 1:
             out.append((first, held))
             held, first, total = [], i + 1, 0
     return out
