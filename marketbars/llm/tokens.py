@@ -57,13 +57,14 @@ class _Remembered(dict):
 class TextEncoder:
     """Encodes texts exactly as the tokenizer itself does on the whole text.
 
-    ``definition`` is the content of a ``tokenizers`` JSON file. Strings of
-    special tokens inside a text are ordinary text.
+    ``definition`` is the content of a ``tokenizers`` JSON file. As with the
+    tokenizer, the string of a special token inside a text gives that token.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.has_special = re.compile("|".join(special)).search if special else lambda text: None
         # A vocabulary that drops white space gives a space no id.
         self.keeps_space = bool(self._ids(" "))
         self.model = self.tokenizer.model
@@ -101,6 +102,8 @@ class TextEncoder:
         """Ids of the whole text as little-endian 32-bit integers; null counts as empty."""
         if not text:
             return b""
+        if self.has_special(text):
+            return self._ids(text)
         if not self.keeps_space:
             return b"".join(map(self.after_space.__getitem__, text.replace("\n", " ").split(" ")))
         first, *rest = text.replace("\n", " \n").split(" ")

@@ -38,7 +38,7 @@ def _ngrams(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data = _LOWER[np.frombuffer(b" " + b" ".join(texts) + b" ", dtype=np.uint8)]
     row = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])
     for n in SIZES:
-        code = np.zeros(len(data) - n + 1, dtype=np.uint64)
+        code = np.zeros(max(len(data) - n + 1, 0), dtype=np.uint64)
         for i in range(n):
             code |= data[i: i + len(code)].astype(np.uint64) << np.uint64(8 * i)
         number = (mixed(code) >> np.uint64(64 - BITS)).astype(np.int64)

@@ -56,7 +56,6 @@ def _definition(name):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_the_tokenizer(name):
     plain = Tokenizer.from_str(_definition(name))
-    plain.encode_special_tokens = True
     encode = tokens.TextEncoder(_definition(name)).encode
     rng = random.Random(1)
     parts = ["a", "Bc", " ", "  ", "\n", "\n\n", "\t", "\xa0", ".", "'s", "é", "é", "İ", "3", "<|endoftext|>", "日", "\x85"]
@@ -252,3 +251,17 @@ def test_pipeline_stages_keep_the_columns(spark, small_dir):
         docs = stage(spark, docs, small_dir).cache()
         assert docs.columns == columns and 0 < docs.count() <= left
         left = docs.count()
+
+
+def test_toxicity_of_a_batch_of_very_short_texts():
+    model = toxicity.fit(["a bad awful thing"] * 5 + ["a fine day outside"] * 5, np.array([1] * 5 + [0] * 5))
+    for texts in ([""], [None], ["ab"], ["a", None, ""]):
+        assert len(model.scores(texts)) == len(texts) and np.isfinite(model.scores(texts)).all()
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_strings_of_special_tokens_give_these_tokens(name):
+    plain, encode = Tokenizer.from_str(_definition(name)), tokens.TextEncoder(_definition(name)).encode
+    for text in ("one <|endoftext|> two", "<|endoftext|>", "a<|endoftext|>\n b c"):
+        ids = plain.encode(text, add_special_tokens=False).ids
+        assert plain.token_to_id("<|endoftext|>") in ids and encode(text) == np.array(ids, "<u4").tobytes()
