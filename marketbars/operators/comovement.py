@@ -1,4 +1,4 @@
-"""How symbols move together: correlations between pairs of them."""
+"""How symbols move together: with each other in pairs, and with the market as a whole."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from marketbars.operators.sqlref import statement
 
 
+SAME_RETURN = 1e-14
+
+
 def _correlation(x: Column, y: Column) -> Column:
     """Pearson correlation within a group, between -1 and 1; null when either side never changes.
 
@@ -47,6 +50,28 @@ def return_correlation(screened: DataFrame, n: int) -> DataFrame:
         "ts_code_a", "ts_code_b", F.coalesce("n_days", F.lit(0)).cast("bigint").alias("n_days"), "correlation")
 
 
+def market_beta(features: DataFrame) -> DataFrame:
+    """Each symbol's volatility split into the part it shares with the market and its own.
+
+    The market return of a bar is the mean return of all other symbols that day,
+    taken from the day's sum, so symbols are never paired. ``beta``, ``r_squared``
+    and ``own_volatility`` are null below three days or when either return never
+    changes.
+    """
+    returns = features.filter(F.col("daily_return").isNotNull()).select("ts_code", "trade_date", F.col("daily_return").alias("own_"))
+    days = returns.groupBy("trade_date").agg(F.sum("own_").alias("sum_"), F.count(F.lit(1)).alias("n_")).filter(F.col("n_") > 1)
+    own, market = F.col("own_"), F.col("market_")
+    rows = returns.join(F.broadcast(days), "trade_date").select(  # one row per trading day
+        "ts_code", own, ((F.col("sum_") - own) / (F.col("n_") - 1)).alias("market_"))
+    # Sums of the same returns can differ in their last digits.
+    known = (F.count(F.lit(1)) > 2) & (F.max(own) > F.min(own)) & (F.max(market) - F.min(market) > SAME_RETURN)
+    out = rows.groupBy("ts_code").agg(
+        F.count(F.lit(1)).alias("n_days"), F.stddev_samp(own).alias("volatility"),
+        F.when(known, F.try_divide(F.covar_samp(own, market), F.var_samp(market))).alias("beta"),
+        F.when(known, F.pow(_correlation(own, market), 2)).alias("r_squared"))
+    return out.withColumn("own_volatility", F.col("volatility") * F.sqrt(1 - F.col("r_squared")))
+
+
 RETURN_CORRELATION_SQL = statement(
     "SELECT a.ts_code AS ts_code_a, b.ts_code AS ts_code_b, count(*) FILTER (WHERE both_known) AS n_days, "
     "CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation FROM "
@@ -55,3 +80,10 @@ RETURN_CORRELATION_SQL = statement(
     "FROM screened p JOIN screened q ON p.trade_date = q.trade_date AND p.ts_code < q.ts_code "
     "WHERE p.daily_return IS NOT NULL AND q.daily_return IS NOT NULL) r ON r.pa = a.ts_code AND r.pb = b.ts_code "
     "GROUP BY 1, 2", "screened")
+MARKET_BETA_SQL = statement(
+    "SELECT *, volatility * sqrt(1 - r_squared) AS own_volatility FROM (SELECT ts_code, count(*) AS n_days, "
+    "stddev_samp(r) AS volatility, CASE WHEN count(*) > 2 AND min(r) < max(r) AND max(m) - min(m) > 1e-14 "
+    "THEN covar_samp(r, m) / var_samp(m) END AS beta, CASE WHEN count(*) > 2 AND min(r) < max(r) AND max(m) - min(m) > 1e-14 "
+    "THEN least(corr(r, m) ^ 2, 1) END AS r_squared FROM (SELECT ts_code, daily_return AS r, "
+    "(sum(daily_return) OVER d - daily_return) / nullif(count(*) OVER d - 1, 0) AS m FROM feat WHERE daily_return IS NOT NULL "
+    "WINDOW d AS (PARTITION BY trade_date)) WHERE m IS NOT NULL GROUP BY ts_code)", "feat")

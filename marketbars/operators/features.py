@@ -80,6 +80,12 @@ def volume_moving_average(clean: DataFrame, n: int = VOLUME_MA_ROWS) -> DataFram
                         moving_average(F.col("volume"), n).alias(f"vma{n}"))
 
 
+def volume_spikes(averages: DataFrame, multiple: float = 3.0) -> DataFrame:
+    """Bars whose volume exceeds ``multiple`` times their trailing average (which includes them)."""
+    spikes = averages.filter(F.col("volume") > F.col("vma5") * multiple)
+    return spikes.select("ts_code", "trade_date", "volume", "vma5", (F.col("volume") / F.col("vma5")).alias("ratio"))
+
+
 def _defined(c: str) -> Column:
     return F.col(c).isNotNull() & ~F.isnan(F.col(c))
 
@@ -190,3 +196,5 @@ STAGE_ROW_COUNTS_SQL = statement(
     "SELECT 'raw' AS stage, (SELECT count(*) FROM raw_bars) AS n_rows UNION ALL "
     "SELECT 'clean', (SELECT count(*) FROM clean) UNION ALL SELECT 'features', (SELECT count(*) FROM screened)",
     "clean", "screened")
+VOLUME_SPIKES_SQL = statement(
+    "SELECT ts_code, trade_date, volume, vma5, volume / vma5 AS ratio FROM feat WHERE volume > 3.0 * vma5", "feat")

@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.operators import (
-    arrivals, asof, backtests, bars, cleaning, comovement, crawl_plan, distributions, features, listings, merge,
-    payloads, profile, quality, resample, trading_calendar,
+    arrivals, asof, backtests, bars, cleaning, comovement, crawl_plan, distributions, features, forecast, listings,
+    merge, payloads, profile, quality, repair, resample, trading_calendar,
 )
-from marketbars.plans import full_flow, reports, resume
+from marketbars.plans import full_flow, refresh, reports, resume
 from marketbars.plans.clean_job import run_clean
 from marketbars.plans.feature_job import run_features
 from marketbars.plans.ingest_job import run_ingest
 from marketbars.plans.stages import stage
 from marketbars.session import work_dir
 from marketbars.sources import tables
-from marketbars.streaming import incremental
+from marketbars.sources.versioned import VersionedTable
+from marketbars.streaming import incremental, live
 from marketbars.streaming import jobs as stream_jobs
 from marketbars.streaming import sources as stream_sources
 from marketbars.sources.csv import (
@@ -511,3 +512,56 @@ def backtest_volatility_screen(spark: SparkSession, folder: str) -> DataFrame:
 def return_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation of daily returns between every two screened symbols."""
     return comovement.return_correlation(screened_bars_once(spark, folder, "return_correlation"), SCREEN_SIZE)
+
+
+def volume_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars whose volume exceeds three times their trailing average."""
+    return features.volume_spikes(volume_moving_average(spark, folder))
+
+
+def market_beta(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's volatility, split into the market's part and its own."""
+    return comovement.market_beta(feature_bars_once(spark, folder, "market_beta"))
+
+
+def backtest_ma_cross(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trade that the crossing of the 5-bar and 20-bar averages would have made."""
+    return backtests.backtest_ma_cross(bar_features_lazy(spark, folder))
+
+
+def bar_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every bar with the time during which it was current."""
+    return repair.bar_version_history(union_batches(spark, folder))
+
+
+def complete_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged bars repaired from the end-of-day source, written as a table."""
+    done = repair.complete_bars(upsert_payload_bars(spark, folder), tables.eod_bars(spark, folder))
+    return stage(spark, done, f"{work_dir(spark, 'complete_bars', folder)}/completed_bars")
+
+
+def refresh_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The changes that new responses make to the stored feature table, which they are applied to."""
+    out = work_dir(spark, "refresh_features", folder)
+    latest = stage(spark, latest_bars(spark, folder), f"{out}/latest_bars")
+    merged = merge.upsert_payload_bars(latest, decode_bar_payloads(spark, folder))
+    merged = stage(spark, merged, f"{out}/merged_bars")
+    table = VersionedTable(spark, f"{out}/table")
+    stored = features.bar_features(cleaning.clean(latest)).select("ts_code", "trade_date", *refresh.STORED_COLUMNS)
+    table.commit({refresh.FEATURES: stored})
+    changes = stage(spark, refresh.feature_changes(table.read(refresh.FEATURES), merged), f"{out}/changes")
+    refresh.refresh_features(table, changes)
+    return changes
+
+
+def forecast_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's volatility over its next 20 bars, forecast from earlier ones."""
+    history = forecast.volatility_history(bar_features_lazy(spark, folder))
+    return forecast.forecast_volatility(stage(spark, history, f"{work_dir(spark, 'forecast_volatility', folder)}/history"))
+
+
+def stream_live_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Features of listed symbols at the price of the latest poll."""
+    table, ck = _stream_dirs(spark, "stream_live_features", folder)
+    return live.stream_live_features(spark, stream_sources.stream_listing_polls(spark, folder),
+                                     clean_bars_lazy(spark, folder), table, ck)

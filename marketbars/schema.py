@@ -63,6 +63,16 @@ KLINE_PAYLOADS_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+LISTING_PAGES_SCHEMA = T.StructType([
+    T.StructField("snapshot_id", T.LongType()),
+    T.StructField("page", T.IntegerType()),
+    T.StructField("page_size", T.IntegerType()),
+    T.StructField("sort_field", T.StringType()),
+    T.StructField("sort_order", T.IntegerType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
 
 def bar_window(key: str = "ts_code", order: str = "trade_date"):
     """The one window spec every per-symbol time-series operator shares.

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 
 from marketbars import queries
-from marketbars.operators import asof, backtests, comovement, crawl_plan, listings, resample, trading_calendar
+from marketbars.operators import (
+    asof, backtests, cleaning, comovement, crawl_plan, features, forecast, listings, repair, resample, trading_calendar,
+)
+from marketbars.plans import refresh
+from marketbars.session import work_dir
+from marketbars.sources import tables
+from marketbars.sources.versioned import VersionedTable
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -17,6 +24,12 @@ CASES = [
     ("weekly_bars", resample.WEEKLY_BARS_SQL),
     ("backtest_volatility_screen", backtests.BACKTEST_VOLATILITY_SCREEN_SQL),
     ("return_correlation", comovement.RETURN_CORRELATION_SQL),
+    ("volume_spikes", features.VOLUME_SPIKES_SQL),
+    ("market_beta", comovement.MARKET_BETA_SQL),
+    ("backtest_ma_cross", backtests.BACKTEST_MA_CROSS_SQL),
+    ("bar_version_history", repair.BAR_VERSION_HISTORY_SQL),
+    ("complete_bars", repair.COMPLETE_BARS_SQL),
+    ("refresh_features", refresh.REFRESH_FEATURES_SQL),
 ]
 
 
@@ -26,3 +39,44 @@ def test_query_matches_sql(spark, request, which, name, sql):
     folder = request.getfixturevalue(f"{which}_dir")
     duck = request.getfixturevalue(f"duck_{which}")
     assert_same_rows(getattr(queries, name)(spark, folder), duck.sql(sql), rel=1e-7)
+
+
+def test_refreshed_table_holds_the_new_features(spark, odd_dir):
+    changes = queries.refresh_features(spark, odd_dir)
+    table = VersionedTable(spark, f"{work_dir(spark, 'refresh_features', odd_dir)}/table")
+    now, before = table.read(refresh.FEATURES), table.read(refresh.FEATURES, table.current() - 1)
+    merged = queries.upsert_payload_bars(spark, odd_dir)
+    want = features.bar_features(cleaning.clean(merged.drop("source"))).select(*now.columns)
+    assert_same_rows(now, want.toPandas())
+    assert_same_rows(refresh.apply_changes(now, changes), now.toPandas())
+    assert not before.exceptAll(now).isEmpty()
+
+
+def test_forecast_beats_the_current_volatility(spark, odd_dir):
+    rows = queries.forecast_volatility(spark, odd_dir)
+    known = rows.filter("next_vol_20d IS NOT NULL").selectExpr(
+        "count(*) AS n", "avg(abs(predicted - next_vol_20d)) AS ours", "avg(abs(vol_20d - next_vol_20d)) AS current").first()
+    assert known.n > 500 and known.ours <= 0.95 * known.current
+    assert rows.filter("predicted IS NULL OR predicted < 0 OR trade_date < '2024-07-01'").isEmpty()
+
+
+def test_forecast_without_a_past_is_null(spark, odd_dir):
+    late = forecast.volatility_history(queries.bar_features(spark, odd_dir).filter("trade_date >= '2024-06-20'"))
+    got = forecast.forecast_volatility(late)
+    assert not got.isEmpty() and got.filter("predicted IS NOT NULL").isEmpty()
+
+
+def test_live_features_equal_those_of_a_next_bar(spark, odd_dir):
+    got = queries.stream_live_features(spark, odd_dir)
+    assert_same_rows(queries.stream_live_features(spark, odd_dir), got.toPandas())  # a rerun finds nothing new
+    items = (listings.decode_listing_payloads(tables.listing_polls(spark, odd_dir)).filter("close > 0"))
+    assert got.count() == items.select("snapshot_id", "ts_code").distinct().count() > 0
+    clean = queries.clean_bars_lazy(spark, odd_dir).toPandas()
+    for row in got.orderBy("ts_code").limit(12).collect():
+        past = clean[(clean.ts_code == row.ts_code) & (clean.trade_date < row.trade_date)].sort_values("trade_date")
+        closes = pd.Series([*past.close, row.close])
+        returns = closes.pct_change()
+        assert row.n_history == len(past)
+        want = [returns.iloc[-1], returns.tail(20).std(), *(closes.tail(n).mean() for n in (5, 20, 60, 120))]
+        have = [row.daily_return, row.vol_20d, row.ma5, row.ma20, row.ma60, row.ma120]
+        assert [None if pd.isna(w) else pytest.approx(w) for w in want] == have
