@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm.common import staged
-from marketbars.llm.tokens import encoder
+from marketbars.llm.tokens import SharedEncoder
 
 SEQUENCE = 2048
 
@@ -36,11 +36,11 @@ def text_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int = S
     ``definition`` is the content of a tokenizer file; every document ends with
     ``end_id``. A null text counts as empty and gives one piece of one token.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(definition)  # one vocabulary file
+    shared = docs.sparkSession.sparkContext.broadcast(SharedEncoder(definition))  # one vocabulary file
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text = encoder(shared.value).encode
+        encode_text = shared.value.encode
         for batch in batches:
             out = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

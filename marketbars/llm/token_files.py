@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketbars.llm.common import staged
-from marketbars.llm.tokens import encoder
+from marketbars.llm.tokens import SharedEncoder
 
 # For each control byte, the lengths of its four ranks in bytes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -59,11 +59,11 @@ def _encoded(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     The ids are counted on the way. Each task adds a row with null ``n_tokens``
     whose ``ids`` hold how often it met each id, in eight bytes each.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(definition)  # one vocabulary file
+    shared = docs.sparkSession.sparkContext.broadcast(SharedEncoder(definition))  # one vocabulary file
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text, total = encoder(shared.value).encode, np.zeros(1, dtype="<i8")
+        encode_text, total = shared.value.encode, np.zeros(1, dtype="<i8")
         for batch in batches:
             for at in range(0, len(batch), _ROWS):
                 part = batch.slice(at, _ROWS)

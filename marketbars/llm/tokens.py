@@ -116,15 +116,23 @@ class TextEncoder:
                         for p in _PIECES.findall(text))
 
 
-_encoders: dict[str, TextEncoder] = {}
+class SharedEncoder:
+    """A tokenizer definition to broadcast. A worker builds its encoder on first use.
 
+    The encoder and its memory last as long as the worker's tasks use the
+    broadcast, and are gone with the first task of another job.
+    """
+
+    def __init__(self, definition: str):
+        self.definition, self._encoder = definition, None
 
-def encoder(definition: str) -> TextEncoder:
-    """The worker's encoder for a tokenizer definition, kept with its memory between tasks."""
-    if definition not in _encoders:
-        _encoders.clear()
-        _encoders[definition] = TextEncoder(definition)
-    return _encoders[definition]
+    def __reduce__(self):
+        return SharedEncoder, (self.definition,)
+
+    def encode(self, text: str | None) -> bytes:
+        if self._encoder is None:
+            self._encoder = TextEncoder(self.definition)
+        return self._encoder.encode(text)
 
 
 def read_definition(path: str) -> str:
