@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 
 _BASE = 0x100000001B3
+_USUAL = 1 << 20  # enough for most batches of texts
 _M = np.uint64(0x9E3779B97F4A7C15)
 
 # Digits, ASCII letters (A-Z as a-z) and every byte of a non-ASCII character; other bytes part words.
@@ -21,9 +22,9 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-@cache
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base modulo 2**64, and their inverses."""
+    """Powers of the base modulo 2**64, and their inverses. Only the last size asked for is kept."""
     up, down = np.full(size, _BASE, dtype=np.uint64), np.full(size, pow(_BASE, -1, 2**64), dtype=np.uint64)
     up[0] = down[0] = 1
     return np.cumprod(up), np.cumprod(down)
@@ -35,7 +36,7 @@ def word_hashes(texts: list[bytes], in_word: np.ndarray = _IN_WORD) -> tuple[np.
     inside = in_word[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
-    up, down = _powers(1 << max(len(data) - 1, 1).bit_length())
+    up, down = _powers(max(_USUAL, 1 << (len(data) - 1).bit_length()))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(data.astype(np.uint64) * up[: len(data)])])
     hashes = mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
     stops = np.cumsum([len(t) + 1 for t in texts])
@@ -51,7 +52,7 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return total
 
 
-def text_batches(texts: list[str | None], size: int = 1 << 21, rows: int = 1 << 14) -> list[tuple[int, list[bytes]]]:
+def text_batches(texts: list[str | None], size: int = 1 << 19, rows: int = 1 << 14) -> list[tuple[int, list[bytes]]]:
     """Texts in a row of about ``size`` bytes together, at most ``rows`` of them, each with the number of its first."""
     out, held, first, total = [], [], 0, 0
     for i, text in enumerate(texts):
