@@ -1,12 +1,17 @@
-"""Runs of lines that stand earlier in the corpus, however few lines they have.
+"""Runs of lines that stand earlier in the corpus, found by winnowing.
 
 A run is as many lines in a row as agree with an earlier place. It is deleted
-when it has ``LEAST_WORDS`` words or more; shorter ones, such as a lone brace or
-"Yes.", repeat by chance. A run needs no pairing of places to be found: it has
-enough words exactly if its lines are covered by repeated windows that have just
-enough, and those are at most ``LEAST_WORDS`` lines long. So every line is hashed
-by itself, or with its neighbours where it is too short, and of equal windows all
-but the earliest are deleted.
+when it weighs ``LEAST_WEIGHT`` or more: three words of prose, or thirty of code,
+which repeats short lines such as ``} else {`` by design.
+
+A window is the fewest lines from some line on, or up to it, that weigh enough. Of
+each window the line with the smallest hash is selected, so places that share a run share a selected
+line. Selected lines are joined by their hash; one that stands nowhere else ends
+there. Around the others, matches are extended to both sides, window by window,
+as far as the lines agree with an earlier place. The windows that agree cover a
+run exactly, whichever earlier places they agree with, so no pairs of places are
+formed and a common line costs no more than a rare one. Lines are compared by
+128 bits of hash.
 
 Earlier means a smaller ``doc_id``, or the same document further up. Blank lines
 are skipped when runs are compared and always stay. Null texts count as empty,
@@ -27,20 +32,28 @@ from pyspark.sql import functions as F
 
 from marketbars.llm.common import MISSING_ID, staged, whole_text
 
-LEAST_WORDS = 3
+LEAST_WEIGHT = 30
+PROSE_WORD, CODE_WORD = 10, 1
 
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words: each character counts as one.
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
+# Brackets and operators, calls, imports, and the heads of indented blocks.
+_CODE = re.compile(r"[{}\[\]=<>;]|\w\(|^\s*(?:import |from \S+ import |(?:def|class|for|while|if|elif|with|except)\b.*:\s*$)")
+_WINDOW = "doc long, hash long, line long, at int, run long, check long, start int, size int"
 
 
 def _lines(text: str) -> list[str]:
     return [line for line in text.split("\n") if line.strip()]
 
 
-def _n_words(line: str) -> int:
-    """The number of words, counted up to ``LEAST_WORDS``."""
-    n = len(line.split(None, LEAST_WORDS)[:LEAST_WORDS])
-    return n if n == LEAST_WORDS or line.isascii() else min(max(n, len(_UNSPACED.findall(line))), LEAST_WORDS)
+def _weight(line: str) -> int:
+    """What a line counts towards a run, at most ``LEAST_WEIGHT``."""
+    each = CODE_WORD if _CODE.search(line) else PROSE_WORD
+    most = LEAST_WEIGHT // each
+    n = len(line.split(None, most)[:most])
+    if n < most and not line.isascii():
+        n = min(max(n, len(_UNSPACED.findall(line))), most)
+    return n * each
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -48,28 +61,47 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def _run_hashes(lines: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A hash of the ``size`` lines from each ``start`` on, in order."""
+    run = np.zeros(len(start), dtype=np.uint64)
+    for i in range(size.max(initial=0)):
+        longer = np.flatnonzero(size > i)
+        run[longer] = _mixed(run[longer] + lines[start[longer] + i])
+    return run
+
+
+def _selected(lines: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The position of the smallest hash of each window, of equal ones the last."""
+    n = len(lines)
+    order = np.unique(lines, return_inverse=True)[1].astype(np.int64) * n + np.arange(n - 1, -1, -1)
+    bounds = np.stack([start, end], axis=1).ravel()
+    return n - 1 - np.minimum.reduceat(np.append(order, 0), bounds)[::2] % n
+
+
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows of lines that have just enough words: without their first or last line they have too few."""
+    """All windows of the texts, each with its selected line."""
     for batch in batches:
         texts = [_lines(t.as_py()) for t in batch.column("text")]
         sizes = np.array([len(t) for t in texts], dtype=np.int64)
-        lines = np.array([xxhash.xxh64_intdigest(line) for t in texts for line in t], dtype=np.uint64)
-        words = np.concatenate([[0], np.cumsum([_n_words(line) for t in texts for line in t], dtype=np.int64)])
+        digests = b"".join(xxhash.xxh3_128_digest(line) for t in texts for line in t)
+        lines, checks = np.frombuffer(digests, dtype=np.uint64).reshape(-1, 2).T
+        weight = np.concatenate([[0], np.cumsum([_weight(line) for t in texts for line in t], dtype=np.int64)])
         row = np.repeat(np.arange(len(texts)), sizes)
-        number = np.arange(len(lines)) - (np.cumsum(sizes) - sizes)[row]
-        run, found = np.zeros(len(lines), dtype=np.uint64), []
-        for size in range(1, min(LEAST_WORDS, len(lines)) + 1):
-            n = len(lines) - size + 1
-            run = _mixed(run[:n] + lines[size - 1:])
-            low, high = words[:n], words[size:]
-            least = (high - low >= LEAST_WORDS) & ((high - words[1: n + 1] < LEAST_WORDS) | (words[size - 1: -1] - low < LEAST_WORDS))
-            at = np.flatnonzero(least & (number[:n] + size <= sizes[row[:n]]))
-            found.append((at, run[at], np.full(len(at), size)))
-        start, run, size = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 3
+        first = np.cumsum(sizes) - sizes
+        # From every line the fewest lines after it, and the fewest before it, that weigh enough together with it.
+        start = np.concatenate([np.arange(len(lines)), np.searchsorted(weight, weight[1:] - LEAST_WEIGHT, side="right") - 1])
+        end = np.concatenate([np.searchsorted(weight, weight[:-1] + LEAST_WEIGHT), np.arange(1, len(lines) + 1)])
+        inside = (start >= np.tile(first[row], 2)) & (end <= np.tile((first + sizes)[row], 2))
+        start, end = np.unique(np.stack([start[inside], end[inside]]), axis=1)
+        at = _selected(lines, start, end) if len(start) else start
+        of = row[start]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc").take(pa.array(row[start])), batch.column("hash").take(pa.array(row[start])),
-             pa.array(run.view(np.int64)), pa.array(number[start].astype(np.int32)), pa.array(size.astype(np.int32))],
-            ["doc", "hash", "run", "start", "size"])
+            [batch.column("doc").take(pa.array(of)), batch.column("hash").take(pa.array(of)),
+             pa.array(lines[at].view(np.int64)), pa.array((at - first[of]).astype(np.int32)),
+             pa.array(_run_hashes(lines, start, end - start).view(np.int64)),
+             pa.array(_run_hashes(checks, start, end - start).view(np.int64)),
+             pa.array((start - first[of]).astype(np.int32)), pa.array((end - start).astype(np.int32))],
+            ["doc", "hash", "line", "at", "run", "check", "start", "size"])
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -80,11 +112,16 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Lines that stand earlier too: ``doc``, ``hash`` of its text, ``start`` and ``size`` in lines. Places may overlap."""
-    runs = staged(_keyed(docs).mapInArrow(_windows, "doc long, hash long, run long, start int, size int"), "line-runs")
+    # Each side of a join is staged, so that Spark can split it where one line is very common.
+    windows = staged(_keyed(docs).mapInArrow(_windows, _WINDOW), "line-windows")
+    selected = F.struct("doc", "hash", "at")
+    shared = staged(windows.groupBy("line").agg(F.min(selected).alias("low"), F.max(selected).alias("high"))
+                    .filter("low < high").select("line"), "shared-lines")
+    matches = staged(windows.join(shared, "line", "left_semi").drop("line", "at"), "line-matches")
     place = F.struct("doc", "hash", "start")
-    # Staged, so that Spark can split the join where one line is very common.
-    earliest = staged(runs.groupBy("run").agg(F.min(place).alias("low"), F.max(place).alias("high")).filter("low < high").drop("high"), "first-lines")
-    return runs.join(earliest, "run").filter(place > F.col("low")).select("doc", "hash", "start", "size").distinct()
+    earliest = staged(matches.groupBy("run", "check").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+                      .filter("low < high").drop("high"), "first-lines")
+    return matches.join(earliest, ["run", "check"]).filter(place > F.col("low")).select("doc", "hash", "start", "size").distinct()
 
 
 def _without(text: str, starts: list[int] | None, sizes: list[int] | None) -> tuple[int, int, str]:

@@ -192,6 +192,24 @@ def test_repeated_lines_equal_brute_force(spark):
     assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()} == want
 
 
+def test_short_repeats_of_code_stay(spark):
+    body = [f"    total{i} = total{i} + values[{i}];" for i in range(8)]
+    texts = ["if (a) {\n  b();\n} else {\n  c();\n}", "if (x) {\n  y();\n} else {\n  z();\n}", "import numpy as np\nfor x in y:\n  go(x)",
+             "import numpy as np\nfor x in y:\n  stop(x)", "\n".join(["f() {", *body, "}"]), "\n".join(["g() {", *body, "} // g"])]
+    rows = [(i, t, None, None, None, None) for i, t in enumerate(texts)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == dict(enumerate(texts)) | {5: "g() {\n} // g"}
+
+
+def test_places_that_share_a_run_share_a_selected_line():
+    rng = np.random.default_rng(4)
+    lines = rng.integers(0, 6, 300).astype(np.uint64)
+    start = np.arange(290)
+    end = start + rng.integers(1, 10, 290)
+    want = [max(range(s, e), key=lambda i: (-int(lines[i]), i)) for s, e in zip(start, end)]
+    assert line_dedup._selected(lines, start, end).tolist() == want
+
+
 def test_edited_benchmark_items_are_found(spark, empty):
     rng = random.Random(5)
     names = [f"term{i}" for i in range(3000)]
