@@ -119,6 +119,40 @@ def test_license_phrases_are_counted_at_their_places(docs, rows, empty):
     assert licenses.license_scan(empty).count() == 0
 
 
+def test_license_notices_equal_every_stretch_of_words(spark):
+    rng = random.Random(6)
+    words = {n: licenses.template_words(n) for n in licenses.NOTICES}
+    labels = {n: label for n, label in licenses.NOTICES.items()}
+    alike = {n: [m for m in words if m != n and len({*words[n]} & {*words[m]}) >= licenses.ALIKE * max(len({*words[n]}), len({*words[m]}))]
+             for n in words}
+    filler = lambda n: " ".join(rng.choice([*WORDS, "license", "general", "public"]) for _ in range(n))
+    texts = [f"{filler(rng.randint(0, 300))} {n} {filler(rng.randint(0, 90))}" for n in words]
+    texts += [re.sub(r"\w+", lambda m: m[0] if rng.random() > share else "changed", n) for n in words for share in (0.04, 0.2)]
+    # Made up: a licence that no notice is about, a notice of one beside words of another, and two in one sentence.
+    texts += ["Licensed under the Eclipse Public License. In general,", "Licensed under the Mozilla Public License. In general, GNU",
+              "licensed under the Mozilla Public License or licensed under the GNU General Public License", None]
+
+    def want(text):
+        found, own = set(), licenses.template_words(text or "")
+        for n, notice in words.items():
+            width = max(len(words[m]) for m in [n, *alike[n]])
+            size = len({*notice})
+            for i in range(len(own)):
+                held = {*own[i: i + width]}
+                fit = len(held & {*notice})
+                rivals = [(len(held & {*words[m]}), -len({*words[m]})) for m in alike[n]]
+                if fit >= licenses.CONTAINMENT * size and all(r <= (fit, -size) for r in rivals):
+                    found.add(labels[n])
+        base = {label for phrase, label in licenses.PHRASES.items() if f" {phrase} " in f" {' '.join(own)} "}
+        return ",".join(sorted(found | base))
+
+    rows = [(i, t, None, None, None, None) for i, t in enumerate(texts)]
+    got = {r.doc_id: r.labels for r in licenses.license_scan(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: want(t) for i, t in enumerate(texts)}
+    assert [got[i] for i in range(len(words))] == list(labels.values())
+    assert [got[len(texts) - k] for k in (4, 3, 2, 1)] == ["", "mpl", "gpl,mpl", ""]
+
+
 def test_near_duplicates_equal_all_pairs(docs, empty):
     got = [r for r in simhash.near_duplicates(docs).collect() if r.doc_id is not None]
     root = {r.doc_id: r.doc_id for r in got}
