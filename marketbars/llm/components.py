@@ -4,8 +4,8 @@ Alternates two kinds of step until nothing changes. In a large step every node
 links its larger neighbours to its smallest one; in a small step every node does
 so with its smaller neighbours. Each component ends as a star around its
 smallest node. Both are joins with a grouped minimum, which Spark combines
-before the shuffle, so a node with very many links does not gather them in one
-task.
+before the shuffle. The minimum of a node with very many links is broadcast, so
+these links stay where they are instead of meeting in one task.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from marketbars.llm.common import staged
 
+#: A node has very many links if it has more than one in HUBS of all; fewer than HUBS nodes can.
+HUBS = 10_000
+
 
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it can reach, for each linked node but the roots.
@@ -25,25 +28,29 @@ def components(links: DataFrame) -> DataFrame:
     stars = staged(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct(), "links")
     before = None
     while True:
-        stars = staged(_small_step(_large_step(stars)), "links")
         state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = state
+        before, most = state, 2 * state[0]
+        stars = staged(_small_step(_large_step(stars, most), most), "links")
 
 
-def _relinked(near: DataFrame) -> DataFrame:
-    """Each ``b`` of a node ``a`` with the smallest one."""
-    return near.join(near.groupBy("a").agg(F.min("b").alias("low")), "a")
+def _relinked(near: DataFrame, most: int) -> DataFrame:
+    """Each ``b`` of a node ``a`` with the smallest one, ``low``. ``near`` has at most ``most`` rows."""
+    lows = near.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
+    is_hub = F.col("n") > most / HUBS
+    marked = near.join(F.broadcast(lows.filter(is_hub).select("a", "low")), "a", "left")  # fewer than HUBS rows
+    others = marked.filter("low IS NULL").drop("low").join(lows.filter(~is_hub).select("a", "low"), "a")
+    return marked.filter("low IS NOT NULL").unionByName(others)
 
 
-def _large_step(stars: DataFrame) -> DataFrame:
+def _large_step(stars: DataFrame, most: int) -> DataFrame:
     both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return (_relinked(both).filter("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
+    return (_relinked(both, most).filter("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
             .filter("a > b").distinct())
 
 
-def _small_step(stars: DataFrame) -> DataFrame:
-    near = _relinked(stars)
+def _small_step(stars: DataFrame, most: int) -> DataFrame:
+    near = _relinked(stars, most)
     return (near.select(F.col("b").alias("a"), F.col("low").alias("b"))
             .unionByName(near.select("a", F.col("low").alias("b"))).filter("a > b").distinct())

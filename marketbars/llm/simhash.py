@@ -36,6 +36,7 @@ SEED = 42
 PARTS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 CHUNK = 1024
 _PLANES_AT_ONCE = 16
+_PRINTS_AT_ONCE = 1 << 16  # their bit planes take 64 bytes each while they are built
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -138,15 +139,17 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         members = batch.column("members")
         sizes = np.diff(members.offsets.to_numpy())
-        order = np.argsort(-sizes, kind="stable")
         flat = members.flatten()
         bits, node = (flat.field(i).to_numpy() for i in range(2))
-        starts = np.concatenate([[0], np.cumsum(sizes)])
-        at = np.concatenate([np.arange(starts[i], starts[i + 1]) for i in order]) if len(order) else np.empty(0, np.int64)
-        prints, nodes = bits[at].view(np.uint64), node[at]
-        root = _local_roots(len(prints), *close_pairs(prints, np.repeat(np.arange(len(order)), sizes[order])))
-        linked = np.flatnonzero(root != np.arange(len(root)))
-        yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[root[linked]])], ["a", "b"])
+        starts = np.cumsum(sizes) - sizes
+        order = np.argsort(-sizes, kind="stable")
+        block = np.cumsum(sizes[order]) // _PRINTS_AT_ONCE
+        for groups in np.split(order, np.flatnonzero(np.diff(block)) + 1):
+            at = np.concatenate([np.arange(starts[i], starts[i] + sizes[i]) for i in groups] or [np.empty(0, np.int64)])
+            nodes = node[at]
+            root = _local_roots(len(at), *close_pairs(bits[at].view(np.uint64), np.repeat(np.arange(len(groups)), sizes[groups])))
+            linked = np.flatnonzero(root != np.arange(len(root)))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[root[linked]])], ["a", "b"])
 
 
 def links(prints: DataFrame) -> DataFrame:

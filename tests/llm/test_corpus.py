@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from marketbars.llm import (
-    decontamination, exact_dedup, licenses, line_dedup, packing, passages, quality, simhash, token_files, tokens, toxicity,
+    components, decontamination, exact_dedup, licenses, line_dedup, packing, passages, quality, simhash, token_files, tokens, toxicity,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, digest string"
@@ -317,3 +317,20 @@ def test_strings_of_special_tokens_give_these_tokens(name):
     for text in ("one <|endoftext|> two", "<|endoftext|>", "a<|endoftext|>\n b c"):
         ids = plain.encode(text, add_special_tokens=False).ids
         assert plain.token_to_id("<|endoftext|>") in ids and encode(text) == np.array(ids, "<u4").tobytes()
+
+
+def test_components_of_a_hub_and_a_chain(spark, monkeypatch):
+    pairs = [(0, i) for i in range(1, 60)] + [(i, i + 1) for i in range(100, 130)] + [(59, 200), (5, 5)]
+    want = {i: 0 for i in [*range(1, 60), 200]} | {i: 100 for i in range(101, 131)}
+    for hubs in (2, 10_000):  # only the hub's minimum is broadcast, or every node's
+        monkeypatch.setattr(components, "HUBS", hubs)
+        got = components.components(spark.createDataFrame(pairs, "a long, b long")).collect()
+        assert {r.node: r.root for r in got} == want
+
+
+def test_passages_around_a_common_gram_go(docs, monkeypatch):
+    digest = lambda: {(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in passages.remove_repeats(docs).collect()}
+    want = digest()
+    monkeypatch.setattr(passages, "COMMON", 0)  # every gram in the sample counts as common
+    monkeypatch.setattr(passages, "SAMPLED", 1)
+    assert digest() == want
