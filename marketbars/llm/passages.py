@@ -16,7 +16,11 @@ they always meet.
 
 Before the shuffle each task keeps only the earliest of equal runs, so a passage
 in very many documents reaches its bucket once for each task. Buckets hold
-about ``BUCKET_BYTES`` of text each, whatever the size of the corpus.
+about ``BUCKET_BYTES`` of text each, whatever the size of the corpus. A gram that
+stands in very many different passages would overfill its bucket: its runs are
+spread by all their bytes instead, which still brings equal ones together, and
+all others of them go on to step 2. A sample of the documents shows which grams
+these are; it decides where runs are compared, never whether.
 
 Null texts count as empty, null ids as smaller than any other. Rows that repeat
 an id never remove bytes of each other.
@@ -29,6 +33,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +41,12 @@ from marketbars.llm.common import MISSING_ID, free_finished_shuffles, staged, wh
 
 LENGTH = 50
 GRAM = 16
-BUCKET_BYTES = 24_000_000
+BUCKET_BYTES = 12_000_000
 BUCKET_STRINGS = 1_500_000
+# Grams are counted in slots, one for each SLOT_BYTES of text, over one document in SAMPLED.
+SLOT_BYTES = 1 << 19
+SAMPLED = 16
+COMMON = 8 * SLOT_BYTES // 17  # runs in a slot: eight times the usual number
 _SLICE = 1 << 19
 _RUNS_AT_ONCE = 400_000
 _TAG = 0xFFFFFF  # bits of the text's checksum that tell apart rows with the same id
@@ -157,16 +166,43 @@ def _unpacked(data: bytes) -> np.ndarray:
     return out
 
 
+class _CommonGrams:
+    """The slots of grams that stand in very many places, one bit for each slot."""
+
+    def __init__(self, slots: int, common: list[int]):
+        marks = np.zeros(slots, dtype=bool)
+        marks[common] = True
+        self.slots, self.bits = slots, np.packbits(marks, bitorder="little")
+
+    def among(self, grams: np.ndarray) -> np.ndarray:
+        slot = (grams % np.uint64(self.slots)).astype(np.int64)
+        return self.bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 > 0
+
+
+def _common_grams(keyed: DataFrame, total: int) -> _CommonGrams:
+    slots = 1 + total // SLOT_BYTES
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in map(_runs, _slices(_texts(batches))):
+            slot, n = np.unique(runs["key"] % np.uint64(slots), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64)), pa.array(n)], ["slot", "n"])
+
+    sample = keyed.filter(F.pmod(F.xxhash64("doc", "tag"), F.lit(SAMPLED)) == 0)
+    counts = sample.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    return _CommonGrams(slots, [r.slot for r in counts.filter(F.col("n") * SAMPLED > COMMON).select("slot").collect()])
+
+
 _BUCKETED = "bucket int, data binary"
 
 
-def _deal(batches: Iterator[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
+def _deal(batches: Iterator[np.ndarray], buckets: int, common: _CommonGrams) -> Iterator[pa.RecordBatch]:
     """Runs by bucket. Of equal runs in one task only those of the earliest document
     go to the bucket of their gram; the others are covered and pass in bucket -1."""
     def flush(held: list[np.ndarray]) -> pa.RecordBatch:
         runs, group = _sorted(np.concatenate(held))
         later = runs["doc"] > _earliest(runs, group)
-        bucket = np.where(later, -1, (runs["key"] % np.uint64(buckets)).astype(np.int64))
+        meet = np.where(common.among(runs["key"]), _mix(runs["key"] + runs["rest"] * _M), runs["key"])
+        bucket = np.where(later, -1, (meet % np.uint64(buckets)).astype(np.int64))
         order = np.lexsort((runs["start"], runs["doc"], bucket))  # neighbours of one text compress well
         bucket, runs = bucket[order], runs[order]
         cuts = np.flatnonzero(np.diff(bucket, prepend=-2))
@@ -192,10 +228,11 @@ def _found(runs: np.ndarray, whole: np.ndarray) -> pa.Table:
                      "span": runs["span"].astype(np.int32), "whole": whole})
 
 
-def _meets_another(runs: np.ndarray, shift: np.uint64) -> np.ndarray:
+def _meets_another(runs: np.ndarray, shift: np.uint64, common: _CommonGrams) -> np.ndarray:
     """Whether another document has the same gram with the same bytes on one side.
 
     Strings that are equal around a gram agree on SIDE bytes before or after it.
+    Common grams count as meeting one, since their runs lie in many buckets.
     """
     side = runs["rest"] >> shift & np.uint64(0xFFF)
     key = _mix(runs["key"] + side * _M)
@@ -205,17 +242,17 @@ def _meets_another(runs: np.ndarray, shift: np.uint64) -> np.ndarray:
     several = np.minimum.reduceat(doc, first) < np.maximum.reduceat(doc, first)
     out = np.empty(len(runs), dtype=bool)
     out[order] = np.repeat(several, size)
-    return out & (side > 0)
+    return (out | common.among(runs["key"])) & (side > 0)
 
 
-def _settle(table: pa.Table) -> pa.Table:
+def _settle(table: pa.Table, common: _CommonGrams) -> pa.Table:
     """Of one bucket: runs covered by an earlier document, and those that may be in part."""
     runs = np.concatenate([_unpacked(d) for d in table.column("data").to_pylist()])
     if table.column("bucket")[0].as_py() < 0:
         return _found(runs, np.ones(len(runs), dtype=bool))
     runs, group = _sorted(runs)
     whole = runs["doc"] > _earliest(runs, group)
-    before, after = (~whole & _meets_another(runs, np.uint64(shift)) for shift in (12, 0))
+    before, after = (~whole & _meets_another(runs, np.uint64(shift), common) for shift in (12, 0))
     # Only strings that reach SIDE bytes past the gram on an equal side can be equal.
     middle = np.maximum(runs["gram_at"].astype(np.int64) - SIDE, 0)
     low, high = np.where(after & ~before, middle, 0), np.where(before & ~after, middle, runs["span"])
@@ -225,10 +262,10 @@ def _settle(table: pa.Table) -> pa.Table:
     return _found(runs[kept], whole[kept])
 
 
-def _compared(dealt: DataFrame, name: str) -> DataFrame:
+def _compared(dealt: DataFrame, name: str, common: Broadcast[_CommonGrams]) -> DataFrame:
     """Settle the buckets, those of runs settled inside their task spread over all tasks."""
     keyed = dealt.withColumn("part", F.when(F.col("bucket") < 0, F.xxhash64("data")).otherwise(0))
-    settle = lambda table: _settle(table)
+    settle = lambda table: _settle(table, common.value)
     return staged(keyed.groupBy("bucket", "part").applyInArrow(settle, _FOUND), name)
 
 
@@ -249,6 +286,10 @@ def _rows(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple]:
             yield from zip(*(batch.slice(at, 256).column(n).to_pylist() for n in names))
 
 
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, bytes]]:
+    return ((doc, tag, text.encode()) for doc, tag, text in _rows(batches, "doc", "tag", "text"))
+
+
 def repeated_places(docs: DataFrame) -> DataFrame:
     """Where strings start that also start in an earlier document.
 
@@ -258,10 +299,11 @@ def repeated_places(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES
+    common = spark.sparkContext.broadcast(_common_grams(_keyed(docs), total))  # a bit for each SLOT_BYTES: 24 MB at 100 TB
+    none = spark.sparkContext.broadcast(_CommonGrams(1, []))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((doc, tag, text.encode()) for doc, tag, text in _rows(batches, "doc", "tag", "text"))
-        yield from _deal(map(_runs, _slices(rows)), buckets)
+        yield from _deal(map(_runs, _slices(_texts(batches))), buckets, common.value)
 
     def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts() -> Iterator[list]:
@@ -276,14 +318,14 @@ def repeated_places(docs: DataFrame) -> DataFrame:
                         batch, size = [], 0
             if batch:
                 yield batch
-        yield from _deal(map(_each_string, parts()), string_buckets)
+        yield from _deal(map(_each_string, parts()), string_buckets, none.value)
 
-    runs = _compared(_keyed(docs).mapInArrow(sample, _BUCKETED), "repeated-runs")
+    runs = _compared(_keyed(docs).mapInArrow(sample, _BUCKETED), "repeated-runs", common)
     free_finished_shuffles(spark)
     strings = runs.filter("NOT whole").agg(F.sum(F.col("span") + 1)).first()[0] or 0
     string_buckets = 1 + strings // BUCKET_STRINGS
     partly = _with_places(docs, runs.filter("NOT whole"), "inner")
-    strings = _compared(partly.mapInArrow(ends, _BUCKETED), "repeated-strings")
+    strings = _compared(partly.mapInArrow(ends, _BUCKETED), "repeated-strings", none)
     free_finished_shuffles(spark)
     return runs.filter("whole").unionByName(strings.filter("whole")).drop("whole")
 
