@@ -6,27 +6,30 @@ words), which bridges changed, added and dropped words. Where too few of the
 item's words stand near the seeds to reach the least score, the alignment is
 spared; this is what keeps common seeds cheap.
 
-Each pass over the documents compares them with a block of items of fixed size,
-so what every task holds is bounded. Null and empty texts, and items without
-words, match nothing. Items shorter than a seed must be found whole.
+Each pass over the documents compares them with a block of items of about
+``BLOCK_TEXT`` characters and writes what it finds, so what the driver and every
+task hold at once does not grow with the number of items. Null and empty texts,
+and items without words, match nothing. Items shorter than a seed must be found
+whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.llm.common import drop_documents
+from marketbars.llm.common import drop_documents, staged
 from marketbars.llm.wordhash import ngram_hashes, text_batches, word_hashes
 
 SEED_WORDS = 5
-ITEMS_AT_ONCE = 20_000
+BLOCK_TEXT = 4_000_000
+_ITEM = 100  # what an item counts for however short it is
 #: Least alignment score, as a share of what the whole item would score against itself.
 LEAST_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -82,9 +85,19 @@ def _digest() -> Column:
 _HITS = "doc_id long, digest long, item_id long, score double, first_word long, n_words long"
 
 
-def _matches(docs: DataFrame, items: _Items, least_score: float) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(items)
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str | None]]]:
+    block, size = [], 0
+    for item_id, text in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
+        block.append((item_id, text))
+        size += len(text or "") + _ITEM
+        if size >= BLOCK_TEXT:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
 
+
+def _matches(docs: DataFrame, shared: Broadcast[_Items], least_score: float) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
         for batch in batches:
@@ -149,13 +162,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEA
 
 def _contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float) -> DataFrame:
     """The pairs with the digest of the document's text."""
-    rows = benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator()
-    blocks = []
-    while block := [tuple(r) for r in islice(rows, ITEMS_AT_ONCE)]:
-        blocks.append(_matches(docs, _Items(block), least_score))
-    if not blocks:
+    found = []
+    for block in _blocks(benchmark):
+        items = docs.sparkSession.sparkContext.broadcast(_Items(block))
+        found.append(staged(_matches(docs, items, least_score), "benchmark-matches"))
+        items.destroy()
+    if not found:
         return docs.sparkSession.createDataFrame([], _HITS)
-    return reduce(DataFrame.unionByName, blocks)
+    return reduce(DataFrame.unionByName, found)
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

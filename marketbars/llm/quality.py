@@ -26,7 +26,7 @@ from marketbars.llm.training import labelled_texts
 from marketbars.llm.wordhash import text_batches, word_hashes
 
 SAMPLE = 1_500
-NEIGHBOURS = 15
+NEIGHBOURS = 7
 DIMENSIONS = 48
 BITS = 12
 GOOD = 0.3

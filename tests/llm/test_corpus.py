@@ -334,3 +334,13 @@ def test_passages_around_a_common_gram_go(docs, monkeypatch):
     monkeypatch.setattr(passages, "COMMON", 0)  # every gram in the sample counts as common
     monkeypatch.setattr(passages, "SAMPLED", 1)
     assert digest() == want
+
+
+def test_items_are_found_in_blocks_of_any_size(spark, monkeypatch):
+    items = [(i, " ".join(f"term{i}x{k}" for k in range(12))) for i in range(3)] + [(3, None), (None, "a null id of five words")]
+    rows = [(i, f"before {text} after", None, None, None, None) for i, text in items[:3]] + [(9, "A null id, of five words!", *[None] * 4)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for size in (1, 250, decontamination.BLOCK_TEXT):
+        monkeypatch.setattr(decontamination, "BLOCK_TEXT", size)
+        got = decontamination.contaminated(spark.createDataFrame(rows, SCHEMA), benchmark).collect()
+        assert {(r.doc_id, r.item_id, r.score) for r in got} == {(0, 0, 1), (1, 1, 1), (2, 2, 1), (9, None, 1)} and len(got) == 4
