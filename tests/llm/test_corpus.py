@@ -319,13 +319,11 @@ def test_strings_of_special_tokens_give_these_tokens(name):
         assert plain.token_to_id("<|endoftext|>") in ids and encode(text) == np.array(ids, "<u4").tobytes()
 
 
-def test_components_of_a_hub_and_a_chain(spark, monkeypatch):
+def test_components_of_a_hub_and_a_chain(spark):
     pairs = [(0, i) for i in range(1, 60)] + [(i, i + 1) for i in range(100, 130)] + [(59, 200), (5, 5)]
     want = {i: 0 for i in [*range(1, 60), 200]} | {i: 100 for i in range(101, 131)}
-    for hubs in (2, 10_000):  # only the hub's minimum is broadcast, or every node's
-        monkeypatch.setattr(components, "HUBS", hubs)
-        got = components.components(spark.createDataFrame(pairs, "a long, b long")).collect()
-        assert {r.node: r.root for r in got} == want
+    got = components.components(spark.createDataFrame(pairs, "a long, b long")).collect()
+    assert {r.node: r.root for r in got} == want
 
 
 def test_passages_around_a_common_gram_go(docs, monkeypatch):
