@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketbars import queries
 from marketbars.operators import bars
@@ -27,6 +28,13 @@ def test_dedupe_exact_rows_matches_sql(spark, odd_dir, duck_odd):
     assert_same_rows(queries.dedupe_exact_rows(spark, odd_dir), duck_odd.sql(bars.DEDUPE_EXACT_ROWS_SQL))
 
 
+def test_dedupe_compares_few_rows_in_a_task(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(bars, "ROWS_IN_A_TASK", 100)
+    got = queries.dedupe_exact_rows(spark, odd_dir)
+    assert got.count() > 1000
+    assert got.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 200
+
+
 def test_parsing_edge_cases(spark):
     import datetime as dt
     # Made-up landed rows covering each dirty form of the text fields.
