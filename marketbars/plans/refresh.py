@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketbars.operators.cleaning import clean
 from marketbars.operators.features import bar_features
 from marketbars.operators.merge import KEY, PAYLOAD_SOURCE, _merge_sql
+from marketbars.operators.quality import missing_report
 from marketbars.operators.sqlref import BLOCKS
 from marketbars.schema import FEATURE_COLUMNS, TYPED_BAR_COLUMNS
 from marketbars.sources.versioned import VersionedTable
@@ -28,18 +29,28 @@ def feature_changes(stored: DataFrame, merged: DataFrame) -> DataFrame:
     bars on; their earlier bars are read, since averages reach back to them.
     """
     ranges = refreshed_ranges(merged)
+    bars = merged.select(*TYPED_BAR_COLUMNS)
+    refreshed = bars.join(ranges.select("ts_code"), "ts_code", "left_semi")
     in_range = F.col("trade_date") >= F.col("from_")
     old = stored.join(ranges, "ts_code").filter(in_range).select(*KEY, F.lit(True).alias("old_"))
-    new = (bar_features(clean(merged.select(*TYPED_BAR_COLUMNS)).join(ranges.select("ts_code"), "ts_code", "left_semi"))
+    new = (bar_features(clean(refreshed, missing_report(bars)))  # the gates depend on all bars
            .join(ranges, "ts_code").filter(in_range).select(*KEY, *STORED_COLUMNS, F.lit(True).alias("new_")))
     action = F.when(F.col("old_").isNull(), "insert").when(F.col("new_").isNull(), "delete").otherwise("update")
     return old.join(new, KEY, "full").select(*KEY, action.alias("action"), *STORED_COLUMNS)
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """``stored`` with the changes made. Doing so again changes nothing more."""
-    kept = stored.select(*KEY, *STORED_COLUMNS).join(changes.select(*KEY), KEY, "left_anti")
-    return kept.unionByName(changes.filter(F.col("action") != "delete").drop("action"))
+    """``stored`` with the changes made. Doing so again changes nothing more.
+
+    Rows of other symbols and of days before a symbol's first change are passed
+    on where they are; only the others are compared with the changes.
+    """
+    since = F.broadcast(changes.groupBy("ts_code").agg(F.min("trade_date").alias("since_")))  # a row for each symbol
+    dated = stored.select(*KEY, *STORED_COLUMNS).join(since, "ts_code", "left")
+    concerned = F.coalesce(F.col("trade_date") >= F.col("since_"), F.lit(False))
+    kept = dated.filter(concerned).join(changes.select(*KEY), KEY, "left_anti")
+    return (dated.filter(~concerned).unionByName(kept).drop("since_")
+            .unionByName(changes.filter(F.col("action") != "delete").drop("action")))
 
 
 def refresh_features(table: VersionedTable, changes: DataFrame) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from marketbars import queries
 from marketbars.operators import (
@@ -52,6 +53,22 @@ def test_refreshed_table_holds_the_new_features(spark, odd_dir):
     assert not before.exceptAll(now).isEmpty()
 
 
+def test_rows_without_changes_stay_where_they_are(spark):
+    """Moving the whole stored table for a few changes would cost more than all else."""
+    bars = spark.range(400, numPartitions=4).selectExpr(
+        "concat('S', id % 40) AS ts_code", "date_add(DATE '2024-01-01', CAST(id AS INT)) AS trade_date",
+        *[f"CAST(id AS DOUBLE) AS {c}" for c in refresh.STORED_COLUMNS])
+    changes = bars.filter("ts_code = 'S7' AND trade_date >= '2024-07-01'").withColumn("action", F.lit("delete"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        got = refresh.apply_changes(bars, changes).withColumn("place", F.spark_partition_id()).localCheckpoint()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert_same_rows(got.drop("place"), bars.exceptAll(changes.drop("action")).toPandas())
+    assert got.filter("place != datediff(trade_date, DATE '2024-01-01') DIV 100").isEmpty()
+
+
 def test_forecast_beats_the_current_volatility(spark, odd_dir):
     rows = queries.forecast_volatility(spark, odd_dir)
     known = rows.filter("next_vol_20d IS NOT NULL").selectExpr(
