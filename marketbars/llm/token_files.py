@@ -36,21 +36,13 @@ _ROWS = 512
 
 def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """Control and data bytes of ranks below 2**32."""
-    ranks = ranks.astype("<u4")
-    length = 1 + (ranks > 0xFF) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    codes = np.zeros(-(-len(ranks) // 4) * 4, dtype=np.uint8)
-    codes[: len(ranks)] = length - 1
-    control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], dtype=np.uint8)).sum(axis=1, dtype=np.uint8)
-    used = np.arange(4) < length[:, None]
-    return control.tobytes(), ranks.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    control, data = _encoded_ranks([ranks])
+    return control[0], data[0]
 
 
 def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
     """The ``n`` ranks that :func:`encode_ranks` coded."""
-    length = LENGTHS[np.frombuffer(control, dtype=np.uint8)].reshape(-1)[:n]
-    ranks = np.zeros((n, 4), dtype=np.uint8)
-    ranks[np.arange(4) < length[:, None]] = np.frombuffer(data, dtype=np.uint8)
-    return ranks.view("<u4").reshape(-1)
+    return _decoded_ranks([control], [data], [n])
 
 
 def _encoded(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
@@ -98,6 +90,44 @@ def _count_ids(encoded: DataFrame) -> DataFrame:
             .groupBy("id").agg(F.sum("count").alias("count")))
 
 
+def _encoded_ranks(ranks: list[np.ndarray]) -> tuple[list[bytes], list[bytes]]:
+    """Control and data bytes of several documents, coded together but each by itself."""
+    sizes = np.array([len(r) for r in ranks])
+    groups = -(-sizes // 4)
+    padded = np.zeros(int(groups.sum()) * 4, dtype="<u4")
+    inside = _inside(sizes, groups)
+    padded[inside] = np.concatenate(ranks)
+    length = 1 + (padded > 0xFF) + (padded > 0xFFFF) + (padded > 0xFFFFFF)
+    control = ((length - 1).astype(np.uint8).reshape(-1, 4) << np.array([0, 2, 4, 6], dtype=np.uint8)).sum(axis=1, dtype=np.uint8)
+    length[~inside] = 0
+    data = padded.view(np.uint8).reshape(-1, 4)[np.arange(4) < length[:, None]]
+    stops = np.cumsum(groups)
+    return _parts(control, stops), _parts(data, np.concatenate([[0], np.cumsum(length)])[4 * stops])
+
+
+def _decoded_ranks(control: list[bytes], data: list[bytes], sizes: list[int]) -> np.ndarray:
+    """The ranks of several documents in a row."""
+    inside = _inside(np.array(sizes), np.array([len(c) for c in control]))
+    length = LENGTHS[np.frombuffer(b"".join(control), dtype=np.uint8)].reshape(-1)[inside]
+    out = np.zeros((len(length), 4), dtype=np.uint8)
+    out[np.arange(4) < length[:, None]] = np.frombuffer(b"".join(data), dtype=np.uint8)
+    return out.view("<u4").reshape(-1)
+
+
+def _inside(sizes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Which places hold a rank when every document fills its last group of four."""
+    out = np.ones(int(groups.sum()) * 4, dtype=bool)
+    ends = np.cumsum(groups) * 4
+    for missing in (1, 2, 3):
+        out[ends[4 * groups - sizes >= missing] - missing] = False
+    return out
+
+
+def _parts(data: np.ndarray, stops: np.ndarray) -> list[bytes]:
+    whole = data.tobytes()
+    return [whole[a:b] for a, b in zip([0, *stops[:-1].tolist()], stops.tolist())]
+
+
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int) -> None:
     """Write the token file set of ``docs`` to the new folder ``path``.
 
@@ -115,12 +145,13 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            coded = [encode_ranks(shared.value[_plain_ids(i, n)])
-                     for n, i in zip(batch.column("n_tokens").to_pylist(), batch.column("ids").to_pylist())]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "place", "n_tokens")),
-                 pa.array([c for c, _ in coded], pa.binary()), pa.array([d for _, d in coded], pa.binary())],
-                ["doc_id", "place", "n_tokens", "control", "data"])
+            for at in range(0, len(batch), _ROWS):
+                part = batch.slice(at, _ROWS)
+                control, data = _encoded_ranks([shared.value[_plain_ids(i, n)] for n, i in
+                                                zip(part.column("n_tokens").to_pylist(), part.column("ids").to_pylist())])
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "place", "n_tokens")),
+                                                  pa.array(control, pa.binary()), pa.array(data, pa.binary())],
+                                                 ["doc_id", "place", "n_tokens", "control", "data"])
 
     # Sorting by range reads its input twice, so the coding comes after it.
     (encoded.filter("n_tokens IS NOT NULL").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -139,7 +170,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             for at in range(0, len(batch), _ROWS):
                 part = batch.slice(at, _ROWS)
                 control, data, n = (part.column(c).to_pylist() for c in ("control", "data", "n_tokens"))
-                ids = [shared.value[decode_ranks(c, d, k)].tobytes() for c, d, k in zip(control, data, n)]
+                ids = _parts(shared.value[_decoded_ranks(control, data, n)].view(np.uint8), 4 * np.cumsum(n))
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "place", "n_tokens")), pa.array(ids, pa.binary())],
                                                  ["doc_id", "place", "n_tokens", "ids"])
 

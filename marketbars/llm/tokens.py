@@ -19,7 +19,8 @@ REMEMBERED = 800_000
 _SPACE = "\t-\r \x85\xa0  -     　"
 _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _ANY_SPACE = re.compile(f"[{_SPACE}]")
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+# Letters and the ASCII signs or digits after them, which both vocabularies encode apart.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-@[-`{-~]*)")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -70,21 +71,24 @@ class TextEncoder:
         self.model = self.tokenizer.model
         self.after_space = _Remembered(self._after_space)
         self.bare = _Remembered(self._bare)
+        self.letters = _Remembered(self._merged)  # one entry for all cases and endings of a word
 
     def _ids(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _merged(self, letters: str) -> bytes:
         """Ids of letters (perhaps after a space), which always stay together before merging."""
-        letters = letters if self.keeps_space else letters.lower()
-        merged = self.model.tokenize(letters.encode().decode("latin-1").translate(_LETTERS))
-        return _packed([t.id for t in merged])
+        if not letters.isascii() or letters[0] == " ":
+            letters = letters.encode().decode("latin-1").translate(_LETTERS)
+        return _packed([t.id for t in self.model.tokenize(letters)])
 
     def _bare(self, piece: str) -> bytes:
         plain = _PLAIN_WORD.fullmatch(piece)
         if plain is None:
             return self._ids(piece)
-        return self._merged(plain[1]) + (self.bare[plain[2]] if plain[2] else b"")
+        letters, ending = plain.groups()
+        ids = self._merged(letters) if self.keeps_space else self.letters[letters.lower()]
+        return ids + self.bare[ending] if ending else ids
 
     def _after_space(self, word: str) -> bytes:
         if not self.keeps_space:
