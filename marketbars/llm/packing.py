@@ -19,7 +19,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,8 +57,8 @@ def text_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int = S
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def best_fit_plan(counts: dict[int, int], capacity: int) -> pd.DataFrame:
-    """Where the pieces of each length go, as runs.
+def best_fit_plan(counts: dict[int, int], capacity: int) -> np.ndarray:
+    """Where the pieces of each length go, as runs ordered by length and rank.
 
     A run serves the pieces of ``length`` from rank ``first`` on: ``each`` at a
     time share a sequence, beginning with number ``sequence`` at ``offset``.
@@ -99,7 +98,7 @@ def best_fit_plan(counts: dict[int, int], capacity: int) -> pd.DataFrame:
                 add(gap, first + full + (rest > 0), number - full - (rest > 0))
             rank += full * each + rest
             left -= full * each + rest
-    return pd.DataFrame(plan, columns=["length", "first", "each", "sequence", "offset"], dtype="int64")
+    return np.array(sorted(plan), dtype=[(name, "<i8") for name in ("length", "first", "each", "sequence", "offset")])
 
 
 def ranked_by_length(pieces: DataFrame) -> DataFrame:
@@ -118,14 +117,15 @@ def ranked_by_length(pieces: DataFrame) -> DataFrame:
     before = (spans.groupby("length")["n"].cumsum() - spans["n"]).to_numpy()
     shared = ordered.sparkSession.sparkContext.broadcast((spans["low"].to_numpy(), before))
 
-    def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         low, before = shared.value
         by_place = np.argsort(low)
         for batch in batches:
-            at = by_place[np.searchsorted(low[by_place], batch["place"], side="right") - 1]
-            yield batch.assign(rank=before[at] + batch["place"] - low[at]).drop(columns="place")
+            place = batch.column("place").to_numpy()
+            at = by_place[np.searchsorted(low[by_place], place, side="right") - 1]
+            yield batch.drop_columns("place").append_column("rank", pa.array(before[at] + place - low[at]))
 
-    return ordered.mapInPandas(rank, "doc_id long, piece int, start long, length long, ids_crc32 long, rank long")
+    return ordered.mapInArrow(rank, "doc_id long, piece int, start long, length long, ids_crc32 long, rank long")
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
@@ -133,18 +133,16 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
     ranked = ranked_by_length(pieces)
     counts = {r["length"]: r["n"] for r in  # a row for each length, up to the capacity
               ranked.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    plan = best_fit_plan(counts, capacity).sort_values(["length", "first"])
-    shared = pieces.sparkSession.sparkContext.broadcast(plan)
+    shared = pieces.sparkSession.sparkContext.broadcast(best_fit_plan(counts, capacity))
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = shared.value
-        keys = runs["length"].to_numpy() * 2**48 + runs["first"].to_numpy()
+        keys = runs["length"] * 2**48 + runs["first"]
         for batch in batches:
-            length = batch["length"].to_numpy()
-            run = runs.iloc[np.searchsorted(keys, length * 2**48 + batch["rank"].to_numpy(), side="right") - 1]
-            nth = batch["rank"].to_numpy() - run["first"].to_numpy()
-            each = run["each"].to_numpy()
-            yield batch.drop(columns="rank").assign(sequence_id=run["sequence"].to_numpy() + nth // each,
-                                                    offset=run["offset"].to_numpy() + nth % each * length)
-
-    return ranked.mapInPandas(place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+            length, rank = (batch.column(c).to_numpy() for c in ("length", "rank"))
+            run = runs[np.searchsorted(keys, length * 2**48 + rank, side="right") - 1]
+            nth = rank - run["first"]
+            yield (batch.drop_columns("rank").append_column("sequence_id", pa.array(run["sequence"] + nth // run["each"]))
+                   .append_column("offset", pa.array(run["offset"] + nth % run["each"] * length)))
+
+    return ranked.mapInArrow(place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")

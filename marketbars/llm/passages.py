@@ -156,13 +156,18 @@ def _packed(runs: np.ndarray) -> bytes:
     return b"".join(np.ascontiguousarray(runs[name]).view(np.uint8).reshape(len(runs), -1).T.tobytes() for name, _ in _FIELDS)
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    n, at = len(data) // np.dtype(_FIELDS).itemsize, 0
-    out = np.empty(n, dtype=_FIELDS)
-    for name, kind in _FIELDS:
-        width = np.dtype(kind).itemsize
-        out[name] = np.frombuffer(data, np.uint8, n * width, at).reshape(width, n).T.copy().view(kind).reshape(-1)
-        at += n * width
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    """The runs of all values of a column, each read where it lies, so that a bucket is held once."""
+    size = np.dtype(_FIELDS).itemsize
+    out, first = np.empty(sum(len(value.as_buffer()) for value in column) // size, dtype=_FIELDS), 0
+    for value in column:
+        data, at = value.as_buffer(), 0
+        n = len(data) // size
+        for name, kind in _FIELDS:
+            width = np.dtype(kind).itemsize
+            out[name][first: first + n] = np.frombuffer(data, np.uint8, n * width, at).reshape(width, n).T.copy().view(kind).reshape(-1)
+            at += n * width
+        first += n
     return out
 
 
@@ -247,7 +252,7 @@ def _meets_another(runs: np.ndarray, shift: np.uint64, common: _CommonGrams) ->
 
 def _settle(table: pa.Table, common: _CommonGrams) -> pa.Table:
     """Of one bucket: runs covered by an earlier document, and those that may be in part."""
-    runs = np.concatenate([_unpacked(d) for d in table.column("data").to_pylist()])
+    runs = _unpacked(table.column("data"))
     if table.column("bucket")[0].as_py() < 0:
         return _found(runs, np.ones(len(runs), dtype=bool))
     runs, group = _sorted(runs)

@@ -32,8 +32,9 @@ BITS = 12
 GOOD = 0.3
 REPEATED_WEIGHT = 3
 FEW = 20
-_BLOCK = 1 << 20
-_ROWS = 512  # a text takes 48 kB while it is described, however short it is
+# Texts described at once. Each takes 100 kB meanwhile, however short it is, and a worker keeps what it once took.
+_BLOCK = 1 << 18
+_ROWS = 128
 
 
 def trigram_counts(texts: list[bytes]) -> np.ndarray:
@@ -98,6 +99,11 @@ class QualityModel:
             out[first: first + len(part)] = np.where(counts.any(axis=1), vote, self.labels.mean())
         return np.clip(out, 0, 1)
 
+    def column_scores(self, texts: pa.Array) -> np.ndarray:
+        """Scores of a column of texts, of which only some are held as Python strings at a time."""
+        parts = (texts.slice(at, _ROWS).to_pylist() for at in range(0, len(texts), _ROWS))
+        return np.concatenate([np.empty(0), *map(self.scores, parts)])
+
 
 def _fitted(docs: DataFrame, labels: DataFrame, sample: int) -> Broadcast[QualityModel]:
     known = labelled_texts(docs, labels, sample)
@@ -113,7 +119,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.value.scores(batch.column(1).to_pylist()))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.value.column_scores(batch.column(1)))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
 
@@ -124,6 +130,6 @@ def good_documents(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(model.value.scores(batch.column(text).to_pylist()) >= GOOD))
+            yield batch.filter(pa.array(model.value.column_scores(batch.column(text)) >= GOOD))
 
     return docs.mapInArrow(keep, docs.schema)

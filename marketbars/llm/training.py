@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from typing import TYPE_CHECKING
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+if TYPE_CHECKING:  # tasks load this module too, and pandas would take 45 MB of each worker
+    import pandas as pd
+
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, sample: int) -> pd.DataFrame:
     """``text`` and ``label`` of up to ``sample`` documents for each of the labels 0 and 1.

@@ -6,6 +6,8 @@ import hashlib
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 
 import duckdb
@@ -311,6 +313,30 @@ def test_toxicity_of_a_batch_of_very_short_texts():
         assert len(model.scores(texts)) == len(texts) and np.isfinite(model.scores(texts)).all()
 
 
+def test_documents_coded_together_equal_each_alone():
+    rng = np.random.default_rng(3)
+    ranks = [(2 ** rng.uniform(0, 32, n)).astype("<u4") for n in (1, 4, 7, 0, 2, 3, 1000, 5)]
+    control, data = token_files._encoded_ranks(ranks)
+    assert list(zip(control, data)) == [token_files.encode_ranks(r) for r in ranks]
+    assert (token_files._decoded_ranks(control, data, [len(r) for r in ranks]) == np.concatenate(ranks)).all()
+
+
+def test_a_word_is_merged_once_for_all_its_cases_and_endings():
+    encoder = tokens.TextEncoder(_definition("word_bpe_49k.json"))
+    merged, merge = [], encoder.letters.encode
+    encoder.letters.encode = lambda letters: merged.append(letters) or merge(letters)
+    text = "Sparrow sparrow, SPARROW. sparrow!? sparrow12"
+    ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.encode(text) == np.array(ids, "<u4").tobytes() and merged == ["sparrow"]
+
+
+def test_tasks_load_no_pandas():
+    """Each worker would hold 45 MB more."""
+    code = ("import sys; from marketbars.llm import packing, passages, quality, simhash, token_files; "
+            "sys.exit('pandas' in sys.modules)")
+    assert subprocess.run([sys.executable, "-c", code]).returncode == 0
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_strings_of_special_tokens_give_these_tokens(name):
     plain, encode = Tokenizer.from_str(_definition(name)), tokens.TextEncoder(_definition(name)).encode
