@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +31,11 @@ from marketbars.llm.common import staged
 from marketbars.llm.tokens import SharedEncoder
 
 # For each control byte, the lengths of its four ranks in bytes.
-LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
+LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1).astype(np.uint8)
+# For each length, which of a rank's four bytes are kept, as one number.
+_KEPT = (np.arange(4) < np.arange(5)[:, None]).view("<u4").reshape(-1)
 _ROWS = 512
+_TEXT_BYTES = 2**24
 
 
 def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -52,27 +56,41 @@ def _encoded(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     whose ``ids`` hold how often it met each id, in eight bytes each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(SharedEncoder(definition))  # one vocabulary file
-    end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text, total = shared.value.encode, np.zeros(1, dtype="<i8")
+        total = np.zeros(1, dtype="<i8")
         for batch in batches:
-            for at in range(0, len(batch), _ROWS):
-                part = batch.slice(at, _ROWS)
-                ids = [np.frombuffer(encode_text(t.as_py()) + end, dtype="<u4") for t in part.column(1)]
-                count = np.bincount(np.concatenate(ids), minlength=len(total))
+            for part in _text_parts(batch):
+                ids, bounds = shared.value.encode_all(part.column(1))
+                ids = np.insert(ids, bounds[1:], end_id)
+                bounds = bounds + np.arange(len(bounds))
+                count = np.bincount(ids, minlength=len(total))
                 count[: len(total)] += total
                 total = count
-                narrow = [i.astype("<u2") if i.max() < 2**16 else i for i in ids]
-                yield _row(part.column(0), pa.array(map(len, ids), pa.int64()), narrow)
-        yield _row(pa.array([None], pa.int64()), pa.array([None], pa.int64()), [total])
+                if ids.max() < 2**16:
+                    ids = ids.astype("<u2")
+                yield _row(part.column(0), pa.array(np.diff(bounds)), _binary(ids, bounds))
+        yield _row(pa.array([None], pa.int64()), pa.array([None], pa.int64()), pa.array([total.tobytes()], pa.binary()))
 
-    def _row(doc_id: pa.Array, n_tokens: pa.Array, ids: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([doc_id, n_tokens, pa.array([i.tobytes() for i in ids], pa.binary())], ["doc_id", "n_tokens", "ids"])
+    def _row(doc_id: pa.Array, n_tokens: pa.Array, ids: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([doc_id, n_tokens, ids], ["doc_id", "n_tokens", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
 
 
+def _text_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of about 16 MB of text (second column), or of one longer text."""
+    number = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(), dtype=np.int64) // _TEXT_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(batch)]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
+def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for each stretch of ``values`` between two bounds."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
 def _plain_ids(ids: bytes, n: int) -> np.ndarray:
     return np.frombuffer(ids, dtype="<u2" if len(ids) == 2 * n else "<u4")
 
@@ -97,21 +115,24 @@ def _encoded_ranks(ranks: list[np.ndarray]) -> tuple[list[bytes], list[bytes]]:
     padded = np.zeros(int(groups.sum()) * 4, dtype="<u4")
     inside = _inside(sizes, groups)
     padded[inside] = np.concatenate(ranks)
-    length = 1 + (padded > 0xFF) + (padded > 0xFFFF) + (padded > 0xFFFFFF)
-    control = ((length - 1).astype(np.uint8).reshape(-1, 4) << np.array([0, 2, 4, 6], dtype=np.uint8)).sum(axis=1, dtype=np.uint8)
-    length[~inside] = 0
-    data = padded.view(np.uint8).reshape(-1, 4)[np.arange(4) < length[:, None]]
+    length = np.ones(len(padded), dtype=np.uint8)
+    for most in (0xFF, 0xFFFF, 0xFFFFFF):
+        length += padded > most
+    first, second, third, fourth = (length - 1).reshape(-1, 4).T
+    control = first | second << 2 | third << 4 | fourth << 6
+    length *= inside
+    data = padded.view(np.uint8)[_KEPT[length].view(bool)]
     stops = np.cumsum(groups)
-    return _parts(control, stops), _parts(data, np.concatenate([[0], np.cumsum(length)])[4 * stops])
+    return _parts(control, stops), _parts(data, np.concatenate([[0], np.cumsum(length, dtype=np.int64)])[4 * stops])
 
 
 def _decoded_ranks(control: list[bytes], data: list[bytes], sizes: list[int]) -> np.ndarray:
     """The ranks of several documents in a row."""
     inside = _inside(np.array(sizes), np.array([len(c) for c in control]))
     length = LENGTHS[np.frombuffer(b"".join(control), dtype=np.uint8)].reshape(-1)[inside]
-    out = np.zeros((len(length), 4), dtype=np.uint8)
-    out[np.arange(4) < length[:, None]] = np.frombuffer(b"".join(data), dtype=np.uint8)
-    return out.view("<u4").reshape(-1)
+    out = np.zeros(len(length), dtype="<u4")
+    out.view(np.uint8)[_KEPT[length].view(bool)] = np.frombuffer(b"".join(data), dtype=np.uint8)
+    return out
 
 
 def _inside(sizes: np.ndarray, groups: np.ndarray) -> np.ndarray:

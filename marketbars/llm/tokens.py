@@ -4,16 +4,25 @@ Both kinds of vocabulary used here split a text at white space before merging
 anything, so the ids of a text are the ids of its pieces in a row. Each Python
 worker keeps the ids of the pieces it has met (up to ``REMEMBERED``), which
 spares the merging for all but new words.
+
+Vocabularies that drop white space give many texts at once: Arrow finds their
+distinct words, and Python only sees the pieces that are new to the worker.
 """
 
 from __future__ import annotations
 
 import re
+import string
 import struct
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 REMEMBERED = 800_000
+KNOWN_PIECES = 2_000_000  # in flat arrays, some 40 bytes each
 
 # White space by the Unicode property, which the tokenizers' own patterns use.
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -21,6 +30,8 @@ _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _ANY_SPACE = re.compile(f"[{_SPACE}]")
 # Letters and the ASCII signs or digits after them, which both vocabularies encode apart.
 _PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-@[-`{-~]*)")
+_WORD_LETTERS = string.ascii_letters + "".join(chr(c) for c in range(0xC0, 0x100) if chr(c) not in "×÷")
+_SIGNS = string.punctuation + string.digits
 
 
 def _byte_letters() -> dict[int, str]:
@@ -55,6 +66,45 @@ class _Remembered(dict):
         return ids
 
 
+def _stretches(ids: np.ndarray, bounds: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches ``at`` of ``ids`` in a row, and their bounds; stretch k lies between bounds k and k + 1."""
+    sizes = np.diff(bounds)[at]
+    out = np.concatenate([[0], np.cumsum(sizes)])
+    return ids[np.arange(out[-1]) + np.repeat(bounds[at] - out[:-1], sizes)], out
+
+
+class _KnownPieces:
+    """Ids of pieces in flat arrays, which take a small part of a dictionary's memory."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self.encode = encode
+        self.clear()
+
+    def clear(self) -> None:
+        self.pieces, self.ids, self.bounds = pa.array([], pa.string()), np.zeros(0, dtype="<u4"), np.zeros(1, dtype=np.int64)
+
+    def find(self, pieces: pa.Array) -> np.ndarray:
+        """The stretch of ``ids`` that belongs to each of these different pieces; unknown ones are encoded."""
+        if len(self.pieces) >= KNOWN_PIECES:
+            self.clear()
+        at = pc.index_in(pieces, value_set=self.pieces)
+        new = pieces.filter(at.is_null())
+        found = at.fill_null(-1).to_numpy().copy()
+        found[found < 0] = np.arange(len(self.pieces), len(self.pieces) + len(new))
+        sizes = []
+
+        def each() -> Iterator[int]:  # keeps no list alive, which the garbage collector would visit again and again
+            for piece in new.to_pylist():
+                ids = self.encode(piece)
+                sizes.append(len(ids))
+                yield from ids
+
+        self.ids = np.concatenate([self.ids, np.fromiter(each(), dtype="<u4")])
+        self.pieces = pa.concat_arrays([self.pieces, new])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes, dtype=np.int64)])
+        return found
+
+
 class TextEncoder:
     """Encodes texts exactly as the tokenizer itself does on the whole text.
 
@@ -64,14 +114,17 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.has_special = re.compile("|".join(special)).search if special else lambda text: None
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.has_special = re.compile("|".join(map(re.escape, special))).search if special else lambda text: None
         # A vocabulary that drops white space gives a space no id.
         self.keeps_space = bool(self._ids(" "))
         self.model = self.tokenizer.model
         self.after_space = _Remembered(self._after_space)
         self.bare = _Remembered(self._bare)
         self.letters = _Remembered(self._merged)  # one entry for all cases and endings of a word
+        # Words can be encoded apart if no special token reaches over white space or hides in a plain word.
+        self.by_word = not self.keeps_space and not any(_ANY_SPACE.search(s) or _PLAIN_WORD.fullmatch(f"a{s}") for s in special)
+        self.known = _KnownPieces(self._piece)
 
     def _ids(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -119,6 +172,33 @@ class TextEncoder:
         return b"".join(self.after_space[p[1:]] if p[0] == " " and not _ANY_SPACE.match(p[-1]) else self.bare[p]
                         for p in _PIECES.findall(text))
 
+    def _piece(self, piece: str) -> list[int]:
+        if piece.isalpha():
+            if piece.isascii():
+                return [t.id for t in self.model.tokenize(piece)]
+            if _PLAIN_WORD.fullmatch(piece):
+                return [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(_LETTERS))]
+        return self.tokenizer.encode(piece, add_special_tokens=False).ids
+
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and their bounds: text k lies between bounds k and k + 1."""
+        if not self.by_word:
+            ids = [self.encode(t) for t in texts.to_pylist()]
+            return np.frombuffer(b"".join(ids), dtype="<u4"), np.cumsum([0, *(len(i) // 4 for i in ids)])
+        split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        words = split.values.dictionary_encode()
+        ids, bounds = _stretches(*self._word_ids(words.dictionary), words.indices.to_numpy())
+        return ids, bounds[split.offsets.to_numpy()]
+
+    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of different words in a row, and their bounds. Letters and the signs after them are looked up apart."""
+        letters, ending = pc.ascii_rtrim(words, _SIGNS), pc.utf8_ltrim(words, _WORD_LETTERS)
+        plain = pc.equal(pc.add(pc.binary_length(letters), pc.binary_length(ending)), pc.binary_length(words))
+        pieces = pa.concat_arrays([pc.if_else(plain, pc.utf8_lower(letters), words), pc.if_else(plain, ending, "")]).dictionary_encode()
+        at = self.known.find(pieces.dictionary)[pieces.indices.to_numpy()]
+        ids, bounds = _stretches(self.known.ids, self.known.bounds, at.reshape(2, -1).T.reshape(-1))
+        return ids, bounds[::2]
+
 
 class SharedEncoder:
     """A tokenizer definition to broadcast. A worker builds its encoder on first use.
@@ -133,10 +213,16 @@ class SharedEncoder:
     def __reduce__(self):
         return SharedEncoder, (self.definition,)
 
-    def encode(self, text: str | None) -> bytes:
+    def _built(self) -> TextEncoder:
         if self._encoder is None:
             self._encoder = TextEncoder(self.definition)
-        return self._encoder.encode(text)
+        return self._encoder
+
+    def encode(self, text: str | None) -> bytes:
+        return self._built().encode(text)
+
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return self._built().encode_all(texts)
 
 
 def read_definition(path: str) -> str:

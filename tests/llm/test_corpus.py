@@ -12,6 +12,7 @@ import zlib
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -330,6 +331,44 @@ def test_a_word_is_merged_once_for_all_its_cases_and_endings():
     assert encoder.encode(text) == np.array(ids, "<u4").tobytes() and merged == ["sparrow"]
 
 
+@pytest.mark.parametrize("special", [None, "ab", "x y"])
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_encoded_together_equal_the_tokenizer(name, special, monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_PIECES", 50)
+    plain = Tokenizer.from_str(_definition(name))
+    if special:
+        plain.add_special_tokens([special])
+    encoder = tokens.TextEncoder(plain.to_str())
+    rng = random.Random(2)
+    # Made-up pieces: cases, accents and marks that combine, signs, all kinds of white space, special tokens.
+    parts = ["ab", "Bc", "x", "y", " ", "  ", "\n", "\t", "\xa0", ".", "!?", "'s", "É", "e\u0301", "J", "\u030c", "İ", "ß", "×", "3", "日", "\x00",
+             "<|endoftext|>", "<|EndOfText|>"]
+    for n in (0, 1, 700, 700):
+        texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) if rng.random() < 0.9 else None for _ in range(n)]
+        ids, bounds = encoder.encode_all(pa.array(texts, pa.string()))
+        assert len(bounds) == n + 1 and bounds[-1] == len(ids)
+        for text, a, b in zip(texts, bounds, bounds[1:]):
+            assert ids[a:b].tolist() == plain.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
+def test_texts_encoded_together_merge_each_word_once():
+    encoder = tokens.TextEncoder(_definition("word_bpe_49k.json"))
+    merged, merge = [], encoder.known.encode
+    encoder.known.encode = lambda piece: merged.append(piece) or merge(piece)
+    for _ in range(2):
+        encoder.encode_all(pa.array(["Sparrow élan sparrow,", "SPARROW.\nÉLAN, sparrow"]))
+    assert sorted(merged) == ["", ",", ".", "sparrow", "élan"]
+
+
+def test_text_parts_hold_every_row_in_order(monkeypatch):
+    monkeypatch.setattr(token_files, "_TEXT_BYTES", 10)
+    texts = ["a" * 4, None, "b" * 25, "", "c" * 9, "d", "e" * 30]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    parts = list(token_files._text_parts(batch))
+    assert len(parts) > 2 and pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
+    assert not list(token_files._text_parts(batch.slice(0, 0)))
+
+
 def test_tasks_load_no_pandas():
     """Each worker would hold 45 MB more."""
     code = ("import sys; from marketbars.llm import packing, passages, quality, simhash, token_files; "
