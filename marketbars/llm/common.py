@@ -5,7 +5,9 @@ from __future__ import annotations
 import gc
 import string
 import time
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +42,26 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def lean(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``function`` for ``mapInArrow``, with Arrow's unused memory given back after every batch.
+
+    Python workers go on to other tasks and stages, and Arrow would keep all the
+    memory that any of them once took.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release = pa.default_memory_pool().release_unused
+
+        def each() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch
+                release()
+
+        yield from function(each())
+        release()
+
+    return run
+
+
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose ``doc_id`` is in ``kept``, with all their columns. Null ids equal each other.
 

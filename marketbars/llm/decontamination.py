@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.llm.common import drop_documents, staged
+from marketbars.llm.common import drop_documents, lean, staged
 from marketbars.llm.wordhash import ngram_hashes, text_batches, word_hashes
 
 SEED_WORDS = 5
@@ -117,7 +117,7 @@ def _matches(docs: DataFrame, shared: Broadcast[_Items], least_score: float) ->
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              ["doc_id", "digest", "item_id", "score", "first_word", "n_words"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text", _digest().alias("digest")).mapInArrow(search, _HITS)
+    return docs.select(F.col("doc_id").cast("long"), "text", _digest().alias("digest")).mapInArrow(lean(search), _HITS)
 
 
 def _stretches(bounds, row, at, seed, sizes) -> Iterator[tuple[int, int, int, int]]:

@@ -23,10 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.llm.common import staged
-from marketbars.llm.tokens import SharedEncoder
+from marketbars.llm.common import lean, staged
+from marketbars.llm.tokens import SharedEncoder, text_parts
 
 SEQUENCE = 2048
+_TEXT_BYTES = 2**22  # of text encoded at once; a worker keeps the memory it once took for them
 
 
 def text_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int = SEQUENCE) -> DataFrame:
@@ -36,25 +37,24 @@ def text_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int = S
     ``end_id``. A null text counts as empty and gives one piece of one token.
     """
     shared = docs.sparkSession.sparkContext.broadcast(SharedEncoder(definition))  # one vocabulary file
-    end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text = shared.value.encode
-        for batch in batches:
+        for part in (part for batch in batches for part in text_parts(batch, _TEXT_BYTES)):
             out = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode_text(text.as_py()) + end
-                n = len(ids) // 4
+            ids, bounds = shared.value.encode_all(part.column(1))
+            ids, bounds = np.insert(ids, bounds[1:], end_id), (bounds + np.arange(len(bounds))).tolist()
+            for doc_id, begin, after in zip(part.column(0).to_pylist(), bounds, bounds[1:]):
+                n = after - begin
                 stops = [*range((n - 1) % capacity + 1, n, capacity), n]
                 for piece, (start, stop) in enumerate(zip([0, *stops], stops)):
-                    out.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start: 4 * stop])))
+                    out.append((doc_id, piece, start, stop - start, zlib.crc32(ids[begin + start: begin + stop])))
             columns = list(zip(*out)) or [[]] * 5
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
                                              ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+        lean(cut), "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
 def best_fit_plan(counts: dict[int, int], capacity: int) -> np.ndarray:
@@ -125,7 +125,7 @@ def ranked_by_length(pieces: DataFrame) -> DataFrame:
             at = by_place[np.searchsorted(low[by_place], place, side="right") - 1]
             yield batch.drop_columns("place").append_column("rank", pa.array(before[at] + place - low[at]))
 
-    return ordered.mapInArrow(rank, "doc_id long, piece int, start long, length long, ids_crc32 long, rank long")
+    return ordered.mapInArrow(lean(rank), "doc_id long, piece int, start long, length long, ids_crc32 long, rank long")
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
@@ -145,4 +145,4 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
             yield (batch.drop_columns("rank").append_column("sequence_id", pa.array(run["sequence"] + nth // run["each"]))
                    .append_column("offset", pa.array(run["offset"] + nth % run["each"] * length)))
 
-    return ranked.mapInArrow(place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    return ranked.mapInArrow(lean(place), "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")

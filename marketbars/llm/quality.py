@@ -22,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.llm.common import lean
 from marketbars.llm.training import labelled_texts
 from marketbars.llm.wordhash import text_batches, word_hashes
 
@@ -121,7 +122,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.value.column_scores(batch.column(1)))], ["doc_id", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lean(score), "doc_id long, score double")
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
@@ -132,4 +133,4 @@ def good_documents(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
         for batch in batches:
             yield batch.filter(pa.array(model.value.column_scores(batch.column(text)) >= GOOD))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.mapInArrow(lean(keep), docs.schema)

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.llm.common import keep_documents, staged
+from marketbars.llm.common import keep_documents, lean, staged
 from marketbars.llm.components import components
 
 RADIUS = 3
@@ -63,7 +63,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             bits = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(compute, "doc_id long, bits long")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lean(compute), "doc_id long, bits long")
 
 
 def _add(x: tuple, y: tuple) -> tuple:
@@ -165,7 +165,7 @@ def links(prints: DataFrame) -> DataFrame:
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
              .withColumns({"first": F.least("own", "other"), "second": F.greatest("own", "other")}))
     groups = dealt.groupBy("file", "value", "first", "second").agg(F.collect_list(F.struct("bits", "node")).alias("members"))
-    return groups.select("members").mapInArrow(_compare, "a long, b long")
+    return groups.select("members").mapInArrow(lean(_compare), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

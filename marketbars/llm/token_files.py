@@ -23,12 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketbars.llm.common import staged
-from marketbars.llm.tokens import SharedEncoder
+from marketbars.llm.tokens import SharedEncoder, text_parts
 
 # For each control byte, the lengths of its four ranks in bytes.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1).astype(np.uint8)
@@ -79,10 +78,7 @@ def _encoded(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
 
 
 def _text_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The rows of a batch in parts of about 16 MB of text (second column), or of one longer text."""
-    number = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(), dtype=np.int64) // _TEXT_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(batch)]
-    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+    return text_parts(batch, _TEXT_BYTES)
 
 
 def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

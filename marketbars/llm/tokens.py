@@ -5,8 +5,9 @@ anything, so the ids of a text are the ids of its pieces in a row. Each Python
 worker keeps the ids of the pieces it has met (up to ``REMEMBERED``), which
 spares the merging for all but new words.
 
-Vocabularies that drop white space give many texts at once: Arrow finds their
-distinct words, and Python only sees the pieces that are new to the worker.
+Many texts at once take less time and memory: Arrow finds their distinct words,
+Python only sees the pieces that are new to the worker, and their ids are kept in
+flat arrays.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 REMEMBERED = 800_000
-KNOWN_PIECES = 2_000_000  # in flat arrays, some 40 bytes each
+KNOWN_PIECES = 400_000  # in flat arrays, some 40 bytes each
 
 # White space by the Unicode property, which the tokenizers' own patterns use.
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -32,6 +33,9 @@ _ANY_SPACE = re.compile(f"[{_SPACE}]")
 _PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-@[-`{-~]*)")
 _WORD_LETTERS = string.ascii_letters + "".join(chr(c) for c in range(0xC0, 0x100) if chr(c) not in "×÷")
 _SIGNS = string.punctuation + string.digits
+# A word with the white space character before it. White space further ahead belongs to the word before.
+_SPACED_WORD = f"[{_SPACE}]?[^{_SPACE}]+"
+_BREAK = "\0"
 
 
 def _byte_letters() -> dict[int, str]:
@@ -48,6 +52,13 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def text_parts(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of about ``size`` bytes of text (second column), or of one longer text."""
+    number = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(), dtype=np.int64) // size
+    cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(batch)]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
 class _UnevenSpace(Exception):
     """White space other than single spaces and line breaks between words."""
 
@@ -82,14 +93,26 @@ class _KnownPieces:
 
     def clear(self) -> None:
         self.pieces, self.ids, self.bounds = pa.array([], pa.string()), np.zeros(0, dtype="<u4"), np.zeros(1, dtype=np.int64)
+        self.met_again = np.zeros(0, dtype=bool)
+
+    def forget(self) -> None:
+        """Keep only the pieces that were met again, or none if these are most of them."""
+        kept = np.flatnonzero(self.met_again)
+        if len(kept) > len(self.pieces) // 2:
+            return self.clear()
+        self.pieces = self.pieces.take(pa.array(kept))
+        self.ids, self.bounds = _stretches(self.ids, self.bounds, kept)
+        self.met_again = np.zeros(len(kept), dtype=bool)
 
     def find(self, pieces: pa.Array) -> np.ndarray:
         """The stretch of ``ids`` that belongs to each of these different pieces; unknown ones are encoded."""
         if len(self.pieces) >= KNOWN_PIECES:
-            self.clear()
+            self.forget()
         at = pc.index_in(pieces, value_set=self.pieces)
         new = pieces.filter(at.is_null())
         found = at.fill_null(-1).to_numpy().copy()
+        self.met_again[found[found >= 0]] = True
+        self.met_again = np.concatenate([self.met_again, np.zeros(len(new), dtype=bool)])
         found[found < 0] = np.arange(len(self.pieces), len(self.pieces) + len(new))
         sizes = []
 
@@ -115,6 +138,7 @@ class TextEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.not_by_word = "|".join(map(re.escape, [*special, _BREAK]))
         self.has_special = re.compile("|".join(map(re.escape, special))).search if special else lambda text: None
         # A vocabulary that drops white space gives a space no id.
         self.keeps_space = bool(self._ids(" "))
@@ -173,15 +197,18 @@ class TextEncoder:
                         for p in _PIECES.findall(text))
 
     def _piece(self, piece: str) -> list[int]:
-        if piece.isalpha():
-            if piece.isascii():
+        letters = piece.removeprefix(" ")
+        if letters.isalpha():
+            if piece.isascii() and letters == piece:
                 return [t.id for t in self.model.tokenize(piece)]
-            if _PLAIN_WORD.fullmatch(piece):
+            if _PLAIN_WORD.fullmatch(letters):
                 return [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(_LETTERS))]
         return self.tokenizer.encode(piece, add_special_tokens=False).ids
 
     def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and their bounds: text k lies between bounds k and k + 1."""
+        if self.keeps_space:
+            return self._spaced_ids(texts.fill_null(""))
         if not self.by_word:
             ids = [self.encode(t) for t in texts.to_pylist()]
             return np.frombuffer(b"".join(ids), dtype="<u4"), np.cumsum([0, *(len(i) // 4 for i in ids)])
@@ -190,11 +217,33 @@ class TextEncoder:
         ids, bounds = _stretches(*self._word_ids(words.dictionary), words.indices.to_numpy())
         return ids, bounds[split.offsets.to_numpy()]
 
+    def _spaced_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`encode_all` for a vocabulary that keeps white space. Texts with special tokens are encoded whole."""
+        whole = pc.match_substring_regex(texts, self.not_by_word)
+        broken = pc.replace_substring_regex(pc.if_else(whole, "", texts), _SPACED_WORD, rf"{_BREAK}\0")
+        split = pc.split_pattern(broken, _BREAK)
+        words = split.values.dictionary_encode()
+        ids, bounds = _stretches(*self._word_ids(words.dictionary), words.indices.to_numpy())
+        bounds = bounds[split.offsets.to_numpy()]
+        if not pc.any(whole).as_py():
+            return ids, bounds
+        apart = [np.frombuffer(self._ids(t), dtype="<u4") for t in texts.filter(whole).to_pylist()]
+        at = np.arange(len(texts))
+        at[whole.to_numpy(zero_copy_only=False)] = len(texts) + np.arange(len(apart))
+        return _stretches(np.concatenate([ids, *apart]), np.concatenate([bounds, bounds[-1] + np.cumsum([len(a) for a in apart])]), at)
+
     def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of different words in a row, and their bounds. Letters and the signs after them are looked up apart."""
-        letters, ending = pc.ascii_rtrim(words, _SIGNS), pc.utf8_ltrim(words, _WORD_LETTERS)
+        if self.keeps_space:  # letters may follow a space, and line breaks may follow signs
+            letters, ending = pc.ascii_rtrim(words, f"{_SIGNS}\n"), pc.utf8_ltrim(words, f"{_WORD_LETTERS} ")
+        else:
+            letters, ending = pc.ascii_rtrim(words, _SIGNS), pc.utf8_ltrim(words, _WORD_LETTERS)
         plain = pc.equal(pc.add(pc.binary_length(letters), pc.binary_length(ending)), pc.binary_length(words))
-        pieces = pa.concat_arrays([pc.if_else(plain, pc.utf8_lower(letters), words), pc.if_else(plain, ending, "")]).dictionary_encode()
+        if self.keeps_space:
+            plain = pc.and_(plain, pc.invert(pc.ends_with(letters, " ")))
+        else:
+            letters = pc.utf8_lower(letters)
+        pieces = pa.concat_arrays([pc.if_else(plain, letters, words), pc.if_else(plain, ending, "")]).dictionary_encode()
         at = self.known.find(pieces.dictionary)[pieces.indices.to_numpy()]
         ids, bounds = _stretches(self.known.ids, self.known.bounds, at.reshape(2, -1).T.reshape(-1))
         return ids, bounds[::2]
@@ -218,9 +267,6 @@ class SharedEncoder:
             self._encoder = TextEncoder(self.definition)
         return self._encoder
 
-    def encode(self, text: str | None) -> bytes:
-        return self._built().encode(text)
-
     def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return self._built().encode_all(texts)
 

@@ -9,6 +9,7 @@ import re
 import subprocess
 import sys
 import zlib
+from types import SimpleNamespace
 
 import duckdb
 import numpy as np
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from marketbars.llm import (
-    components, decontamination, exact_dedup, licenses, line_dedup, packing, passages, quality, simhash, token_files, tokens, toxicity,
+    common, components, decontamination, exact_dedup, licenses, line_dedup, packing, passages, quality, simhash, token_files, tokens, toxicity,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, digest string"
@@ -351,6 +352,27 @@ def test_texts_encoded_together_equal_the_tokenizer(name, special, monkeypatch):
             assert ids[a:b].tolist() == plain.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
+def test_packing_remembers_a_bounded_number_of_words(monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_PIECES", 100)
+    encoder = tokens.TextEncoder(_definition("byte_bpe_50k.json"))
+    merged, merge = [], encoder.known.encode
+    encoder.known.encode = lambda piece: merged.append(piece) or merge(piece)
+    for i in range(30):  # made-up words, 40 of them new in each text
+        encoder.encode_all(pa.array([" ".join(["the river", *(f"{a}{b}q" for a in "abcdefgh" for b in "vwxyz")]) + f" {i}"]))
+        encoder.encode_all(pa.array([" ".join("x" + chr(97 + i % 26) + a + b for a in "abcdefgh" for b in "vwxyz")]))
+        assert len(encoder.known.pieces) < 200 and not encoder.after_space and not encoder.bare
+    assert merged.count(" river") == 1  # met again and again, so never forgotten
+
+
+def test_unused_memory_is_given_back_after_each_batch(monkeypatch):
+    steps = []
+    pool = SimpleNamespace(release_unused=lambda: steps.append("release"))
+    monkeypatch.setattr(common.pa, "default_memory_pool", lambda: pool)
+    for batch in common.lean(iter)(iter("ab")):
+        steps.append(batch)
+    assert steps == ["a", "release", "b", "release", "release"]
+
+
 def test_texts_encoded_together_merge_each_word_once():
     encoder = tokens.TextEncoder(_definition("word_bpe_49k.json"))
     merged, merge = [], encoder.known.encode
