@@ -11,8 +11,9 @@ they always meet.
    hash of all the bytes they cover. Suffixes with the same sampled gram lie in
    one bucket, and buckets are sorted one at a time. A run whose bytes all occur
    in an earlier document is covered whole.
-2. Where grams agree with the bytes on one side of them only, at the ends of
-   shared passages, the run's strings are compared one by one in the same way.
+2. At the ends of shared passages only some strings of a run are equal to those
+   of another. Neighbouring strings share most of their bytes: where another
+   document has these bytes too, the strings are compared one by one in the same way.
 
 Before the shuffle each task keeps only the earliest of equal runs, so a passage
 in very many documents reaches its bucket once for each task. Buckets hold
@@ -53,11 +54,14 @@ _TAG = 0xFFFFFF  # bits of the text's checksum that tell apart rows with the sam
 _M = np.uint64(0x9E3779B97F4A7C15)
 _AT = np.uint64((1 << 24) - 1)
 
-# The lowest bits of a run's hash: 12 for the SIDE bytes before its gram, 12 for those after it; 0 where the run ends sooner.
-SIDE = (LENGTH - GRAM) // 2
-_BESIDE = 0xFFFFFF
+# The strings of a run fall into parts by how many bytes they have before the gram, NEAR such numbers to a part. For
+# each part a run keeps 12 bits: a hash of the bytes that all strings of the part share, or 0 if it has no string there.
+NEAR = 7
+PARTS = (LENGTH - GRAM + NEAR) // NEAR
+_SHARED = LENGTH - NEAR + 1
 
-_FIELDS = [("key", "<u8"), ("rest", "<u8"), ("doc", "<i8"), ("tag", "<u4"), ("start", "<i8"), ("span", "u1"), ("gram_at", "u1")]
+_FIELDS = [("key", "<u8"), ("rest", "<u8"), ("shared", "<u8"), ("doc", "<i8"), ("tag", "<u4"), ("start", "<i8"), ("span", "u1"),
+           ("gram_at", "u1")]
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -65,18 +69,25 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+_BYTES = _mix(np.arange(1, 257, dtype=np.uint64))
+
+
 def _joined(h: np.ndarray, n: int) -> np.ndarray:
     """Hashes of 2n bytes at each position, from those of n bytes."""
     return _mix(h[:-n] * _M + h[n:])
 
 
-def _hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the GRAM bytes and of the LENGTH bytes that start at each position."""
-    one = _mix(data.astype(np.uint64) + np.uint64(1))
-    two = _joined(one, 1)
-    gram = _joined(_joined(_joined(two, 2), 4), 8)
-    n = len(data) - LENGTH + 1
-    return gram, _mix((_joined(gram, 16)[:n] * _M + gram[32: 32 + n]) * _M + two[48: 48 + n])
+def _grams(data: np.ndarray) -> np.ndarray:
+    """Hashes of the GRAM bytes that start at each position."""
+    return _joined(_joined(_joined(_joined(_BYTES[data], 1), 2), 4), 8)
+
+
+def _hash_at(gram: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the ``size`` bytes from each place ``at``, from those of the grams that cover them."""
+    out = gram[at]
+    for ahead in [*range(GRAM, size - GRAM, GRAM), size - GRAM]:
+        out = _mix(out * _M + gram[at + ahead])
+    return out
 
 
 def _slices(rows: Iterable[tuple[int, int, bytes]]) -> Iterator[list[tuple[int, int, int, bytes]]]:
@@ -94,20 +105,20 @@ def _slices(rows: Iterable[tuple[int, int, bytes]]) -> Iterator[list[tuple[int,
         yield batch
 
 
-def _strings(batch: list[tuple[int, int, int, bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of grams and strings, the starts of the strings that lie in one text, and the text of each."""
+def _strings(batch: list[tuple[int, int, int, bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all grams, the starts of the strings that lie in one text, and the text of each."""
     sizes = np.array([len(b[3]) for b in batch])
     first = np.cumsum(sizes) - sizes
-    gram, string = _hashes(np.frombuffer(b"".join(b[3] for b in batch), dtype=np.uint8))
-    own = np.repeat(np.arange(len(batch)), sizes)[: len(string)]
-    starts = np.flatnonzero(np.arange(len(string)) - first[own] <= sizes[own] - LENGTH)
-    return gram, string, starts, own[starts]
+    n = sizes - LENGTH + 1
+    own = np.repeat(np.arange(len(batch)), n)
+    starts = np.arange(len(own)) + (first - np.cumsum(n) + n)[own]
+    return _grams(np.frombuffer(b"".join(b[3] for b in batch), dtype=np.uint8)), starts, own
 
 
-def _table(batch: list, own: np.ndarray, starts: np.ndarray, key: np.ndarray, rest, span, gram_at) -> np.ndarray:
+def _table(batch: list, own: np.ndarray, starts: np.ndarray, key: np.ndarray, rest, shared, span, gram_at) -> np.ndarray:
     sizes = np.array([len(b[3]) for b in batch])
     out = np.empty(len(own), dtype=_FIELDS)
-    out["key"], out["rest"], out["span"], out["gram_at"] = key, rest, span, gram_at
+    out["key"], out["rest"], out["shared"], out["span"], out["gram_at"] = key, rest, shared, span, gram_at
     out["doc"] = np.array([b[0] for b in batch], dtype=np.int64)[own]
     out["tag"] = np.array([b[1] for b in batch], dtype=np.uint32)[own]
     out["start"] = starts - (np.cumsum(sizes) - sizes)[own] + np.array([b[2] for b in batch], dtype=np.int64)[own]
@@ -116,7 +127,7 @@ def _table(batch: list, own: np.ndarray, starts: np.ndarray, key: np.ndarray, re
 
 def _runs(batch: list[tuple[int, int, int, bytes]]) -> np.ndarray:
     """The runs of strings that chose the same sampled gram."""
-    gram, string, starts, own = _strings(batch)
+    gram, starts, own = _strings(batch)
     least = (gram * _M) & ~_AT | np.arange(len(gram), dtype=np.uint64)
     width, window = 1, LENGTH - GRAM + 1
     while 2 * width <= window:
@@ -126,29 +137,37 @@ def _runs(batch: list[tuple[int, int, int, bytes]]) -> np.ndarray:
     new = np.flatnonzero(np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (own[1:] != own[:-1])]))
     last = np.concatenate([new[1:], [len(starts)]]) - 1
     span, chosen = last - new, chosen[new]
-    rest = _mix(string[starts[new]] * _M + string[starts[last]] + span.astype(np.uint64)) & ~np.uint64(_BESIDE)
-    before, after = chosen - SIDE, chosen + GRAM
-    for shift, at, known in ((12, before, before >= starts[new]), (0, after, after + SIDE <= starts[last] + LENGTH)):
-        at = np.where(known, at, 0)
-        side = _mix(gram[at] * _M + gram[at + SIDE - GRAM]) % np.uint64(4095) + np.uint64(1)
-        rest |= np.where(known, side, np.uint64(0)) << np.uint64(shift)
-    return _table(batch, own[new], starts[new], gram[chosen], rest, span, chosen - starts[new])
+    gram_at = chosen - starts[new]
+    rest = _mix(_hash_at(gram, starts[new], LENGTH) * _M + _hash_at(gram, starts[last], LENGTH) + span.astype(np.uint64))
+    shared = np.zeros(len(new), dtype=np.uint64)
+    for part in range(PARTS):
+        has = np.flatnonzero((gram_at >= part * NEAR) & (gram_at - span < (part + 1) * NEAR))
+        bits = _hash_at(gram, chosen[has] - part * NEAR, _SHARED) % np.uint64(4095) + np.uint64(1)
+        shared[has] |= bits << np.uint64(12 * part)
+    return _table(batch, own[new], starts[new], gram[chosen], rest, shared, span, gram_at)
 
 
 def _each_string(batch: list[tuple[int, int, int, bytes]]) -> np.ndarray:
-    _, string, starts, own = _strings(batch)
-    return _table(batch, own, starts, string[starts], 0, 0, 0)
+    gram, starts, own = _strings(batch)
+    return _table(batch, own, starts, _hash_at(gram, starts, LENGTH), 0, 0, 0, 0)
 
 
-def _sorted(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Runs by gram, bytes and document, and the number of the group with equal bytes."""
-    runs = runs[np.lexsort((runs["doc"], runs["rest"], runs["key"]))]
-    new = (runs["key"][1:] != runs["key"][:-1]) | (runs["rest"][1:] != runs["rest"][:-1])
-    return runs, np.concatenate([np.zeros(min(len(runs), 1), np.int64), np.cumsum(new)])
+def _bytes_hash(runs: np.ndarray) -> np.ndarray:
+    return _mix(runs["key"] + runs["rest"] * _M)
 
 
-def _earliest(runs: np.ndarray, group: np.ndarray) -> np.ndarray:
-    return runs["doc"][np.searchsorted(group, group)]
+def _documents(keys: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the smallest and the largest document among the rows with its key."""
+    if not len(keys):
+        return doc, doc
+    order = np.argsort(keys)
+    keys, doc = keys[order], doc[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    size = np.diff(np.append(first, len(keys)))
+    least, most = np.empty_like(doc), np.empty_like(doc)
+    least[order] = np.repeat(np.minimum.reduceat(doc, first), size)
+    most[order] = np.repeat(np.maximum.reduceat(doc, first), size)
+    return least, most
 
 
 def _packed(runs: np.ndarray) -> bytes:
@@ -204,11 +223,14 @@ def _deal(batches: Iterator[np.ndarray], buckets: int, common: _CommonGrams) ->
     """Runs by bucket. Of equal runs in one task only those of the earliest document
     go to the bucket of their gram; the others are covered and pass in bucket -1."""
     def flush(held: list[np.ndarray]) -> pa.RecordBatch:
-        runs, group = _sorted(np.concatenate(held))
-        later = runs["doc"] > _earliest(runs, group)
-        meet = np.where(common.among(runs["key"]), _mix(runs["key"] + runs["rest"] * _M), runs["key"])
+        runs = np.concatenate(held)
+        same = _bytes_hash(runs)
+        later = runs["doc"] > _documents(same, runs["doc"])[0]
+        meet = np.where(common.among(runs["key"]), same, runs["key"])
         bucket = np.where(later, -1, (meet % np.uint64(buckets)).astype(np.int64))
-        order = np.lexsort((runs["start"], runs["doc"], bucket))  # neighbours of one text compress well
+        for name in ("key", "rest", "shared"):
+            runs[name][later] = 0  # no longer compared
+        order = np.argsort(bucket, kind="stable")  # neighbours of one text stay together and compress well
         bucket, runs = bucket[order], runs[order]
         cuts = np.flatnonzero(np.diff(bucket, prepend=-2))
         return pa.RecordBatch.from_arrays(
@@ -233,21 +255,29 @@ def _found(runs: np.ndarray, whole: np.ndarray) -> pa.Table:
                      "span": runs["span"].astype(np.int32), "whole": whole})
 
 
-def _meets_another(runs: np.ndarray, shift: np.uint64, common: _CommonGrams) -> np.ndarray:
-    """Whether another document has the same gram with the same bytes on one side.
+def _strings_to_compare(runs: np.ndarray, common: _CommonGrams) -> np.ndarray:
+    """The parts of each run whose strings may also stand in another document's run.
 
-    Strings that are equal around a gram agree on SIDE bytes before or after it.
     Common grams count as meeting one, since their runs lie in many buckets.
     """
-    side = runs["rest"] >> shift & np.uint64(0xFFF)
-    key = _mix(runs["key"] + side * _M)
-    order = np.argsort(key, kind="stable")
-    first = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]))
-    doc, size = runs["doc"][order], np.diff(np.append(first, len(runs)))
-    several = np.minimum.reduceat(doc, first) < np.maximum.reduceat(doc, first)
-    out = np.empty(len(runs), dtype=bool)
-    out[order] = np.repeat(several, size)
-    return (out | common.among(runs["key"])) & (side > 0)
+    spread = common.among(runs["key"])
+    least, most = _documents(runs["key"], runs["doc"])
+    runs, spread = runs[(least < most) | spread], spread[(least < most) | spread]
+    low, high = np.full(len(runs), LENGTH), np.full(len(runs), -1)
+    for part in range(PARTS):
+        bits = runs["shared"] >> np.uint64(12 * part) & np.uint64(0xFFF)
+        has = np.flatnonzero(bits)
+        least, most = _documents(_mix(runs["key"][has] + bits[has] * _M), runs["doc"][has])
+        meets = has[(least < most) | spread[has]]
+        # A string with more bytes before its gram starts sooner.
+        gram_at = runs["gram_at"][meets].astype(np.int64)
+        low[meets] = np.maximum(gram_at - (part + 1) * NEAR + 1, 0)
+        high[meets] = np.maximum(high[meets], np.minimum(gram_at - part * NEAR, runs["span"][meets]))
+    kept = high >= 0
+    runs, low, high = runs[kept], low[kept], high[kept]
+    runs["start"] += low
+    runs["span"] = high - low
+    return runs
 
 
 def _settle(table: pa.Table, common: _CommonGrams) -> pa.Table:
@@ -255,16 +285,10 @@ def _settle(table: pa.Table, common: _CommonGrams) -> pa.Table:
     runs = _unpacked(table.column("data"))
     if table.column("bucket")[0].as_py() < 0:
         return _found(runs, np.ones(len(runs), dtype=bool))
-    runs, group = _sorted(runs)
-    whole = runs["doc"] > _earliest(runs, group)
-    before, after = (~whole & _meets_another(runs, np.uint64(shift), common) for shift in (12, 0))
-    # Only strings that reach SIDE bytes past the gram on an equal side can be equal.
-    middle = np.maximum(runs["gram_at"].astype(np.int64) - SIDE, 0)
-    low, high = np.where(after & ~before, middle, 0), np.where(before & ~after, middle, runs["span"])
-    runs["start"] += low
-    runs["span"] = high - low
-    kept = whole | before | after
-    return _found(runs[kept], whole[kept])
+    whole = runs["doc"] > _documents(_bytes_hash(runs), runs["doc"])[0]
+    # The earliest of equal runs stands for all of them from here on.
+    partly = _strings_to_compare(runs[~whole], common)
+    return pa.concat_tables([_found(runs[whole], np.ones(whole.sum(), dtype=bool)), _found(partly, np.zeros(len(partly), dtype=bool))])
 
 
 def _compared(dealt: DataFrame, name: str, common: Broadcast[_CommonGrams]) -> DataFrame:

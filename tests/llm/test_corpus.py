@@ -421,6 +421,17 @@ def test_passages_around_a_common_gram_go(docs, monkeypatch):
     assert digest() == want
 
 
+def test_only_strings_at_the_ends_of_passages_are_compared_one_by_one():
+    rng, none = random.Random(5), passages._CommonGrams(1, [])
+    text, other = (rng.randbytes(5000) for _ in range(2))
+    texts = [text, text, other[:2000] + text[1000:2000] + other[2000:]]
+    dealt = [b for i, t in enumerate(texts) for b in passages._deal(map(passages._runs, passages._slices([(i, 0, t)])), 1, none)]
+    found = passages._settle(pa.Table.from_batches(dealt), none).to_pylist()
+    assert sum(r["span"] + 1 for r in found if r["whole"] and r["doc"] == 1) == 4951
+    compared = {(r["doc"], r["start"] + k) for r in found if not r["whole"] for k in range(r["span"] + 1)}
+    assert {doc for doc, _ in compared} <= {0, 2} and len(compared) < 150
+
+
 def test_items_are_found_in_blocks_of_any_size(spark, monkeypatch):
     items = [(i, " ".join(f"term{i}x{k}" for k in range(12))) for i in range(3)] + [(3, None), (None, "a null id of five words")]
     rows = [(i, f"before {text} after", None, None, None, None) for i, text in items[:3]] + [(9, "A null id, of five words!", *[None] * 4)]
